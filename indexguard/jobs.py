@@ -7,14 +7,23 @@ production scheduler calls the plan functions with its own clock and tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indexguard.config import SAMPLE_CLOCK
+from indexguard import config
+from indexguard.operators.universe import index_members
 from indexguard.plans import import_runs as ir
+from indexguard.plans import refdata as rd
 from indexguard.plans import timespans as ts
 from indexguard.sources.tables import Tables
 
 
+# Earlier date the RIC change report compares the run date with.
+RIC_COMPARISON_DATE = config.SAMPLE_AS_OF - dt.timedelta(days=30)
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.parquet(spark, data_dir)
 
@@ -114,3 +123,108 @@ def duplicate_member_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return ts.orphan_members(t.timespan_members, t.index_timespans, t.instruments)
+
+
+# Reference data -------------------------------------------------------------------
+
+AS_OF = SAMPLE_CLOCK.as_of
+
+
+def index_member_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return index_members(t.index_timespans, t.timespan_members, AS_OF, ["Open"], client_id=3, nonzero=True)
+
+
+def missing_realtime_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.missing_realtime_config(t.calc_securities, t.index_timespans, t.characteristics, t.price_configs, AS_OF)
+
+
+def missing_realtime_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.missing_realtime_symbol(t.calc_securities, t.index_timespans, t.price_configs, t.characteristics, AS_OF)
+
+
+def current_listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.current_listing_attributes(t.instruments, t.characteristics, AS_OF)
+
+
+def missing_close_currency_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.missing_currency_override(t.characteristics, t.price_configs, AS_OF, "CLOSE")
+
+
+def missing_realtime_currency_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.missing_currency_override(t.characteristics, t.price_configs, AS_OF, "REALTIME")
+
+
+def incomplete_member_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.incomplete_member_identifiers(t.index_timespans, t.timespan_members, t.instruments, t.characteristics, AS_OF)
+
+
+def identifier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.identifier_coverage(t.index_timespans, t.timespan_members, t.instruments, t.characteristics, AS_OF)
+
+
+def incomplete_fixing_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.incomplete_fixing_identifiers(t.fixing_members, t.index_timespans, t.instruments, t.characteristics, AS_OF)
+
+
+def ric_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.ric_mismatches(t.index_timespans, t.timespan_members, t.instruments, t.characteristics, AS_OF)
+
+
+def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.name_mismatches(
+        t.index_timespans, t.timespan_members, t.calc_securities, t.instruments, t.characteristics, AS_OF
+    )
+
+
+def duplicate_provider_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.duplicate_provider_symbols(_tables(spark, data_dir).characteristics, AS_OF)
+
+
+def attribute_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indexguard.operators.attributes import attribute_as_of as lookup
+
+    return lookup(_tables(spark, data_dir).characteristics, "security", "ISIN", AS_OF)
+
+
+def attribute_snapshot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.attribute_snapshot_wide(_tables(spark, data_dir).characteristics, AS_OF)
+
+
+def listing_exchange_mic(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rd.listing_exchange_mic(t.instruments, t.characteristics, AS_OF)
+
+
+def isin_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.isin_collisions(_tables(spark, data_dir).characteristics, AS_OF)
+
+
+def attribute_validity_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.attribute_validity_errors(_tables(spark, data_dir).characteristics)
+
+
+def attribute_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.attribute_version_overlaps(_tables(spark, data_dir).characteristics)
+
+
+def ric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.ric_changes(_tables(spark, data_dir).characteristics, RIC_COMPARISON_DATE, AS_OF)
+
+
+def realtime_variations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.realtime_variations(_tables(spark, data_dir).characteristics, AS_OF)
+
+
+def price_config_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.price_config_duplicates(_tables(spark, data_dir).price_configs)

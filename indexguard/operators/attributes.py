@@ -81,7 +81,12 @@ def attribute_as_of(
 
 
 def attribute_sets(
-    chars: DataFrame, kind: str, day: dt.date, attrs: Sequence[Attr], keys: DataFrame | None = None
+    chars: DataFrame,
+    kind: str,
+    day: dt.date,
+    attrs: Sequence[Attr],
+    keys: DataFrame | None = None,
+    all_names: bool = False,
 ) -> DataFrame:
     """Long-to-wide snapshot: one row per entity with, for each attribute, the array of its
     distinct values valid on ``day`` (a NULL value is kept as a member).
@@ -89,14 +94,17 @@ def attribute_sets(
     One scan and one aggregation replace a chain of self-joins; the aggregation is
     partial (map-side), so an entity with many versions does not land whole in one
     task before reduction. ``keys`` (a frame holding the key column) restricts the
-    scan to the entities the caller needs before the shuffle.
+    scan to the entities the caller needs before the shuffle. With ``all_names`` every
+    entity holding any valid row gets a row, even without the listed attributes; a NULL
+    key gets empty sets, as a lookup on it would find nothing.
     """
     key = KIND_KEYS[kind]
-    rows = versions_on(chars, kind, day, sorted({a.name for a in attrs}))
+    rows = versions_on(chars, kind, day, None if all_names else sorted({a.name for a in attrs}))
     if keys is not None:
-        rows = rows.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+        rows = rows.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_semi")
     aggs = [
-        F.collect_set(F.when(a.matches(), F.struct(F.col(a.value).alias("v")))).alias(a.out) for a in attrs
+        F.collect_set(F.when(a.matches() & F.col(key).isNotNull(), F.struct(F.col(a.value).alias("v")))).alias(a.out)
+        for a in attrs
     ]
     return rows.groupBy(key).agg(*aggs)
 
@@ -110,14 +118,27 @@ def explode_sets(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def lookup_wide(
-    base: DataFrame, chars: DataFrame, kind: str, day: dt.date, attrs: Sequence[Attr], on: str | None = None
+    base: DataFrame,
+    chars: DataFrame,
+    kind: str,
+    day: dt.date,
+    attrs: Sequence[Attr],
+    on: str | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left-lookup several attributes of the entity ``base[on]`` valid on ``day`` and
-    expand them to one row per combination of values (see :func:`attribute_sets`)."""
+    expand them to one row per combination of values (see :func:`attribute_sets`).
+
+    ``keys`` (a frame with the ``on`` column, usually the un-expanded input) limits the
+    attribute scan to the entities in play before it is shuffled; pass it when the
+    attribute table is much larger than the input. Take it from the original input,
+    not from an already expanded frame, so the input plan is not evaluated again for
+    every lookup.
+    """
     key = KIND_KEYS[kind]
     on = on or key
-    keys = base.select(F.col(on).alias(key))
-    sets = attribute_sets(chars, kind, day, attrs, keys=keys)
+    restrict = None if keys is None else keys.select(F.col(on).alias(key))
+    sets = attribute_sets(chars, kind, day, attrs, keys=restrict)
     if on != key:
         sets = sets.withColumnRenamed(key, on)
     joined = base.join(sets, on, "left")
