@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from indexguard.config import SAMPLE_CLOCK
 from indexguard import config
 from indexguard.operators.universe import index_members
+from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
 from indexguard.plans import refdata as rd
+from indexguard.plans import sectors as sec
 from indexguard.plans import timespans as ts
+from indexguard.sources import feed
 from indexguard.sources.tables import Tables
 
 
@@ -228,3 +231,91 @@ def realtime_variations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_config_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.price_config_duplicates(_tables(spark, data_dir).price_configs)
+
+
+# Corporate actions ----------------------------------------------------------------
+
+
+def ca_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_rows(_tables(spark, data_dir).ca_feed_lines)
+
+
+def ca_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_rejects(_tables(spark, data_dir).ca_feed_lines)
+
+
+def ca_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_file_audit(_tables(spark, data_dir).ca_feed_lines)
+
+
+def business_day_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.business_day_shift(t.ca_actions, t.characteristics)
+
+
+def ca_notice_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.notice_schedule(t.ca_feed_lines, t.characteristics, AS_OF)
+
+
+def late_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.late_corporate_actions(
+        t.ca_updates, t.characteristics, t.ca_actions, t.index_timespans, t.timespan_members, SAMPLE_CLOCK
+    )
+
+
+def isin_to_security(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.isin_to_security(t.ca_updates, t.characteristics, AS_OF)
+
+
+def unresolved_ca_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.unresolved_ca_updates(t.ca_updates, t.characteristics, AS_OF)
+
+
+def unmatched_ca_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.unmatched_ca_updates(t.ca_updates, t.characteristics, t.ca_actions, AS_OF)
+
+
+def dividend_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.dividend_entry_anomalies(_tables(spark, data_dir).ca_actions)
+
+
+def latest_ca_update_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.latest_ca_update_per_event(_tables(spark, data_dir).ca_updates)
+
+
+def ca_update_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.ca_update_daily_volume(_tables(spark, data_dir).ca_updates)
+
+
+def upcoming_member_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.upcoming_member_actions(t.index_timespans, t.timespan_members, t.ca_actions, AS_OF)
+
+
+# Sector reconciliation ------------------------------------------------------------
+
+
+def latest_provider_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sec.latest_provider_sectors(_tables(spark, data_dir).provider_sectors, AS_OF)
+
+
+def provider_facts_for_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sec.provider_facts_for_members(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
+
+
+def sector_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sec.sector_mismatches(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
+
+
+def sector_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sec.sector_mismatch_counts(
+        sec.compared_sectors(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
+    )

@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 from indexguard.functions.dates import minutes_between
 
 
+def null_last_key(*cols: str) -> Column:
+    """A struct that orders rows by ``cols`` left to right with NULL below every value.
+
+    Each column is preceded by its is-not-null flag, so the comparison never depends on
+    how NULL fields of a struct are ranked.
+    """
+    fields = []
+    for c in cols:
+        fields += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the row greatest by ``order`` (compared left to right, NULLs lowest,
-    so a NULL ranks last), carrying ``payload``.
+    """One row per key: the row greatest by ``order`` (compared left to right, a NULL
+    ranking last), carrying ``payload``.
 
-    Written as ``max(struct(order..., payload...))`` rather than ``row_number``: it is an
-    ordinary aggregate with a map-side partial step, so a hot key is reduced before
-    the shuffle instead of being sorted whole in one task. Ties on ``order`` go to the
-    greater payload, which makes the pick deterministic.
+    Written as ``max(struct(...))`` rather than ``row_number``: it is an ordinary
+    aggregate with a map-side partial step, so a hot key is reduced before the shuffle
+    instead of being sorted whole in one task. Ties on ``order`` go to the greater
+    payload, which makes the pick deterministic.
     """
     fields = list(order) + [c for c in payload if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
+    best = F.max(null_last_key(*fields)).alias("_best")
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col("_best").getField(c).alias(c) for c in fields])
 

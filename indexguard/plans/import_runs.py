@@ -17,7 +17,7 @@ from indexguard import config
 from indexguard.config import RunClock
 from indexguard.functions.dates import is_weekday, midnight, minutes_between, ts_lit
 from indexguard.functions.predicates import differs_null_safe, is_not_exactly
-from indexguard.operators.ordering import with_gap_minutes
+from indexguard.operators.ordering import null_last_key, with_gap_minutes
 
 RUN_COLUMNS = [
     "id",
@@ -56,7 +56,7 @@ def latest_run_status(recent: DataFrame) -> DataFrame:
     """Exactly one row: the recent run with the greatest ``end_time`` (ties to the greater id),
     its verbatim status and ``ok`` (status exactly ``success``). With no recent run, id
     and status are NULL and ok is false. A global aggregate, so it always has a row."""
-    best = recent.agg(F.max(F.struct("end_time", "id", "status")).alias("r"))
+    best = recent.agg(F.max(null_last_key("end_time", "id", "status")).alias("r"))
     return best.select(
         F.col("r.id").alias("id"),
         F.col("r.status").alias("status"),
