@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indexguard.config import SAMPLE_CLOCK
 from indexguard import config
@@ -17,9 +18,11 @@ from indexguard.operators.universe import index_members
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
 from indexguard.plans import refdata as rd
+from indexguard.plans import report, suites
 from indexguard.plans import sectors as sec
 from indexguard.plans import timespans as ts
 from indexguard.sources import feed
+from indexguard.session import work_dir
 from indexguard.sources.tables import Tables
 
 
@@ -319,3 +322,66 @@ def sector_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sec.sector_mismatch_counts(
         sec.compared_sectors(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
     )
+
+
+# Suites, report and history -------------------------------------------------------
+
+
+def _suite_job(spark: SparkSession, data_dir: str, suite) -> DataFrame:
+    work = work_dir(spark, "daily", data_dir)
+    rows = report.run_suite(_tables(spark, data_dir), SAMPLE_CLOCK, suite, f"{work}/status", f"{work}/violations")
+    return rows.orderBy("entry").select("check_name", "label", "text")
+
+
+def import_run_health_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _suite_job(spark, data_dir, suites.IMPORT_RUNS)
+
+
+def duplicate_timespan_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _suite_job(spark, data_dir, suites.DUPLICATE_TIMESPANS)
+
+
+def reference_data_qc_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _suite_job(spark, data_dir, suites.REFERENCE_DATA)
+
+
+def corporate_action_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _suite_job(spark, data_dir, suites.CORPORATE_ACTIONS)
+
+
+def sector_reconciliation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _suite_job(spark, data_dir, suites.SECTORS)
+
+
+def daily_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "daily", data_dir)
+    return report.daily_status_report(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status", f"{work}/report")
+
+
+def violations_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "daily", data_dir)
+    return report.violations_export(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/violations")
+
+
+# First and last run dates of the sample backfill.
+BACKFILL_START = dt.date(2026, 8, 3)
+BACKFILL_END = config.SAMPLE_AS_OF
+
+
+def checks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "backfill", data_dir)
+    return report.checks_backfill(_tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status")
+
+
+def status_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved status history of the daily run over the sample tables (written first if absent)."""
+    work = work_dir(spark, "daily", data_dir)
+    report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
+    return report.status_history(spark, f"{work}/status")
+
+
+def missing_suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "daily", data_dir)
+    report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
+    dates = spark.range(1).select(F.lit(SAMPLE_CLOCK.as_of).alias("as_of"))
+    return report.missing_suite_status(spark, f"{work}/status", dates)
