@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard.config import SAMPLE_CLOCK
-from indexguard import config
+from indexguard import __version__, config
 from indexguard.operators.universe import index_members
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
@@ -24,6 +24,8 @@ from indexguard.plans import timespans as ts
 from indexguard.sources import feed
 from indexguard.session import work_dir
 from indexguard.sources.tables import Tables
+from indexguard.streaming import event_state, feed_loader, late_actions, run_monitor
+from indexguard.streaming.common import table_stream
 
 
 # Earlier date the RIC change report compares the run date with.
@@ -385,3 +387,43 @@ def missing_suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
     report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
     dates = spark.range(1).select(F.lit(SAMPLE_CLOCK.as_of).alias("as_of"))
     return report.missing_suite_status(spark, f"{work}/status", dates)
+
+
+# Run log merge and streams --------------------------------------------------------
+
+
+def import_run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the run log into a run table keyed by id; merging the same extract again
+    leaves the table unchanged."""
+    table_dir = f"{work_dir(spark, 'run-table', data_dir, __version__)}/runs"
+    return ir.merge_into_run_table(spark, _tables(spark, data_dir).import_runs, table_dir)
+
+
+def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    return work_dir(spark, f"stream-{job}", data_dir, __version__)
+
+
+def import_run_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = _tables(spark, data_dir).import_runs
+    stream = table_stream(spark, data_dir, "import_runs", runs.schema)
+    return run_monitor.monitor_available(spark, stream, _stream_dir(spark, "import-runs", data_dir))
+
+
+def ca_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _tables(spark, data_dir).ca_feed_lines
+    stream = table_stream(spark, data_dir, "ca_feed_lines", lines.schema)
+    return feed_loader.load_available(spark, stream, _stream_dir(spark, "feed", data_dir))
+
+
+def ca_event_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = _tables(spark, data_dir).ca_updates
+    stream = table_stream(spark, data_dir, "ca_updates", updates.schema)
+    return event_state.upsert_available(spark, stream, _stream_dir(spark, "events", data_dir))
+
+
+def late_action_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    stream = table_stream(spark, data_dir, "ca_updates", t.ca_updates.schema)
+    keys = late_actions.qualifying_keys(stream, t.characteristics, t.ca_actions, t.index_timespans, t.timespan_members,
+                                        SAMPLE_CLOCK)
+    return late_actions.alerts_available(spark, keys, _stream_dir(spark, "late-actions", data_dir))

@@ -208,6 +208,31 @@ def merge_run_log(target: DataFrame, extract: DataFrame) -> DataFrame:
     return target.select(*RUN_COLUMNS).unionByName(new)
 
 
+def merge_into_run_table(spark, extract: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert ``extract`` into the run table stored under ``table_dir`` and return the table.
+
+    Each merge writes a new ``version=N`` folder next to the previous one, so a failed
+    merge never damages the current table and readers always see a complete version.
+    """
+    current = current_run_table(spark, table_dir)
+    version = 0 if current is None else current[1]
+    target = current[0] if current is not None else spark.createDataFrame([], extract.select(*RUN_COLUMNS).schema)
+    merged = merge_run_log(target, extract)
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version + 1:06d}")
+    return current_run_table(spark, table_dir)[0]
+
+
+def current_run_table(spark, table_dir: str):
+    """``(table, version)`` of the newest complete version, or ``None`` before the first merge."""
+    try:
+        versions = spark.read.parquet(table_dir).select("version").distinct().agg(F.max("version")).first()[0]
+    except Exception:
+        return None
+    if versions is None:
+        return None
+    return spark.read.parquet(f"{table_dir}/version={versions:06d}").select(*RUN_COLUMNS), versions
+
+
 _RECENT = """recent AS (
   SELECT DISTINCT * FROM import_runs
   WHERE end_time >= TIMESTAMP '2026-08-10 00:00:00' AND end_time <= TIMESTAMP '2026-08-12 16:30:00')"""
