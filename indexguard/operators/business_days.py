@@ -1,19 +1,19 @@
-"""Business-day arithmetic as joins against a date spine.
-
-Business days are Monday to Friday minus the holidays of one calendar. For every day
-``d`` of the spine let ``before(d)`` be the number of business days strictly before
-it. Then ``d`` moved back ``n`` business days is the business day with
-``before = before(d) - n`` and moved forward the one with
-``before = before(d) + is_bd(d) + n - 1``; from a Saturday one step back is Friday
-and one step forward Monday. The spine spans the input dates plus a margin wide
-enough for ``n`` steps over every holiday, so the result never depends on how far
-the shift reaches. Its size is bounded by the date range, not by the data, so it is
-broadcast.
+"""Business-day arithmetic over per-date windows of calendar days.
+
+Business days are Monday to Friday minus the holidays of one calendar. For each
+distinct input date ``d`` the days around it are generated, non-business days are
+dropped, and ``d`` moved back ``n`` business days is the ``n``-th business day
+strictly before ``d`` (forward: strictly after). From a Saturday one step back is
+Friday and one step forward Monday. The window is wide enough for ``n`` steps even if
+every holiday of the calendar fell inside it, so the result never depends on how far
+the shift reaches; its size depends on ``n`` and the calendar, not on the spread of the
+input dates, so one far-off date costs no more than any other and nothing runs in a
+single global partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexguard.functions.dates import is_weekday
@@ -29,34 +29,20 @@ def calendar_holidays(chars: DataFrame, calendar_id: int) -> DataFrame:
     )
 
 
-def business_day_spine(dates: DataFrame, holidays: DataFrame, n: int) -> DataFrame:
-    """``(day, is_bd, before)`` for every calendar day around the non-NULL ``dates.d``."""
-    n_holidays = holidays.select(F.count("*")).scalar()
-    pad = (F.lit(2 * n + 7) + 2 * n_holidays).cast("int")
-    bounds = dates.where(F.col("d").isNotNull()).agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    days = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.date_sub("lo", pad), F.date_add("hi", pad))).alias("day")
-    )
-    hol = F.broadcast(holidays.withColumn("is_holiday", F.lit(True)))
-    flagged = days.join(hol, "day", "left").select(
-        "day", (is_weekday(F.col("day")) & F.col("is_holiday").isNull()).alias("is_bd")
-    )
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return flagged.withColumn("before", F.coalesce(F.sum(F.col("is_bd").cast("int")).over(running), F.lit(0)))
-
-
 def shift_business_days(dates: DataFrame, holidays: DataFrame, n: int) -> DataFrame:
     """``(d, d_minus, d_plus)`` for each distinct non-NULL ``dates.d``: ``d`` moved ``n``
     business days back and forward."""
     distinct_dates = dates.select("d").where(F.col("d").isNotNull()).distinct()
-    spine = business_day_spine(distinct_dates, holidays, n)
-    bd = spine.where("is_bd").select("before", "day")
-    pos = F.broadcast(spine.select(F.col("day").alias("d"), "is_bd", "before"))
-    out = (
-        distinct_dates.join(pos, "d", "inner")
-        .withColumn("k_minus", F.col("before") - n)
-        .withColumn("k_plus", F.col("before") + F.col("is_bd").cast("int") + (n - 1))
-        .join(F.broadcast(bd.toDF("k_minus", "d_minus")), "k_minus", "left")
-        .join(F.broadcast(bd.toDF("k_plus", "d_plus")), "k_plus", "left")
+    n_holidays = holidays.select(F.count("*")).scalar()
+    padded = distinct_dates.select("d", (F.lit(2 * n + 7) + 2 * n_holidays).cast("int").alias("pad"))
+    days = padded.select("d", F.explode(F.sequence(F.date_sub("d", F.col("pad")), F.date_add("d", F.col("pad")))).alias("day"))
+    business = (
+        days.join(holidays.select("day", F.lit(True).alias("_holiday")), "day", "left")
+        .where(is_weekday(F.col("day")) & F.col("_holiday").isNull())
+    )
+    before = F.sort_array(F.collect_list(F.when(F.col("day") < F.col("d"), F.col("day"))), asc=False)
+    after = F.sort_array(F.collect_list(F.when(F.col("day") > F.col("d"), F.col("day"))))
+    shifted = business.groupBy("d").agg(
+        F.try_element_at(before, F.lit(n)).alias("d_minus"), F.try_element_at(after, F.lit(n)).alias("d_plus")
     )
-    return out.select("d", "d_minus", "d_plus")
+    return distinct_dates.join(shifted, "d", "left").select("d", "d_minus", "d_plus")

@@ -134,9 +134,9 @@ def ca_volume_anomalies(
     one-row aggregate applied to the tested days as scalar subqueries.
     """
     baseline = weekday_ca_baseline(runs, clock, history_days)
-    mean = baseline.select("mean_cas").scalar()
-    std = baseline.select("std_cas").scalar()
-    usable = baseline.select((F.col("n_days") >= 2) & (F.col("std_cas") != 0)).scalar()
+    figures = baseline.select(F.struct("n_days", "mean_cas", "std_cas")).scalar()
+    mean, std = figures.getField("mean_cas"), figures.getField("std_cas")
+    usable = (figures.getField("n_days") >= 2) & (std != 0)
     tested = (
         recent_runs(runs, clock, lookback_days)
         .withColumn("run_date", F.to_date("end_time"))

@@ -78,8 +78,8 @@ def import_run_health_suite(tables: Tables, clock: RunClock) -> DataFrame:
 
     baseline = ir.weekday_ca_baseline(runs, clock)
     anomalies = ir.ca_volume_anomalies(runs, clock)
-    mean = whole_number(baseline.select("mean_cas").scalar())
-    std = whole_number(baseline.select("std_cas").scalar())
+    figures = baseline.select(F.struct("mean_cas", "std_cas")).scalar()
+    mean, std = whole_number(figures.getField("mean_cas")), whole_number(figures.getField("std_cas"))
     dates = F.sort_array(F.collect_list(F.date_format("run_date", "yyyy-MM-dd")))
     volume_text = (
         F.when(F.count_if(F.col("run_date").isNull()) > 0, F.lit("CHECK: not enough history to build baseline"))

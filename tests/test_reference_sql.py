@@ -45,3 +45,15 @@ def test_reference_sql_is_not_vacuous(duck_sf):
     """Agreeing on empty results proves little, so most SQL must return rows."""
     non_empty = [n for n in NAMES if duck_sf.execute(f"SELECT count(*) FROM ({SQL[n]})").fetchall()[0][0] > 0]
     assert len(non_empty) >= len(NAMES) * 0.75
+
+
+def test_late_actions_keep_one_row_per_key_with_latest_update(spark, sf001, duck_sf):
+    """The batch late-action check and the streamed alerts agree on keys and times."""
+    from collections import Counter
+
+    from helpers import norm
+
+    batch = jobs.late_corporate_actions(spark, sf001).select("isin", "action_name", "effective_date", "last_updated_at")
+    _, expected = duck_rows(duck_sf, SQL["late_action_stream"])
+    assert spark_rows(batch) == expected
+    assert Counter(norm(r.isin) for r in batch.collect()) == Counter(k[0] for k in expected.elements())
