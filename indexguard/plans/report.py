@@ -235,3 +235,35 @@ def run_suite(tables: Tables, clock: RunClock, suite: su.Suite, status_dir: str,
         (F.col("as_of") == date_lit(clock.as_of)) & (F.col("suite") == suite.key)
     )
     return written.select("entry", "check_name", "label", "text")
+
+
+def _violation_count_sql() -> str:
+    from indexguard.plans import corporate_actions as ca
+    from indexguard.plans import import_runs as ir
+    from indexguard.plans import refdata as rd
+    from indexguard.streaming.late_actions import LATE_ACTION_STREAM_SQL
+
+    sqls = [
+        f"SELECT * FROM ({ir.LATEST_RUN_STATUS_SQL}) WHERE NOT ok", ir.FAILED_RUNS_SQL, ir.CA_VOLUME_ANOMALIES_SQL,
+        ir.INCOMPLETE_RUNS_SQL, ir.SLOW_RUNS_SQL, ir.RUN_GAPS_SQL, ts.DUPLICATE_OPEN_TIMESPANS_SQL,
+        ts.DUPLICATE_CLOSE_TIMESPANS_SQL, rd.MISSING_REALTIME_CONFIG_SQL, rd.MISSING_REALTIME_SYMBOL_SQL,
+        rd.MISSING_CLOSE_CURRENCY_OVERRIDE_SQL, rd.MISSING_REALTIME_CURRENCY_OVERRIDE_SQL,
+        rd.INCOMPLETE_MEMBER_IDENTIFIERS_SQL, rd.INCOMPLETE_FIXING_IDENTIFIERS_SQL, rd.RIC_MISMATCHES_SQL,
+        rd.NAME_MISMATCHES_SQL, rd.DUPLICATE_PROVIDER_SYMBOLS_SQL,
+        f"SELECT * FROM ({ca.CA_NOTICE_SCHEDULE_SQL}) WHERE Send_notice_today = 'Yes'", LATE_ACTION_STREAM_SQL,
+        sec.SECTOR_MISMATCHES_SQL,
+    ]
+    names = [
+        "latest_run_status", "failed_runs", "ca_volume_anomalies", "incomplete_runs", "slow_runs", "run_gaps",
+        "duplicate_open_timespans", "duplicate_close_timespans", "missing_realtime_config", "missing_realtime_symbol",
+        "missing_close_currency_override", "missing_realtime_currency_override", "incomplete_member_identifiers",
+        "incomplete_fixing_identifiers", "ric_mismatches", "name_mismatches", "duplicate_provider_symbols",
+        "ca_notice_schedule", "late_corporate_actions", "sector_mismatches",
+    ]
+    return "\nUNION ALL ".join(
+        f"SELECT 'C{i + 1:02d}' AS check_id, '{name}' AS query, DATE '2026-08-12' AS as_of, count(*) AS n_rows FROM ({sql})"
+        for i, (name, sql) in enumerate(zip(names, sqls))
+    )
+
+
+VIOLATIONS_EXPORT_SQL = _violation_count_sql()

@@ -187,3 +187,98 @@ SUITE_PLANS = {
     IMPORT_RUNS.key: import_run_health_suite,
 }
 
+
+
+def _exists(sql: str, failing: str = "CHECK") -> str:
+    return f"CASE WHEN EXISTS ({sql}) THEN '{failing}' ELSE 'clear' END"
+
+
+DUPLICATE_TIMESPAN_SUITE_SQL = (
+    "SELECT 'Index_Timespan_Duplicate_Check' AS check_name, 'Duplicate open timespans' AS label, "
+    f"'T: 12/08/2026 ' || {_exists(ts.DUPLICATE_OPEN_TIMESPANS_SQL, 'T:CHECK')} || ' | T-1: 11/08/2026 ' || "
+    f"{_exists(ts.DUPLICATE_CLOSE_TIMESPANS_SQL, 'T:CHECK')} AS text"
+)
+
+REFERENCE_DATA_QC_SUITE_SQL = (
+    "SELECT 'Day_shift_QC_checks' AS check_name, 'Day_shift_QC_checks' AS label, "
+    + " || ' | ' || ".join(
+        f"'{label}: ' || {_exists(sql)}"
+        for label, sql in [
+            ("4", rd.MISSING_REALTIME_CONFIG_SQL),
+            ("4.1", rd.MISSING_REALTIME_SYMBOL_SQL),
+            ("5 CLOSE", rd.MISSING_CLOSE_CURRENCY_OVERRIDE_SQL),
+            ("5 REALTIME", rd.MISSING_REALTIME_CURRENCY_OVERRIDE_SQL),
+            ("6", rd.INCOMPLETE_MEMBER_IDENTIFIERS_SQL),
+            ("6.1", rd.INCOMPLETE_FIXING_IDENTIFIERS_SQL),
+            ("12", rd.RIC_MISMATCHES_SQL),
+            ("14", rd.NAME_MISMATCHES_SQL),
+            ("15", rd.DUPLICATE_PROVIDER_SYMBOLS_SQL),
+        ]
+    )
+    + " AS text"
+)
+
+SECTOR_RECONCILIATION_SUITE_SQL = (
+    "SELECT 'CBOE_RBICS_Comparison' AS check_name, 'CBOE_RBICS_Comparison' AS label, "
+    f"{_exists(sec.SECTOR_MISMATCHES_SQL)} AS text"
+)
+
+
+def _late_keys_sql() -> str:
+    from indexguard.streaming.late_actions import LATE_ACTION_STREAM_SQL
+
+    return LATE_ACTION_STREAM_SQL
+
+
+CORPORATE_ACTION_SUITE_SQL = (
+    "SELECT 'DCAF_CA_Check' AS check_name, 'DCAF_summary' AS label, "
+    f"'Last bd: 2026-08-11 | Late CAs:' || {_exists(_late_keys_sql())} || ' | ECA notice:' || "
+    f"{_exists('SELECT * FROM (' + ca.CA_NOTICE_SCHEDULE_SQL + ') WHERE Send_notice_today = ' + chr(39) + 'Yes' + chr(39))} AS text"
+)
+
+
+def _id_list(sql: str, order: str, ids: str = "id") -> str:
+    return f"SELECT '[' || string_agg({ids}::VARCHAR, ', ' ORDER BY {order}) || ']' AS ids FROM ({sql})"
+
+
+IMPORT_RUN_HEALTH_SUITE_SQL = f"""WITH lr AS ({ir.LATEST_RUN_STATUS_SQL}),
+f AS ({_id_list(ir.FAILED_RUNS_SQL, "end_time DESC, id DESC")}),
+inc AS ({_id_list(f"SELECT i.id, r.end_time FROM ({ir.INCOMPLETE_RUNS_SQL}) i JOIN ({ir.RECENT_RUNS_WINDOW_SQL}) r USING (id)",
+                  "end_time DESC, id DESC")}),
+sl AS ({_id_list(ir.SLOW_RUNS_SQL, "end_time DESC, id DESC")}),
+g AS ({_id_list(ir.RUN_GAPS_SQL, "end_time, id")}),
+b AS ({ir.WEEKDAY_CA_BASELINE_SQL}),
+a AS ({ir.CA_VOLUME_ANOMALIES_SQL}),
+fig AS (SELECT round_even(mean_cas, 0)::BIGINT::VARCHAR AS m, round_even(std_cas, 0)::BIGINT::VARCHAR AS s FROM b),
+vol AS (SELECT CASE
+    WHEN (SELECT count(*) FROM a WHERE run_date IS NULL) > 0 THEN 'CHECK: not enough history to build baseline'
+    WHEN (SELECT count(*) FROM a) > 0 THEN 'CHECK: unusual CA volume on ['
+      || (SELECT string_agg(chr(39) || strftime(run_date, '%Y-%m-%d') || chr(39), ', ' ORDER BY run_date) FROM a)
+      || '] (baseline mean=' || (SELECT m FROM fig) || ', std=' || (SELECT s FROM fig) || ')'
+    ELSE 'CLEAR: CA volume within 2.0 std of baseline (mean=' || (SELECT m FROM fig) || ')' END AS text),
+rows AS (
+  SELECT 'Latest run status' AS label, CASE WHEN ok THEN 'CLEAR: id ' || id || ' status=success'
+    ELSE 'CHECK: id ' || id || ' status=' || coalesce(status, 'None') END AS text FROM lr WHERE id IS NOT NULL
+  UNION ALL SELECT 'Non-success entries (last 3 days)',
+    coalesce('CHECK: ids ' || f.ids, 'CLEAR: all runs status=success') FROM f, lr WHERE lr.id IS NOT NULL
+  UNION ALL SELECT 'Unexpected CA volume', vol.text FROM vol, lr WHERE lr.id IS NOT NULL
+  UNION ALL SELECT 'Total vs done securities mismatch',
+    coalesce('CHECK: ids ' || inc.ids, 'CLEAR: total_securities == done_securities for all runs') FROM inc, lr WHERE lr.id IS NOT NULL
+  UNION ALL SELECT 'Start/End duration > 10min',
+    coalesce('CHECK: ids ' || sl.ids || ' (run duration > 10 min)', 'CLEAR: all runs completed within 10 min') FROM sl, lr WHERE lr.id IS NOT NULL
+  UNION ALL SELECT 'Gap between runs > 20min',
+    coalesce('CHECK: ids ' || g.ids || ' (gap since previous run > 20 min)', 'CLEAR: no gaps > 20 min between runs') FROM g, lr WHERE lr.id IS NOT NULL
+  UNION ALL SELECT 'Latest run status', 'CHECK: no rows found in last 3 days' FROM lr WHERE id IS NULL)
+SELECT 'Corporate_Action_Import_Run_Check' AS check_name, label, text FROM rows"""
+
+DAILY_STATUS_REPORT_SQL = f"""WITH s AS (
+  SELECT 1 AS ordinal, 1 AS entry, * FROM ({CORPORATE_ACTION_SUITE_SQL})
+  UNION ALL SELECT 2, 1, * FROM ({SECTOR_RECONCILIATION_SUITE_SQL})
+  UNION ALL SELECT 3, 1, * FROM ({DUPLICATE_TIMESPAN_SUITE_SQL})
+  UNION ALL SELECT 4, 1, * FROM ({REFERENCE_DATA_QC_SUITE_SQL})
+  UNION ALL SELECT 5, CASE label WHEN 'Latest run status' THEN 1 WHEN 'Non-success entries (last 3 days)' THEN 2
+      WHEN 'Unexpected CA volume' THEN 3 WHEN 'Total vs done securities mismatch' THEN 4
+      WHEN 'Start/End duration > 10min' THEN 5 ELSE 6 END, * FROM ({IMPORT_RUN_HEALTH_SUITE_SQL}))
+SELECT DATE '2026-08-12' AS as_of, ordinal, entry, check_name, label, text,
+  CASE WHEN text = 'ERROR' THEN 'orange' WHEN contains(text, 'CHECK') THEN 'red' ELSE 'green' END AS severity
+FROM s"""

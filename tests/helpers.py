@@ -17,6 +17,8 @@ SQL_MODULES = [
     "indexguard.plans.refdata",
     "indexguard.plans.corporate_actions",
     "indexguard.plans.sectors",
+    "indexguard.plans.suites",
+    "indexguard.plans.report",
     "indexguard.streaming.run_monitor",
     "indexguard.streaming.event_state",
     "indexguard.streaming.late_actions",
