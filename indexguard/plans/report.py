@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,26 +115,34 @@ def weekdays(start: dt.date, end: dt.date) -> list[dt.date]:
     return [d for d in days if d.weekday() < 5]
 
 
+def replay_date(tables: Tables, day: dt.date, status_dir: str, hhmm: str = "16:30") -> None:
+    """Run every suite for one past date and write its five documents in one job, so a
+    date is either wholly replaced or left as it was."""
+    clock = RunClock.at(day, hhmm)
+    rows = None
+    for suite in su.SUITES:
+        part = suite_status(tables, clock, suite)
+        rows = part if rows is None else rows.unionByName(part)
+    write_status(rows, status_dir)
+
+
 def checks_backfill(
-    tables: Tables, start: dt.date, end: dt.date, status_dir: str, hhmm: str = "16:30"
+    tables: Tables, start: dt.date, end: dt.date, status_dir: str, hhmm: str = "16:30", parallel_dates: int = 4
 ) -> DataFrame:
     """Replay every suite for each weekday from ``start`` to ``end``.
 
     The status folder is the progress record: a date whose five documents are all
     present is skipped, any other date is recomputed and its partitions replaced in one
-    write, so a restarted run neither repeats nor loses dates.
+    write, so a restarted run neither repeats nor loses dates. Up to ``parallel_dates``
+    dates run at once as concurrent Spark jobs; each writes only its own partitions.
     """
     spark = tables.spark
     done = complete_dates(spark, status_dir)
-    for day in weekdays(start, end):
-        if day in done:
-            continue
-        clock = RunClock.at(day, hhmm)
-        rows = None
-        for suite in su.SUITES:
-            part = suite_status(tables, clock, suite)
-            rows = part if rows is None else rows.unionByName(part)
-        write_status(rows, status_dir)
+    pending = [day for day in weekdays(start, end) if day not in done]
+    if pending:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(pending)))) as pool:
+            for future in [pool.submit(replay_date, tables, day, status_dir, hhmm) for day in pending]:
+                future.result()
     statuses = read_status(spark, status_dir)
     in_range = (F.col("as_of") >= date_lit(start)) & (F.col("as_of") <= date_lit(end))
     return statuses.where(in_range).select("as_of", "check_name", "label", "text")
