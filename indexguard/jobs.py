@@ -427,3 +427,16 @@ def late_action_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = late_actions.qualifying_keys(stream, t.characteristics, t.ca_actions, t.index_timespans, t.timespan_members,
                                         SAMPLE_CLOCK)
     return late_actions.alerts_available(spark, keys, _stream_dir(spark, "late-actions", data_dir))
+
+
+# Further jobs ---------------------------------------------------------------------
+
+
+def late_action_client_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late-action table as sent to the client: no update time, NULLs as empty text."""
+    return ca.client_extract(late_corporate_actions(spark, data_dir))
+
+
+def provider_sector_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return sec.provider_sector_gaps(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)

@@ -143,3 +143,19 @@ SELECT * FROM compared WHERE NOT name_match OR NOT num_match"""
 SECTOR_MISMATCH_COUNTS_SQL = f"""{_COMPARED}
 SELECT count(*) AS n_compared, count(*) FILTER (WHERE NOT name_match) AS n_name_mismatch,
   count(*) FILTER (WHERE NOT num_match) AS n_num_mismatch FROM compared"""
+
+
+def provider_sector_gaps(facts: DataFrame, timespans: DataFrame, members: DataFrame, chars: DataFrame, as_of: dt.date,
+                         lookback_days: int = config.SECTOR_LOOKBACK_DAYS) -> DataFrame:
+    """Member securities whose ISIN (exact, NULL included) has no provider sector record in
+    the lookback window: the reconciliation cannot confirm their sector at all."""
+    securities = sector_members(timespans, members, chars, as_of)
+    with_isin = securities.join(isin_rows(chars, as_of), "security_id", "left")
+    covered = provider_window(facts, as_of, lookback_days).select("isin").where(F.col("isin").isNotNull())
+    return with_isin.join(covered, "isin", "left_anti").select("security_id", "isin").distinct()
+
+
+PROVIDER_SECTOR_GAPS_SQL = f"""{_MEMBERS}
+SELECT DISTINCT s.security_id, i.string_value AS isin FROM sec s
+LEFT JOIN c i ON i.security_id = s.security_id AND i.name = 'ISIN'
+WHERE i.string_value IS NULL OR i.string_value NOT IN (SELECT isin FROM win WHERE isin IS NOT NULL)"""

@@ -57,3 +57,14 @@ def test_late_actions_keep_one_row_per_key_with_latest_update(spark, sf001, duck
     _, expected = duck_rows(duck_sf, SQL["late_action_stream"])
     assert spark_rows(batch) == expected
     assert Counter(norm(r.isin) for r in batch.collect()) == Counter(k[0] for k in expected.elements())
+
+
+def test_client_extract_blanks_nulls_and_drops_update_time(spark, sf001):
+    late = jobs.late_corporate_actions(spark, sf001)
+    extract = jobs.late_action_client_extract(spark, sf001)
+    assert extract.columns == [c for c in late.columns if c != "last_updated_at"]
+    assert dict(extract.dtypes) == {c: "string" for c in extract.columns}
+    rows = extract.collect()
+    assert len(rows) == late.count() and all(v is not None for r in rows for v in r)
+    blanks = late.where("gross_amount IS NULL").count()
+    assert sum(1 for r in rows if r.gross_amount == "") == blanks
