@@ -37,9 +37,9 @@ def read_feed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv
     Each file is read whole (the feed is about 100 KB a day) and split into lines in
     the task that read it, so line numbers are exact.
     """
-    files = spark.read.option("wholetext", True).text(f"{landing_dir.rstrip('/')}/{pattern}")
+    files = spark.read.text(f"{landing_dir.rstrip('/')}/{pattern}", wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return files.select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )

@@ -18,12 +18,11 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.
     """Feed files landing in a folder as ``(path, line_no, line)``, one whole file per row
     before splitting, so a file is never split across micro-batches."""
     files = (
-        spark.readStream.option("wholetext", True)
-        .option("pathGlobFilter", pattern)
-        .text(landing_dir)
+        spark.readStream.option("pathGlobFilter", pattern)
+        .text(landing_dir, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return files.select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )

@@ -64,3 +64,60 @@ def test_notice_schedule(spark):
         ("Beta", dt.date(2026, 8, 12), "Yes"),
         ("Gamma", dt.date(2026, 8, 28), "No"),
     ]
+
+
+def _land_files(folder):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/corporateactions-2026-08-11.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(FEED[:-1]) + "\n\n")
+    with open(f"{folder}/corporateactions-2026-08-10.csv", "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(OTHER_ORDER) + "\r\n")
+
+
+def test_landed_files_read_as_numbered_lines(spark, scratch):
+    from indexguard.sources.feed import read_feed_files
+
+    _land_files(f"{scratch}/landing")
+    lines = read_feed_files(spark, f"{scratch}/landing")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.path.rsplit("/", 1)[1], {})[r.line_no] = r.line
+    first = by_file["corporateactions-2026-08-11.csv"]
+    assert [first[i] for i in sorted(first)] == FEED[:-1] + [""]
+    second = by_file["corporateactions-2026-08-10.csv"]
+    assert [second[i] for i in sorted(second)] == OTHER_ORDER
+    assert feed_rows(lines).count() == 7
+
+
+def test_landed_file_sizes_flag_small_files(spark, scratch):
+    import os
+
+    from indexguard.sources.feed import landed_file_sizes
+
+    _land_files(f"{scratch}/landing")
+    sizes = {r.path.rsplit("/", 1)[1]: r for r in landed_file_sizes(spark, f"{scratch}/landing").collect()}
+    small = sizes["corporateactions-2026-08-11.csv"]
+    assert small.size_bytes == os.path.getsize(f"{scratch}/landing/corporateactions-2026-08-11.csv")
+    assert small.undersized and small.feed_date == dt.date(2026, 8, 11)
+
+
+def test_landed_file_stream_loads_new_files_once(spark, scratch):
+    import shutil
+
+    from indexguard.streaming import feed_loader
+
+    _land_files(f"{scratch}/staged")
+    landing = f"{scratch}/landing"
+    import os
+
+    os.makedirs(landing)
+    shutil.copy(f"{scratch}/staged/corporateactions-2026-08-10.csv", landing)
+    state = f"{scratch}/state"
+    first = feed_loader.load_available(spark, feed_loader.landed_file_stream(spark, landing), state).count()
+    shutil.copy(f"{scratch}/staged/corporateactions-2026-08-11.csv", landing)
+    loaded = feed_loader.load_available(spark, feed_loader.landed_file_stream(spark, landing), state)
+    assert first == 1 and loaded.count() == 7
+    rejects = feed_loader.loaded_rejects(spark, f"{state}/rejects")
+    assert sorted(r.reason for r in rejects.collect()) == ["bad_effective_date", "bad_effective_date", "field_count"]
