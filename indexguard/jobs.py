@@ -440,3 +440,11 @@ def late_action_client_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_sector_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return sec.provider_sector_gaps(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
+
+
+def run_status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ir.run_status_spellings(_tables(spark, data_dir).import_runs)
+
+
+def ca_feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_reject_summary(_tables(spark, data_dir).ca_feed_lines)

@@ -321,3 +321,8 @@ dates AS (SELECT EffectiveDate AS d FROM feed), {_BUSINESS_DAYS}
 SELECT DISTINCT f.ISIN, f.RIC, f.ConstituentName, f.CorpActionType, f.EffectiveDate, s.d_minus AS notice_date,
   CASE WHEN s.d_minus = DATE '2026-08-12' THEN 'Yes' ELSE 'No' END AS Send_notice_today
 FROM feed f LEFT JOIN shift s ON s.d = f.EffectiveDate"""
+
+CA_FEED_REJECT_SUMMARY_SQL = f"""{_FEED_PARSED}
+SELECT path, feed_date, CASE WHEN NOT fields_ok THEN 'field_count' ELSE 'bad_effective_date' END AS reason,
+  count(*) AS n_lines, min(line_no) AS first_line_no
+FROM t WHERE NOT fields_ok OR EffectiveDate IS NULL GROUP BY 1, 2, 3"""

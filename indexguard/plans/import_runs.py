@@ -198,6 +198,17 @@ def run_daily_health(runs: DataFrame, max_run_minutes: float = config.MAX_RUN_MI
     )
 
 
+def run_status_spellings(runs: DataFrame) -> DataFrame:
+    """Every verbatim status of the run log (NULL included) with its number of runs and
+    whether it is exactly ``success``; variants such as ``Success`` count as failures."""
+    return (
+        distinct_runs(runs)
+        .groupBy("status")
+        .agg(F.count("*").alias("n_runs"), F.max("end_time").alias("last_end_time"))
+        .withColumn("is_success", F.coalesce(F.col("status") == "success", F.lit(False)))
+    )
+
+
 def merge_run_log(target: DataFrame, extract: DataFrame) -> DataFrame:
     """Upsert an extract of the run log into a run table keyed by id.
 
@@ -299,3 +310,7 @@ SELECT CAST(end_time AS DATE) AS run_date, count(*) AS n_runs,
 FROM g GROUP BY 1"""
 
 IMPORT_RUN_LOG_MERGE_SQL = "SELECT DISTINCT * FROM import_runs"
+
+RUN_STATUS_SPELLINGS_SQL = """SELECT status, count(*) AS n_runs, max(end_time) AS last_end_time,
+  coalesce(status = 'success', false) AS is_success
+FROM (SELECT DISTINCT * FROM import_runs) GROUP BY status"""

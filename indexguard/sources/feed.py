@@ -100,6 +100,14 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
+def feed_reject_summary(lines: DataFrame) -> DataFrame:
+    """Per feed file and reason: rejected lines, for the daily review of the quarantine."""
+    rejects = parsed_lines(lines).where(F.col("reason").isNotNull())
+    return rejects.groupBy("path", "feed_date", "reason").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
     """Write the typed feed table and the quarantine table, partitioned by feed date.
 
