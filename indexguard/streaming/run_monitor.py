@@ -5,6 +5,13 @@ before to the run table, then recomputes the flags of every run on or after the
 earliest new run's date, because a late (back-dated) run changes the gap of the run
 that follows it. Flags are written for all runs of the affected dates, so an alert
 that a late run cancels is replaced too.
+
+The run table is partitioned by month of ``end_time`` and ``batch_id``. A repeated
+run is identical to its first copy, so it falls in the same month: finding
+already-seen runs reads only the batch's own months, and the gap carry reads only the
+latest earlier month. A micro-batch therefore touches the months it brings plus the
+later ones, not the whole log. A replayed batch overwrites exactly its own
+``(run_month, batch_id)`` partitions; flags are rewritten per month.
 """
 
 from __future__ import annotations
@@ -13,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard import config
-from indexguard.functions.dates import minutes_between, ts_lit
+from indexguard.functions.dates import minutes_between
 from indexguard.functions.predicates import differs_null_safe, is_not_exactly
 from indexguard.operators.ordering import with_gap_minutes
 from indexguard.plans.import_runs import RUN_COLUMNS
-from indexguard.streaming.common import drain, read_batches, write_batch
+from indexguard.streaming.common import drain
 
 ALERT_COLUMNS = ["id", "end_time", "failed", "incomplete", "slow", "gap_min"]
 
@@ -40,29 +47,53 @@ def flagged(flags: DataFrame, max_gap_minutes: float = config.MAX_GAP_MINUTES) -
     return flags.where(cond).select(*ALERT_COLUMNS)
 
 
+def _read_runs(spark: SparkSession, runs_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(runs_dir)
+    except Exception:
+        return None
+
+
 def _process(spark: SparkSession, state_dir: str):
     runs_dir, flags_dir = f"{state_dir}/runs", f"{state_dir}/flags"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("end_time").isNotNull()).dropDuplicates(["id"]).select(*RUN_COLUMNS)
-        seen = read_batches(spark, runs_dir, before=batch_id)
-        new = batch if seen is None else batch.join(seen.select("id"), "id", "left_anti")
-        write_batch(new, runs_dir, batch_id)
-        written = spark.read.parquet(f"{runs_dir}/batch_id={batch_id}")
-        first_day = written.agg(F.min(F.to_date("end_time"))).first()[0]
-        if first_day is None:
+        batch = (
+            batch.where(F.col("end_time").isNotNull())
+            .dropDuplicates(["id"])
+            .select(*RUN_COLUMNS)
+            .withColumn("run_month", F.trunc("end_time", "month"))
+        )
+        months = [r[0] for r in batch.select("run_month").distinct().collect()]
+        if not months:
             return
-        runs = read_batches(spark, runs_dir, before=batch_id + 1).drop("batch_id")
-        carry = runs.where(F.to_date("end_time") < F.lit(first_day)).agg(F.max("end_time")).first()[0]
-        window = F.to_date("end_time") >= F.lit(first_day)
-        if carry is not None:
-            window = window | (F.col("end_time") >= ts_lit(carry))
-        flags = run_flags(runs.where(window)).where(F.to_date("end_time") >= F.lit(first_day))
+        stored = _read_runs(spark, runs_dir)
+        new = batch
+        if stored is not None:
+            seen = stored.where(F.col("run_month").isin(months) & (F.col("batch_id") != batch_id)).select("id")
+            new = batch.join(seen, "id", "left_anti")
+        (
+            new.withColumn("batch_id", F.lit(batch_id))
+            .repartition("run_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_month", "batch_id")
+            .parquet(runs_dir)
+        )
+        first = min(months)
+        runs = spark.read.parquet(runs_dir)
+        earlier = runs.where(F.col("run_month") < F.lit(first)).agg(F.max("run_month")).first()[0]
+        scope = F.col("run_month") >= F.lit(first)
+        if earlier is not None:
+            scope = scope | (F.col("run_month") == F.lit(earlier))
+        in_scope = runs.where(scope).drop("batch_id", "run_month")
+        flags = run_flags(in_scope).withColumn("run_month", F.trunc("end_time", "month"))
         (
-            flags.withColumn("run_date", F.to_date("end_time"))
+            flags.where(F.col("run_month") >= F.lit(first))
+            .repartition("run_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
+            .partitionBy("run_month")
             .parquet(flags_dir)
         )
 
