@@ -53,3 +53,28 @@ def test_gap_window_is_partitioned(spark, sf001):
     plan = plan_text(jobs.run_gap_history(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [lag(end_time" in line]
     assert windows and all("_bucket" in w for w in windows)
+
+
+def test_partitioned_attribute_table_prunes_by_kind(spark, sf001, scratch):
+    from helpers import spark_rows
+    from indexguard.plans.refdata import ric_mismatches
+    from indexguard.sources.layout import write_attribute_table
+
+    chars = spark.read.parquet(f"{sf001}/characteristics.parquet")
+    write_attribute_table(chars, f"{scratch}/characteristics")
+    stored = spark.read.parquet(f"{scratch}/characteristics")
+    assert spark_rows(stored.select(*chars.columns)) == spark_rows(chars)
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("index_timespans", "timespan_members", "instruments")}
+    import datetime as dt
+
+    day = dt.date(2026, 8, 12)
+    from_layout = ric_mismatches(t["index_timespans"], t["timespan_members"], t["instruments"], stored, day)
+    from_file = ric_mismatches(t["index_timespans"], t["timespan_members"], t["instruments"], chars, day)
+    assert spark_rows(from_layout) == spark_rows(from_file)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = plan_text(from_layout)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "characteristics" in line]
+    assert scans and all("PartitionFilters: [isnotnull(entity_kind" in s for s in scans)
