@@ -4,7 +4,9 @@ A streaming aggregation holds, per ``(provider_id, provider_event_id)``, the bes
 record so far (latest time, then status, then ISIN; NULLs rank last) in the state
 store, so a late record with an older time changes nothing. Each micro-batch's
 updated keys are appended as one batch folder; the table's current row for a key is
-the one from its newest batch folder.
+the one from its newest batch folder. A compaction writes the current table as a
+snapshot ``upto=N``; readers then take that snapshot plus only the batches after
+``N``, so reads stay proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -43,16 +45,52 @@ def upsert_events(spark: SparkSession, updates: DataFrame, table_dir: str, check
     )
 
 
-def event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current row of every event: the one from its newest batch folder."""
-    rows = spark.read.parquet(table_dir)
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
+    if snapshot_dir is None:
+        return None, -1
+    try:
+        upto = spark.read.parquet(snapshot_dir).select("upto").distinct().agg(F.max("upto")).first()[0]
+    except Exception:
+        return None, -1
+    if upto is None:
+        return None, -1
+    return spark.read.parquet(f"{snapshot_dir}/upto={upto}"), upto
+
+
+def event_table(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The current row of every event: the one from its newest batch folder, starting from
+    the latest snapshot when there is one."""
+    snapshot, upto = _latest_snapshot(spark, snapshot_dir)
+    rows = spark.read.parquet(table_dir).where(F.col("batch_id") > upto).select(*EVENT_COLUMNS, "batch_id")
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.select(*EVENT_COLUMNS).withColumn("batch_id", F.lit(upto).cast("int")),
+                                allowMissingColumns=False)
     newest = F.max(F.struct("batch_id", *EVENT_COLUMNS[2:])).alias("r")
     return rows.groupBy(*KEY).agg(newest).select(*KEY, *[F.col(f"r.{c}").alias(c) for c in EVENT_COLUMNS[2:]])
 
 
-def upsert_available(spark: SparkSession, updates: DataFrame, state_dir: str) -> DataFrame:
-    drain(upsert_events(spark, updates, f"{state_dir}/events", f"{state_dir}/_checkpoint"))
-    return event_table(spark, f"{state_dir}/events")
+def compact_event_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> int:
+    """Write the current table as snapshot ``upto=N`` (``N`` the newest batch folder) and
+    return ``N``; earlier folders stay in place but are no longer read."""
+    newest = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_snapshot(spark, snapshot_dir)
+    if newest is None or newest <= upto:
+        return upto
+    current = event_table(spark, table_dir, snapshot_dir)
+    current.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={newest}")
+    return newest
+
+
+def upsert_available(spark: SparkSession, updates: DataFrame, state_dir: str, compact_after: int = 50) -> DataFrame:
+    """Apply every record available now; compact once ``compact_after`` batches have
+    accumulated since the last snapshot. Returns the event table."""
+    table_dir, snapshot_dir = f"{state_dir}/events", f"{state_dir}/snapshots"
+    drain(upsert_events(spark, updates, table_dir, f"{state_dir}/_checkpoint"))
+    newest = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_snapshot(spark, snapshot_dir)
+    if newest is not None and newest - upto >= compact_after:
+        compact_event_table(spark, table_dir, snapshot_dir)
+    return event_table(spark, table_dir, snapshot_dir)
 
 
 CA_EVENT_STATE_UPSERT_SQL = """SELECT provider_id, provider_event_id,

@@ -59,6 +59,8 @@ def test_event_table_equals_latest_record_per_event(spark, scratch, staged, sf00
     schema = spark.read.parquet(f"{sf001}/ca_updates.parquet").schema
     land(landing, staged, ["ca_updates-00.parquet"])
     event_state.upsert_available(spark, table_stream(spark, landing, "ca_updates", schema, 1), state)
+    # compact after the first file, so the second read combines a snapshot and newer batches
+    event_state.compact_event_table(spark, f"{state}/events", f"{state}/snapshots")
     land(landing, staged, ["ca_updates-01.parquet", "ca_updates-02.parquet"])
     table = event_state.upsert_available(spark, table_stream(spark, landing, "ca_updates", schema, 1), state)
     expected = latest_ca_update_per_event(spark.read.parquet(f"{sf001}/ca_updates.parquet")).drop("n_records")
