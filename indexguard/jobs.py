@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from indexguard.config import SAMPLE_CLOCK
 from indexguard import __version__, config
+from indexguard.operators import attributes
 from indexguard.operators.universe import index_members
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
@@ -200,9 +201,7 @@ def duplicate_provider_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    from indexguard.operators.attributes import attribute_as_of as lookup
-
-    return lookup(_tables(spark, data_dir).characteristics, "security", "ISIN", AS_OF)
+    return attributes.attribute_as_of(_tables(spark, data_dir).characteristics, "security", "ISIN", AS_OF)
 
 
 def attribute_snapshot_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from indexguard.plans import refdata as rd
 from indexguard.plans import sectors as sec
 from indexguard.plans import timespans as ts
 from indexguard.sources.tables import Tables
+from indexguard.streaming.late_actions import LATE_ACTION_STREAM_SQL
 
 
 @dataclass(frozen=True)
@@ -224,15 +225,9 @@ SECTOR_RECONCILIATION_SUITE_SQL = (
 )
 
 
-def _late_keys_sql() -> str:
-    from indexguard.streaming.late_actions import LATE_ACTION_STREAM_SQL
-
-    return LATE_ACTION_STREAM_SQL
-
-
 CORPORATE_ACTION_SUITE_SQL = (
     "SELECT 'DCAF_CA_Check' AS check_name, 'DCAF_summary' AS label, "
-    f"'Last bd: 2026-08-11 | Late CAs:' || {_exists(_late_keys_sql())} || ' | ECA notice:' || "
+    f"'Last bd: 2026-08-11 | Late CAs:' || {_exists(LATE_ACTION_STREAM_SQL)} || ' | ECA notice:' || "
     f"{_exists('SELECT * FROM (' + ca.CA_NOTICE_SCHEDULE_SQL + ') WHERE Send_notice_today = ' + chr(39) + 'Yes' + chr(39))} AS text"
 )
 
