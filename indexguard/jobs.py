@@ -329,7 +329,7 @@ def sector_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suite_job(spark: SparkSession, data_dir: str, suite) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir)
+    work = work_dir(spark, "daily", data_dir, __version__)
     rows = report.run_suite(_tables(spark, data_dir), SAMPLE_CLOCK, suite, f"{work}/status", f"{work}/violations")
     return rows.orderBy("entry").select("check_name", "label", "text")
 
@@ -355,12 +355,12 @@ def sector_reconciliation_suite(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir)
+    work = work_dir(spark, "daily", data_dir, __version__)
     return report.daily_status_report(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status", f"{work}/report")
 
 
 def violations_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir)
+    work = work_dir(spark, "daily", data_dir, __version__)
     return report.violations_export(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/violations")
 
 
@@ -370,19 +370,19 @@ BACKFILL_END = config.SAMPLE_AS_OF
 
 
 def checks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "backfill", data_dir)
+    work = work_dir(spark, "backfill", data_dir, __version__)
     return report.checks_backfill(_tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status")
 
 
 def status_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved status history of the daily run over the sample tables (written first if absent)."""
-    work = work_dir(spark, "daily", data_dir)
+    work = work_dir(spark, "daily", data_dir, __version__)
     report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
     return report.status_history(spark, f"{work}/status")
 
 
 def missing_suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir)
+    work = work_dir(spark, "daily", data_dir, __version__)
     report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
     dates = spark.range(1).select(F.lit(SAMPLE_CLOCK.as_of).alias("as_of"))
     return report.missing_suite_status(spark, f"{work}/status", dates)
