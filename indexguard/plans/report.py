@@ -100,7 +100,7 @@ def daily_status_report(tables: Tables, clock: RunClock, status_dir: str, report
     (report.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(report_dir))
     written = spark.read.parquet(report_dir).where(F.col("as_of") == date_lit(clock.as_of))
-    return written.select(*REPORT_COLUMNS)
+    return written.select(*REPORT_COLUMNS).orderBy("ordinal", "entry")
 
 
 def complete_dates(spark: SparkSession, status_dir: str) -> set[dt.date]:
