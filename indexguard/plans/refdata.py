@@ -202,7 +202,8 @@ def incomplete_member_identifiers(
     """Members missing any required identifier (a blank Sedol counts as missing)."""
     rows = member_identifier_rows(timespans, members, instruments, chars, as_of, client_id)
     required = [c for c in rows.columns[2:] if c not in OPTIONAL_MEMBER_COLUMNS]
-    return rows.where(_any_null(required) | (F.col("sedol") == "")).distinct()
+    # Rows are already distinct: distinct (security, listing) pairs times distinct value sets.
+    return rows.where(_any_null(required) | (F.col("sedol") == ""))
 
 
 def identifier_coverage(
@@ -253,6 +254,7 @@ def incomplete_fixing_identifiers(
         .join(owners, "variation_id")
         .join(common_stock_listings(instruments).select("listing_id", "issuer_id"), "listing_id")
         .select("client_id", "variation_id", "fixing_date", "security_id", "listing_id", "issuer_id")
+        .distinct()
     )
     wide = lookup_wide(rows, chars, "issuer", as_of, FIXING_ISSUER_ATTRS, keys=rows)
     wide = lookup_wide(wide, chars, "security", as_of, FIXING_SECURITY_ATTRS, keys=rows)
@@ -260,10 +262,10 @@ def incomplete_fixing_identifiers(
     excluded = F.col("stock_exchange_id").isin(list(excluded_exchanges))
     keep = ~F.coalesce(excluded, F.lit(False)) if keep_null_exchange else ~excluded
     values = [a.out for a in FIXING_ISSUER_ATTRS + FIXING_SECURITY_ATTRS + FIXING_LISTING_ATTRS]
-    return (
-        wide.where(keep & _any_null(values))
-        .select("client_id", "variation_id", "fixing_date", "security_id", "listing_id", *values)
-        .distinct()
+    # The input rows are distinct and the issuer follows from the listing, so the expanded
+    # rows are distinct without a final DISTINCT.
+    return wide.where(keep & _any_null(values)).select(
+        "client_id", "variation_id", "fixing_date", "security_id", "listing_id", *values
     )
 
 
@@ -356,7 +358,7 @@ def listing_exchange_mic(instruments: DataFrame, chars: DataFrame, as_of: dt.dat
     base = instruments.select("listing_id").distinct()
     wide = lookup_wide(base, chars, "listing", as_of, [Attr("StockExchangeId", "stock_exchange_id", "stock_exchange_id")])
     wide = lookup_wide(wide, chars, "exchange", as_of, EXCHANGE_ATTRS)
-    return wide.select("listing_id", "stock_exchange_id", "mic").distinct()
+    return wide.select("listing_id", "stock_exchange_id", "mic")
 
 
 def isin_collisions(chars: DataFrame, as_of: dt.date) -> DataFrame:
