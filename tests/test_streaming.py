@@ -75,3 +75,30 @@ def test_feed_stream_loads_each_file_once(spark, scratch, staged, sf001):
     loaded = feed_loader.load_available(spark, table_stream(spark, landing, "ca_feed_lines", schema), state)
     expected = feed_rows(spark.read.parquet(f"{sf001}/ca_feed_lines.parquet"))
     assert spark_rows(loaded) == spark_rows(expected)
+
+
+def test_late_action_alerts_once_per_key_across_restarts(spark, scratch, staged, sf001):
+    from indexguard.config import SAMPLE_CLOCK
+    from indexguard.plans.corporate_actions import late_corporate_actions
+    from indexguard.streaming import late_actions
+
+    landing, state = f"{scratch}/landing", f"{scratch}/late"
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet")
+         for n in ("ca_updates", "characteristics", "ca_actions", "index_timespans", "timespan_members")}
+
+    def run():
+        stream = table_stream(spark, landing, "ca_updates", t["ca_updates"].schema, 1)
+        keys = late_actions.qualifying_keys(stream, t["characteristics"], t["ca_actions"], t["index_timespans"],
+                                            t["timespan_members"], SAMPLE_CLOCK)
+        return late_actions.alerts_available(spark, keys, state)
+
+    land(landing, staged, ["ca_updates-00.parquet"])
+    run()
+    late_actions.compact_late_action_table(spark, state)
+    land(landing, staged, ["ca_updates-01.parquet", "ca_updates-02.parquet"])
+    table = run()
+    batch = late_corporate_actions(t["ca_updates"], t["characteristics"], t["ca_actions"], t["index_timespans"],
+                                   t["timespan_members"], SAMPLE_CLOCK)
+    assert spark_rows(table) == spark_rows(batch.select("isin", "action_name", "effective_date", "last_updated_at"))
+    alerts = spark.read.parquet(f"{state}/alerts")
+    assert alerts.count() == alerts.select("isin", "action_name", "effective_date").distinct().count() == table.count()
