@@ -118,33 +118,29 @@ def weekdays(start: dt.date, end: dt.date) -> list[dt.date]:
     return [d for d in days if d.weekday() < 5]
 
 
-def replay_date(tables: Tables, day: dt.date, status_dir: str, hhmm: str = "16:30") -> None:
-    """Run every suite for one past date and write its five documents in one job, so a
-    date is either wholly replaced or left as it was."""
-    clock = RunClock.at(day, hhmm)
-    rows = None
-    for suite in su.SUITES:
-        part = suite_status(tables, clock, suite)
-        rows = part if rows is None else rows.unionByName(part)
-    write_status(rows, status_dir)
+def replay_suite(tables: Tables, day: dt.date, suite: su.Suite, status_dir: str, hhmm: str = "16:30") -> None:
+    """Run one suite for one past date and write (replace) its status document."""
+    write_status(suite_status(tables, RunClock.at(day, hhmm), suite), status_dir)
 
 
 def checks_backfill(
-    tables: Tables, start: dt.date, end: dt.date, status_dir: str, hhmm: str = "16:30", parallel_dates: int = 4
+    tables: Tables, start: dt.date, end: dt.date, status_dir: str, hhmm: str = "16:30", parallel_jobs: int = 4
 ) -> DataFrame:
     """Replay every suite for each weekday from ``start`` to ``end``.
 
     The status folder is the progress record: a date whose five documents are all
-    present is skipped, any other date is recomputed and its partitions replaced in one
-    write, so a restarted run neither repeats nor loses dates. Up to ``parallel_dates``
-    dates run at once as concurrent Spark jobs; each writes only its own partitions.
+    present is skipped; for any other date every suite is rerun and its document
+    replaced, so a restarted run neither repeats complete dates nor keeps half of one.
+    Up to ``parallel_jobs`` (date, suite) runs go at once as concurrent Spark jobs; each
+    writes only its own partition.
     """
     spark = tables.spark
     done = complete_dates(spark, status_dir)
-    pending = [day for day in weekdays(start, end) if day not in done]
+    pending = [(day, suite) for day in weekdays(start, end) if day not in done for suite in su.SUITES]
     if pending:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(pending)))) as pool:
-            for future in [pool.submit(replay_date, tables, day, status_dir, hhmm) for day in pending]:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(pending)))) as pool:
+            futures = [pool.submit(replay_suite, tables, day, suite, status_dir, hhmm) for day, suite in pending]
+            for future in futures:
                 future.result()
     statuses = read_status(spark, status_dir)
     in_range = (F.col("as_of") >= date_lit(start)) & (F.col("as_of") <= date_lit(end))

@@ -78,7 +78,7 @@ def test_backfill_resumes_and_replaces_partial_dates(spark, sf001, scratch):
     tables = Tables.parquet(spark, sf001)
     status = f"{scratch}/status"
     start, end = dt.date(2026, 8, 10), dt.date(2026, 8, 12)
-    # a stopped run: one complete date and one date with a single suite
+    # a stopped run: one complete date and one date with a single suite written
     report.checks_backfill(tables, start, dt.date(2026, 8, 10), status)
     part = report.suite_status(tables, RunClock.at(dt.date(2026, 8, 11)), su.SECTORS)
     from indexguard.sources.status import write_status
