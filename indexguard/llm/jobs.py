@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexguard.llm import exact_copies, languages, mixing, near_copies, packing
+from indexguard.llm import (
+    exact_copies, fingerprints, languages, licences, mixing, near_copies, packing, secrets, toxicity, url_templates,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,56 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts; the one with the largest id stays."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return exact_copies.copy_groups(docs).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known forms of secrets and random strings in each document, as places in its text."""
+    base, every = F.col("base"), F.array_sort(F.concat("base", "added"))
+
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter("base", lambda s: s.getField("kind") == kind)).cast("long")
+
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return secrets.secret_spans(docs).select(
+        "row.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(every).alias("spans"),
+    )
+
+
+def licences_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or holds."""
+    return licences.licence_finds(table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of each document and of its edited text, and how alike they and the next document are."""
+    edited = fingerprints.with_edited_text(table(spark, data_dir, "documents"))
+    versions = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(
+        F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
+        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")),
+    )))
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    found = fingerprints.simhash(versions, [*keys, "is_edited"])
+    pairs = found.groupBy(*keys).agg(
+        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"),
+    ).checkpoint()
+    following = pairs.select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("next_fingerprint"))
+    return pairs.join(following, F.col("next_id").eqNullSafe(F.col("id")), "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the ids is held out of learning."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = languages.in_sample(F.col("doc_id"), 3, 1)
+    weights = toxicity.learn_weights(docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted", "clauses")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep, by the address rules and the path templates learnt from them."""
+    return url_templates.judged_pages(table(spark, data_dir, "pages"))
