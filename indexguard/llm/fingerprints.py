@@ -121,13 +121,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         F.struct(F.col("before").alias("at"), F.lit(True).alias("guest")),
     )).otherwise(F.array(F.struct(F.col("range").alias("at"), F.lit(False).alias("guest"))))
     rows = placed.join(F.broadcast(before), "range").select(
-        "doc_id", "text", F.explode(guests).alias("seat")
+        "doc_id", "text", F.inline(guests)
     )
-    line = Window.partitionBy("seat.at").orderBy("seat.guest", F.col("doc_id").desc_nulls_last())
+    line = Window.partitionBy("at").orderBy("guest", F.col("doc_id").desc_nulls_last())
     return (
         rows.withColumn("next_id", F.lead("doc_id").over(line))
         .withColumn("next_text", F.lead("text").over(line))
-        .where("not seat.guest")
+        .where("not guest")
         .select("doc_id", "text", "next_id", "next_text")
     )
 
