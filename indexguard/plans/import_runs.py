@@ -18,6 +18,7 @@ from indexguard.config import RunClock
 from indexguard.functions.dates import is_weekday, midnight, minutes_between, ts_lit
 from indexguard.functions.predicates import differs_null_safe, is_not_exactly
 from indexguard.operators.ordering import null_last_key, with_gap_minutes
+from indexguard.sources.tables import read_if_written
 
 RUN_COLUMNS = [
     "id",
@@ -235,13 +236,11 @@ def merge_into_run_table(spark, extract: DataFrame, table_dir: str) -> DataFrame
 
 def current_run_table(spark, table_dir: str):
     """``(table, version)`` of the newest complete version, or ``None`` before the first merge."""
-    try:
-        versions = spark.read.parquet(table_dir).select("version").distinct().agg(F.max("version")).first()[0]
-    except Exception:
+    merged = read_if_written(spark, table_dir)
+    version = merged.agg(F.max("version")).first()[0] if merged is not None else None
+    if version is None:
         return None
-    if versions is None:
-        return None
-    return spark.read.parquet(f"{table_dir}/version={versions:06d}").select(*RUN_COLUMNS), versions
+    return spark.read.parquet(f"{table_dir}/version={version:06d}").select(*RUN_COLUMNS), version
 
 
 _RECENT = """recent AS (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from indexguard.operators.ordering import null_last_key
 from indexguard.streaming.common import drain, write_batch
+from indexguard.sources.tables import read_if_written
 
 KEY = ["provider_id", "provider_event_id"]
 EVENT_COLUMNS = KEY + ["isin", "status_id", "last_updated_at"]
@@ -48,10 +49,8 @@ def upsert_events(spark: SparkSession, updates: DataFrame, table_dir: str, check
 def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
     if snapshot_dir is None:
         return None, -1
-    try:
-        upto = spark.read.parquet(snapshot_dir).select("upto").distinct().agg(F.max("upto")).first()[0]
-    except Exception:
-        return None, -1
+    snapshots = read_if_written(spark, snapshot_dir)
+    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
     if upto is None:
         return None, -1
     return spark.read.parquet(f"{snapshot_dir}/upto={upto}"), upto

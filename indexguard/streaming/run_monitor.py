@@ -25,6 +25,7 @@ from indexguard.functions.predicates import differs_null_safe, is_not_exactly
 from indexguard.operators.ordering import with_gap_minutes
 from indexguard.plans.import_runs import RUN_COLUMNS
 from indexguard.streaming.common import drain
+from indexguard.sources.tables import read_if_written
 
 ALERT_COLUMNS = ["id", "end_time", "failed", "incomplete", "slow", "gap_min"]
 
@@ -47,13 +48,6 @@ def flagged(flags: DataFrame, max_gap_minutes: float = config.MAX_GAP_MINUTES) -
     return flags.where(cond).select(*ALERT_COLUMNS)
 
 
-def _read_runs(spark: SparkSession, runs_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(runs_dir)
-    except Exception:
-        return None
-
-
 def _process(spark: SparkSession, state_dir: str):
     runs_dir, flags_dir = f"{state_dir}/runs", f"{state_dir}/flags"
 
@@ -67,7 +61,7 @@ def _process(spark: SparkSession, state_dir: str):
         months = [r[0] for r in batch.select("run_month").distinct().collect()]
         if not months:
             return
-        stored = _read_runs(spark, runs_dir)
+        stored = read_if_written(spark, runs_dir)
         new = batch
         if stored is not None:
             seen = stored.where(F.col("run_month").isin(months) & (F.col("batch_id") != batch_id)).select("id")

@@ -102,3 +102,16 @@ def test_late_action_alerts_once_per_key_across_restarts(spark, scratch, staged,
     assert spark_rows(table) == spark_rows(batch.select("isin", "action_name", "effective_date", "last_updated_at"))
     alerts = spark.read.parquet(f"{state}/alerts")
     assert alerts.count() == alerts.select("isin", "action_name", "effective_date").distinct().count() == table.count()
+
+
+def test_table_stored_as_a_folder_streams_like_a_file(spark, scratch):
+    from indexguard.streaming.common import table_stream
+
+    rows = spark.range(50)
+    rows.repartition(3).write.parquet(f"{scratch}/folder/events.parquet")
+    rows.write.parquet(f"{scratch}/folder/other.parquet")
+    stream = table_stream(spark, f"{scratch}/folder", "events", rows.schema)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True)
+    for _ in range(2):  # the second run finds nothing new
+        query.start(f"{scratch}/out").awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(50))
