@@ -403,23 +403,22 @@ def attribute_version_overlaps(chars: DataFrame) -> DataFrame:
         "name",
         "provider_query_id",
         "valid_from",
-        F.coalesce(F.col("valid_to"), F.lit(dt.date(9999, 12, 31))).alias("valid_to"),
-    )
-    events = rows.select(*group, F.col("valid_from").alias("day"), F.lit(0).alias("is_end")).unionByName(
-        rows.select(*group, F.col("valid_to").alias("day"), F.lit(1).alias("is_end"))
+        "valid_to",
     )
-    # starts sort before ends of the same day, so an end on the start day still overlaps
-    running = Window.partitionBy(*group).orderBy("day", "is_end").rowsBetween(Window.unboundedPreceding, 0)
-    swept = events.withColumn("starts_so_far", F.sum(1 - F.col("is_end")).over(running)).withColumn(
-        "ends_so_far", F.sum("is_end").over(running)
+    # How many versions start and end on each day; an open version never ends.
+    starts = rows.select(*group, F.col("valid_from").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends"))
+    ends = rows.where(F.col("valid_to").isNotNull()).select(
+        *group, F.col("valid_to").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")
     )
+    days = starts.unionByName(ends).groupBy(*group, "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    before = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum(F.col("starts") - F.col("ends")).over(before), F.lit(0))
+    # Those that start on a day overlap all that still run, and one another.
+    pairs = F.col("starts") * F.col("running") + F.expr("starts * (starts - 1) div 2")
     per_group = (
-        swept.where(F.col("is_end") == 0)
+        days.withColumn("running", running)
         .groupBy(*group)
-        .agg(
-            F.count("*").alias("n_versions"),
-            F.sum(F.col("starts_so_far") - 1 - F.col("ends_so_far")).cast("bigint").alias("n_overlap_pairs"),
-        )
+        .agg(F.sum("starts").alias("n_versions"), F.sum(pairs).cast("bigint").alias("n_overlap_pairs"))
     )
     return per_group.where(F.col("n_overlap_pairs") > 0)
 

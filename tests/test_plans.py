@@ -78,3 +78,18 @@ def test_partitioned_attribute_table_prunes_by_kind(spark, sf001, scratch):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "characteristics" in line]
     assert scans and all("PartitionFilters: [isnotnull(entity_kind" in s for s in scans)
+
+
+def test_open_ended_versions_overlap_in_any_year(spark):
+    from indexguard.plans.refdata import attribute_version_overlaps
+
+    rows = spark.sql("""
+        SELECT 'listing' AS entity_kind, 1L AS listing_id, name, 1 AS provider_query_id, valid_from, valid_to
+        FROM VALUES ('RIC', date'2020-01-01', CAST(NULL AS date)), ('RIC', date'9999-12-31' + 5, NULL),
+                    ('Sedol', date'2020-01-01', date'2020-01-31'), ('Sedol', date'2020-01-31', date'2020-02-01'),
+                    ('Sedol', date'2020-01-31', date'2020-01-31'), ('Sedol', date'2020-02-02', NULL),
+                    ('Name', date'2020-01-01', date'2020-01-02'), ('Name', date'2020-01-03', date'2020-01-04')
+        AS t(name, valid_from, valid_to)
+    """).selectExpr("*", "0L AS security_id", "0L AS issuer_id", "0 AS stock_exchange_id", "0L AS index_variation_id", "0 AS calendar_id")
+    found = {r.name: (r.n_versions, r.n_overlap_pairs) for r in attribute_version_overlaps(rows).collect()}
+    assert found == {"RIC": (2, 1), "Sedol": (4, 3)}
