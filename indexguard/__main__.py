@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.start is None or args.end is None:
             parser.error("backfill needs --start and --end")
         result = report.checks_backfill(tables, args.start, args.end, f"{out}/status", args.now)
-    result.show(200, truncate=False)
+    result.show(result.count(), truncate=False)
 
 
 if __name__ == "__main__":

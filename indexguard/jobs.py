@@ -241,7 +241,10 @@ def price_config_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ca_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.feed_rows(_tables(spark, data_dir).ca_feed_lines)
+    """Load the feed and quarantine tables from the raw lines; returns the feed table."""
+    work = work_dir(spark, "feed", data_dir, __version__)
+    feed.load_feed(_tables(spark, data_dir).ca_feed_lines, f"{work}/feed", f"{work}/rejects")
+    return feed.loaded_feed(spark, f"{work}/feed")
 
 
 def ca_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

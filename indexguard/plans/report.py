@@ -7,18 +7,21 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard.config import RunClock
-from indexguard.functions.dates import date_lit
+from indexguard.functions.dates import date_lit, previous_weekday_of
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
 from indexguard.plans import refdata as rd
 from indexguard.plans import sectors as sec
 from indexguard.plans import suites as su
 from indexguard.plans import timespans as ts
+from indexguard.sources import feed
 from indexguard.sources.status import read_status, write_status
 from indexguard.sources.tables import Tables
 from indexguard.streaming.late_actions import LATE_ACTION_STREAM_SQL
@@ -28,9 +31,10 @@ log = logging.getLogger(__name__)
 REPORT_COLUMNS = ["as_of", "ordinal", "entry", "check_name", "label", "text", "severity"]
 
 
-def suite_status(tables: Tables, clock: RunClock, suite: su.Suite) -> DataFrame:
-    """A suite's entries with the run date, suite key and run timestamp attached."""
-    rows = su.SUITE_PLANS[suite.key](tables, clock)
+def suite_status(tables: Tables, clock: RunClock, suite: su.Suite, found: dict[str, DataFrame] | None = None) -> DataFrame:
+    """A suite's entries with the run date, suite key and run timestamp attached. ``found``
+    holds offending rows by check, where they are known already."""
+    rows = su.SUITE_PLANS[suite.key](tables, clock, found)
     return rows.select(
         date_lit(clock.as_of).alias("as_of"),
         F.lit(suite.key).alias("suite"),
@@ -42,17 +46,34 @@ def suite_status(tables: Tables, clock: RunClock, suite: su.Suite) -> DataFrame:
     )
 
 
+def error_status(spark: SparkSession, clock: RunClock, suite: su.Suite) -> DataFrame:
+    """The entry of a suite that failed: ``ERROR`` under its run name."""
+    return spark.range(1).select(
+        date_lit(clock.as_of).alias("as_of"),
+        F.lit(suite.key).alias("suite"),
+        F.lit(f"{clock.now:%Y-%m-%d %H:%M:%S}").alias("timestamp"),
+        F.lit(1).alias("entry"),
+        F.lit(suite.run_name).alias("check_name"),
+        F.lit(suite.run_name).alias("label"),
+        F.lit("ERROR").alias("text"),
+    )
+
+
+def record_suite(tables: Tables, clock: RunClock, suite: su.Suite, status_dir: str) -> bool:
+    """Run a suite and write its status document; whether it succeeded. A failure replaces
+    the suite's earlier document for the date with an ``ERROR`` one."""
+    try:
+        write_status(suite_status(tables, clock, suite), status_dir)
+    except Exception:
+        log.exception("suite %s failed for %s", suite.key, clock.as_of)
+        write_status(error_status(tables.spark, clock, suite), status_dir)
+        return False
+    return True
+
+
 def run_suites(tables: Tables, clock: RunClock, status_dir: str, suites=su.SUITES) -> list[str]:
-    """Run each suite and write its status document; a suite that fails writes nothing and
-    is reported as ``ERROR``. Returns the keys of the suites that failed."""
-    failed = []
-    for suite in suites:
-        try:
-            write_status(suite_status(tables, clock, suite), status_dir)
-        except Exception:
-            log.exception("suite %s failed for %s", suite.key, clock.as_of)
-            failed.append(suite.key)
-    return failed
+    """Run each suite and write its status document. Returns the keys of the suites that failed."""
+    return [suite.key for suite in suites if not record_suite(tables, clock, suite, status_dir)]
 
 
 def expected_suites(dates: DataFrame) -> DataFrame:
@@ -90,7 +111,7 @@ def daily_status_report(tables: Tables, clock: RunClock, status_dir: str, report
     then grade every entry into one report (written to ``report_dir`` when given)."""
     spark = tables.spark
     run_suites(tables, clock, status_dir)
-    statuses = read_status(spark, status_dir).where(F.col("as_of") == date_lit(clock.as_of))
+    statuses = readable_status(spark, status_dir).where(F.col("as_of") == date_lit(clock.as_of))
     dates = spark.range(1).select(date_lit(clock.as_of).alias("as_of"))
     report = fill_missing_suites(expected_suites(dates), statuses).select(
         "as_of", "ordinal", "entry", "check_name", "label", "text", grade(F.col("text")).alias("severity")
@@ -103,11 +124,18 @@ def daily_status_report(tables: Tables, clock: RunClock, status_dir: str, report
     return written.select(*REPORT_COLUMNS).orderBy("ordinal", "entry")
 
 
+def readable_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """Entries of the documents that are neither malformed nor stale."""
+    return read_status(spark, status_dir).where(F.col("problem").isNull())
+
+
 def complete_dates(spark: SparkSession, status_dir: str) -> set[dt.date]:
-    """Run dates whose every suite has a readable status document."""
+    """Run dates on which every suite succeeded and left a readable status document."""
     try:
-        statuses = read_status(spark, status_dir).where(F.col("problem").isNull())
-    except Exception:
+        statuses = readable_status(spark, status_dir).where(F.col("text") != "ERROR")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     done = statuses.groupBy("as_of").agg(F.count_distinct("suite").alias("n")).where(F.col("n") == len(su.SUITES))
     return {r["as_of"] for r in done.collect()}
@@ -118,11 +146,6 @@ def weekdays(start: dt.date, end: dt.date) -> list[dt.date]:
     return [d for d in days if d.weekday() < 5]
 
 
-def replay_suite(tables: Tables, day: dt.date, suite: su.Suite, status_dir: str, hhmm: str = "16:30") -> None:
-    """Run one suite for one past date and write (replace) its status document."""
-    write_status(suite_status(tables, RunClock.at(day, hhmm), suite), status_dir)
-
-
 def checks_backfill(
     tables: Tables, start: dt.date, end: dt.date, status_dir: str, hhmm: str = "16:30", parallel_jobs: int = 4
 ) -> DataFrame:
@@ -131,6 +154,8 @@ def checks_backfill(
     The status folder is the progress record: a date whose five documents are all
     present is skipped; for any other date every suite is rerun and its document
     replaced, so a restarted run neither repeats complete dates nor keeps half of one.
+    A suite that fails leaves an ``ERROR`` entry for its date; the others go on, and the
+    next run tries that date again.
     Up to ``parallel_jobs`` (date, suite) runs go at once as concurrent Spark jobs; each
     writes only its own partition.
     """
@@ -139,7 +164,7 @@ def checks_backfill(
     pending = [(day, suite) for day in weekdays(start, end) if day not in done for suite in su.SUITES]
     if pending:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(pending)))) as pool:
-            futures = [pool.submit(replay_suite, tables, day, suite, status_dir, hhmm) for day, suite in pending]
+            futures = [pool.submit(record_suite, tables, RunClock.at(day, hhmm), suite, status_dir) for day, suite in pending]
             for future in futures:
                 future.result()
     statuses = read_status(spark, status_dir)
@@ -188,11 +213,7 @@ def violation_checks(tables: Tables, clock: RunClock) -> list[tuple[str, str, Ca
 SUITE_CHECKS = {
     su.IMPORT_RUNS.key: ("latest_run_status", "failed_runs", "ca_volume_anomalies", "incomplete_runs", "slow_runs", "run_gaps"),
     su.DUPLICATE_TIMESPANS.key: ("duplicate_open_timespans", "duplicate_close_timespans"),
-    su.REFERENCE_DATA.key: (
-        "missing_realtime_config", "missing_realtime_symbol", "missing_close_currency_override",
-        "missing_realtime_currency_override", "incomplete_member_identifiers", "incomplete_fixing_identifiers",
-        "ric_mismatches", "name_mismatches", "duplicate_provider_symbols",
-    ),
+    su.REFERENCE_DATA.key: tuple(su.REFERENCE_DATA_CHECKS.values()),
     su.CORPORATE_ACTIONS.key: ("ca_notice_schedule", "late_corporate_actions"),
     su.SECTORS.key: ("sector_mismatches",),
 }
@@ -206,39 +227,82 @@ def violations_export(tables: Tables, clock: RunClock, out_dir: str, only: tuple
     passing check writes an empty, typed file set. The counts are read back from what
     was written.
     """
-    spark = tables.spark
-    out_dir = out_dir.rstrip("/")
-    summary = None
-    for check_id, name, build in violation_checks(tables, clock):
-        if only is not None and name not in only:
-            continue
-        df = build()
-        folder = f"{out_dir}/{check_id}/as_of={clock.as_of:%Y-%m-%d}"
-        df.write.mode("overwrite").parquet(folder)
-        count = spark.read.parquet(folder).agg(F.count("*").alias("n_rows")).select(
+    counts = [
+        rows.agg(F.count("*").alias("n_rows")).select(
             F.lit(check_id).alias("check_id"), F.lit(name).alias("query"), date_lit(clock.as_of).alias("as_of"), "n_rows"
         )
-        summary = count if summary is None else summary.unionByName(count)
-    return summary
+        for (check_id, name), rows in write_violations(tables, clock, out_dir, only).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def write_violations(
+    tables: Tables, clock: RunClock, out_dir: str, only: tuple[str, ...] | None = None, parallel_jobs: int = 4
+) -> dict[tuple[str, str], DataFrame]:
+    """Write the checks' offending rows, several at once; the written rows by check id and name."""
+
+    def write(check_id: str, build: Callable[[], DataFrame]) -> DataFrame:
+        folder = f"{out_dir.rstrip('/')}/{check_id}/as_of={clock.as_of:%Y-%m-%d}"
+        build().write.mode("overwrite").parquet(folder)
+        return tables.spark.read.parquet(folder)
+
+    chosen = [check for check in violation_checks(tables, clock) if only is None or check[1] in only]
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = {(check_id, name): pool.submit(write, check_id, build) for check_id, name, build in chosen}
+        return {key: future.result() for key, future in written.items()}
 
 
 def status_history(spark: SparkSession, status_dir: str) -> DataFrame:
-    """Every saved status entry, malformed or stale documents shown as ``ERROR``."""
-    return read_status(spark, status_dir)
+    """Every saved status entry, with an ``ERROR`` entry for each malformed or stale document
+    and for each suite without a document on a date that has others."""
+    saved = read_status(spark, status_dir)
+    absent = expected_suites(saved).join(saved, ["as_of", "suite"], "left_anti")
+    return saved.unionByName(absent.select(
+        "as_of", "suite", F.col("run_name").alias("check_name"), F.lit(None).cast("string").alias("timestamp"),
+        F.lit(1).alias("entry"), F.col("run_name").alias("label"), F.lit("ERROR").alias("text"), F.lit("missing").alias("problem"),
+    ))
 
 
 def missing_suite_status(spark: SparkSession, status_dir: str, dates: DataFrame) -> DataFrame:
     """For each run date in ``dates``, every suite's entries, or one ``ERROR`` entry for a
     suite that crashed or left no readable status."""
-    statuses = read_status(spark, status_dir).where(F.col("problem").isNull())
+    statuses = readable_status(spark, status_dir)
     return fill_missing_suites(expected_suites(dates), statuses)
 
 
+def write_further_files(
+    tables: Tables, clock: RunClock, suite: su.Suite, found: dict[str, DataFrame], out_dir: str
+) -> None:
+    """What two suites leave besides their checks' rows: the corporate actions the feed and its
+    quarantine, a warning for small files and the client's extract; the sectors the number of
+    mismatches per field."""
+    day = f"as_of={clock.as_of:%Y-%m-%d}"
+    if suite == su.CORPORATE_ACTIONS:
+        last_day = date_lit(previous_weekday_of(clock.as_of))
+        lines = tables.ca_feed_lines.where(feed.feed_date_of(F.col("path")) == last_day)
+        feed.load_feed(lines, f"{out_dir}/feed", f"{out_dir}/feed_rejects")
+        for small in feed.feed_file_audit(lines).where("undersized").select("path", "size_kb").collect():
+            log.warning("feed file %s has only %.1f KB", small.path, small.size_kb)
+        extract = ca.client_extract(found["late_corporate_actions"])
+        extract.write.mode("overwrite").parquet(f"{out_dir}/late_action_client_extract/{day}")
+    elif suite == su.SECTORS:
+        compared = sec.compared_sectors(
+            tables.provider_sectors, tables.index_timespans, tables.timespan_members, tables.characteristics, clock.as_of)
+        sec.sector_mismatch_counts(compared).write.mode("overwrite").parquet(f"{out_dir}/sector_mismatch_counts/{day}")
+
+
 def run_suite(tables: Tables, clock: RunClock, suite: su.Suite, status_dir: str, violations_dir: str) -> DataFrame:
-    """Run one suite for a date: write its checks' offending rows and its status document,
-    and return the status entries as written."""
-    violations_export(tables, clock, violations_dir, only=SUITE_CHECKS[suite.key])
-    write_status(suite_status(tables, clock, suite), status_dir)
+    """Run one suite for a date: write its checks' offending rows, its further files and its
+    status document, and return the status entries as written. The status is read off the
+    written rows, so that each check is computed once. A failure leaves an ``ERROR`` entry."""
+    try:
+        written = write_violations(tables, clock, violations_dir, only=SUITE_CHECKS[suite.key])
+        found = {name: rows for (_, name), rows in written.items()}
+        write_further_files(tables, clock, suite, found, violations_dir.rstrip("/"))
+        write_status(suite_status(tables, clock, suite, found), status_dir)
+    except Exception:
+        log.exception("suite %s failed for %s", suite.key, clock.as_of)
+        write_status(error_status(tables.spark, clock, suite), status_dir)
     written = read_status(tables.spark, status_dir).where(
         (F.col("as_of") == date_lit(clock.as_of)) & (F.col("suite") == suite.key)
     )

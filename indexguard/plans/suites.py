@@ -43,6 +43,10 @@ IMPORT_RUNS = Suite("import_runs", "Corporate_Action_Import_Run_Check", "Corpora
 SUITES = (CORPORATE_ACTIONS, SECTORS, DUPLICATE_TIMESPANS, REFERENCE_DATA, IMPORT_RUNS)
 
 
+# Offending rows by check name, for suites whose checks have run already.
+Found = dict[str, DataFrame] | None
+
+
 def _flag(df: DataFrame, failing: str = "CHECK", passing: str = "clear") -> Column:
     return F.when(df.exists(), F.lit(failing)).otherwise(F.lit(passing))
 
@@ -70,7 +74,7 @@ def _id_text(df: DataFrame, newest_first: bool, passing: str, suffix: str = "")
     return df.agg(text.alias("text")).select("text").scalar()
 
 
-def import_run_health_suite(tables: Tables, clock: RunClock) -> DataFrame:
+def import_run_health_suite(tables: Tables, clock: RunClock, found: Found = None) -> DataFrame:
     runs = tables.import_runs
     recent = ir.recent_runs(runs, clock)
     latest = ir.latest_run_status(recent)
@@ -114,18 +118,32 @@ def import_run_health_suite(tables: Tables, clock: RunClock) -> DataFrame:
     return full.unionByName(empty)
 
 
-def duplicate_timespan_suite(tables: Tables, clock: RunClock) -> DataFrame:
+def duplicate_timespan_suite(tables: Tables, clock: RunClock, found: Found = None) -> DataFrame:
     t = tables.index_timespans
     prev = previous_weekday_of(clock.as_of)
     text = F.concat(
         F.lit(f"T: {clock.as_of:%d/%m/%Y} "),
-        _flag(ts.duplicate_open_timespans(t, clock.as_of), "T:CHECK"),
+        _flag(found["duplicate_open_timespans"] if found else ts.duplicate_open_timespans(t, clock.as_of), "T:CHECK"),
         F.lit(f" | T-1: {prev:%d/%m/%Y} "),
-        _flag(ts.duplicate_close_timespans(t, clock.as_of), "T:CHECK"),
+        _flag(found["duplicate_close_timespans"] if found else ts.duplicate_close_timespans(t, clock.as_of), "T:CHECK"),
     )
     return _entries(_one_row(tables), DUPLICATE_TIMESPANS, [("Duplicate open timespans", text)])
 
 
+# Labels of the reference-data checks in the status text, in its order, and the checks' names.
+REFERENCE_DATA_CHECKS = {
+    "4": "missing_realtime_config",
+    "4.1": "missing_realtime_symbol",
+    "5 CLOSE": "missing_close_currency_override",
+    "5 REALTIME": "missing_realtime_currency_override",
+    "6": "incomplete_member_identifiers",
+    "6.1": "incomplete_fixing_identifiers",
+    "12": "ric_mismatches",
+    "14": "name_mismatches",
+    "15": "duplicate_provider_symbols",
+}
+
+
 def reference_data_checks(tables: Tables, clock: RunClock, only: tuple[str, ...] | None = None) -> list[tuple[str, DataFrame]]:
     """The suite's checks under their labels, in status order (``only`` some labels)."""
     t, as_of = tables, clock.as_of
@@ -144,9 +162,10 @@ def reference_data_checks(tables: Tables, clock: RunClock, only: tuple[str, ...]
     return [(label, build()) for label, build in plans if only is None or label in only]
 
 
-def reference_data_qc_suite(tables: Tables, clock: RunClock) -> DataFrame:
+def reference_data_qc_suite(tables: Tables, clock: RunClock, found: Found = None) -> DataFrame:
     parts = []
-    for i, (label, df) in enumerate(reference_data_checks(tables, clock)):
+    checks = [(label, found[name]) for label, name in REFERENCE_DATA_CHECKS.items()] if found else reference_data_checks(tables, clock)
+    for i, (label, df) in enumerate(checks):
         if i:
             parts.append(F.lit(" | "))
         parts += [F.lit(f"{label}: "), _flag(df)]
@@ -163,20 +182,21 @@ def notices_due(tables: Tables, clock: RunClock) -> DataFrame:
     return schedule.where(F.col("Send_notice_today") == "Yes")
 
 
-def corporate_action_suite(tables: Tables, clock: RunClock) -> DataFrame:
+def corporate_action_suite(tables: Tables, clock: RunClock, found: Found = None) -> DataFrame:
     prev = previous_weekday_of(clock.as_of)
     text = F.concat(
         F.lit(f"Last bd: {prev:%Y-%m-%d} | Late CAs:"),
-        _flag(late_actions(tables, clock)),
+        _flag(found["late_corporate_actions"] if found else late_actions(tables, clock)),
         F.lit(" | ECA notice:"),
-        _flag(notices_due(tables, clock)),
+        _flag(found["ca_notice_schedule"] if found else notices_due(tables, clock)),
     )
     return _entries(_one_row(tables), CORPORATE_ACTIONS, [("DCAF_summary", text)])
 
 
-def sector_reconciliation_suite(tables: Tables, clock: RunClock) -> DataFrame:
+def sector_reconciliation_suite(tables: Tables, clock: RunClock, found: Found = None) -> DataFrame:
     t = tables
-    mismatches = sec.sector_mismatches(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, clock.as_of)
+    mismatches = found["sector_mismatches"] if found else sec.sector_mismatches(
+        t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, clock.as_of)
     return _entries(_one_row(tables), SECTORS, [(SECTORS.check_name, _flag(mismatches))])
 
 

@@ -111,12 +111,16 @@ def feed_reject_summary(lines: DataFrame) -> DataFrame:
 def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
     """Write the typed feed table and the quarantine table, partitioned by feed date.
 
-    With dynamic partition overwrite, reloading some days replaces only those days.
+    With dynamic partition overwrite, reloading some days replaces only those days. Each
+    loaded day also gets a row without a path in both tables, so that a corrected file
+    clears its day's old rejects. Read the tables with ``loaded_feed`` and ``loaded_rejects``.
     """
-    parsed = parsed_lines(lines).cache()
+    days = lines.select(feed_date_of(F.col("path")).alias("feed_date")).distinct()
+    parsed = parsed_lines(lines).unionByName(days, allowMissingColumns=True).cache()
+    loaded = F.col("path").isNull()
     try:
         (
-            parsed.where(F.col("reason").isNull())
+            parsed.where(loaded | F.col("reason").isNull())
             .select(*FEED_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -124,7 +128,7 @@ def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
             .parquet(feed_dir)
         )
         (
-            parsed.where(F.col("reason").isNotNull())
+            parsed.where(loaded | F.col("reason").isNotNull())
             .select("path", "line_no", "line", "reason", "feed_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -135,6 +139,17 @@ def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
         parsed.unpersist()
 
 
+def loaded_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The typed feed table that ``load_feed`` wrote."""
+    rows = spark.read.parquet(feed_dir).where(F.col("path").isNotNull())
+    return rows.withColumn("feed_date", F.col("feed_date").cast("date")).select(*FEED_COLUMNS)
+
+
+def loaded_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
+    """The quarantine table that ``load_feed`` wrote."""
+    return spark.read.parquet(rejects_dir).where(F.col("path").isNotNull()).select("path", "line_no", "line", "reason")
+
+
 def feed_file_audit(lines: DataFrame, min_kb: float = config.FEED_MIN_KB) -> DataFrame:
     """Per file: date, line count, size in bytes (UTF-8 plus one newline per line), size in
     KB and whether it is under ``min_kb``. The flag is a warning only."""

@@ -4,7 +4,7 @@ A document is ``{"check_name", "timestamp", "checks": {label: text}}`` and lives
 ``{dir}/as_of=YYYY-MM-DD/suite=NAME/``. Writing uses dynamic partition overwrite, so a
 rerun replaces the document of that date and suite only. Reading turns malformed
 documents and documents whose timestamp is not on their run date into ``ERROR``
-entries instead of failing.
+entries instead of failing. A document may be indented over several lines.
 """
 
 from __future__ import annotations
@@ -51,12 +51,9 @@ def read_status(spark: SparkSession, status_dir: str) -> DataFrame:
     """All saved documents flattened to ``(as_of, suite, check_name, timestamp, entry, label,
     text, problem)``; a malformed or stale document yields one ``ERROR`` entry with its
     problem named."""
-    docs = (
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("mode", "PERMISSIVE")
-        .json(status_dir)
-    )
+    parsed = F.from_json("value", DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    docs = spark.read.text(status_dir, wholetext=True).select(parsed.alias("document"), "as_of", "suite")
+    docs = docs.select("document.*", "as_of", "suite")
     stamp_day = F.try_to_date(F.substring("timestamp", 1, 10), "yyyy-MM-dd")
     problem = (
         F.when(F.col("_corrupt_record").isNotNull() | F.col("checks").isNull(), F.lit("malformed"))

@@ -121,3 +121,15 @@ def test_landed_file_stream_loads_new_files_once(spark, scratch):
     assert first == 1 and loaded.count() == 7
     rejects = feed_loader.loaded_rejects(spark, f"{state}/rejects")
     assert sorted(r.reason for r in rejects.collect()) == ["bad_effective_date", "bad_effective_date", "field_count"]
+
+
+def test_a_corrected_file_clears_its_old_rejects(spark, scratch):
+    from indexguard.sources.feed import load_feed, loaded_feed, loaded_rejects
+
+    folders = f"{scratch}/feed", f"{scratch}/rejects"
+    load_feed(lines(spark), *folders)
+    assert (loaded_feed(spark, folders[0]).count(), loaded_rejects(spark, folders[1]).count()) == (7, 3)
+    good = lines(spark).where("path like 'landing/b%'")
+    load_feed(good, *folders)
+    assert loaded_rejects(spark, folders[1]).count() == 0
+    assert loaded_feed(spark, folders[0]).collect() == feed_rows(good).collect()

@@ -101,3 +101,50 @@ def test_violations_export_counts_and_empty_partitions(spark, sf001, scratch):
     assert "variation_id" in written.columns and written.count() == 0
     again = {r.check_id: r.n_rows for r in report.violations_export(tables, CLOCK, out).collect()}
     assert again == {k: v.n_rows for k, v in summary.items()}
+
+
+def _failing(tables, clock, found=None):
+    raise RuntimeError("the suite breaks, as the test wants it to")
+
+
+def test_a_crash_replaces_the_earlier_good_status(spark, sf001, scratch, monkeypatch):
+    tables, status = Tables.parquet(spark, sf001), f"{scratch}/status"
+    dates = spark.range(1).select(F.lit(T).alias("as_of"))
+    assert report.run_suites(tables, RunClock.at(T, "09:00"), status, [su.DUPLICATE_TIMESPANS]) == []
+    monkeypatch.setitem(su.SUITE_PLANS, su.DUPLICATE_TIMESPANS.key, _failing)
+    assert report.run_suites(tables, CLOCK, status, [su.DUPLICATE_TIMESPANS]) == [su.DUPLICATE_TIMESPANS.key]
+    left = report.missing_suite_status(spark, status, dates).where(F.col("suite") == su.DUPLICATE_TIMESPANS.key).collect()
+    assert [(r.entry, r.check_name, r.label, r.text) for r in left] == [(1,) + ("Duplicate_Open_Timespans",) * 2 + ("ERROR",)]
+    assert report.complete_dates(spark, status) == set()
+
+
+def test_backfill_goes_on_after_a_failing_suite(spark, sf001, scratch, monkeypatch):
+    tables, status = Tables.parquet(spark, sf001), f"{scratch}/status"
+    monkeypatch.setattr(su, "SUITES", (su.SECTORS, su.DUPLICATE_TIMESPANS))
+    monkeypatch.setitem(su.SUITE_PLANS, su.SECTORS.key, _failing)
+    rows = report.checks_backfill(tables, dt.date(2026, 8, 11), T, status).collect()
+    assert sorted((r.as_of.day, r.text == "ERROR") for r in rows) == [(11, False), (11, True), (12, False), (12, True)]
+
+
+def test_history_reads_indented_documents_and_fills_missing_suites(spark, scratch):
+    folder = f"{scratch}/as_of=2026-08-12/suite={su.SECTORS.key}"
+    os.makedirs(folder)
+    # A status document made up for the test, indented as other tools write it.
+    text = '{\n  "check_name": "CBOE_RBICS_Comparison",\n  "timestamp": "2026-08-12 10:00:00",\n  "checks": {\n    "a": "clear"\n  }\n}\n'
+    with open(f"{folder}/status.json", "w") as fh:
+        fh.write(text)
+    rows = report.status_history(spark, scratch).collect()
+    assert [(r.label, r.text) for r in rows if r.problem is None] == [("a", "clear")]
+    assert sorted(r.suite for r in rows if r.problem == "missing") == sorted(s.key for s in su.SUITES if s != su.SECTORS)
+
+
+def test_suites_write_their_further_files(spark, sf001, scratch):
+    tables, day = Tables.parquet(spark, sf001), "as_of=2026-08-12"
+    for suite in (su.CORPORATE_ACTIONS, su.SECTORS):
+        entries = report.run_suite(tables, CLOCK, suite, f"{scratch}/status", f"{scratch}/out").collect()
+        expected = report.suite_status(tables, CLOCK, suite).collect()
+        assert [(r.label, r.text) for r in entries] == [(r.label, r.text) for r in expected]
+    extract = spark.read.parquet(f"{scratch}/out/late_action_client_extract/{day}")
+    assert extract.count() == spark.read.parquet(f"{scratch}/out/C19/{day}").count() and "last_updated_at" not in extract.columns
+    assert spark.read.parquet(f"{scratch}/out/sector_mismatch_counts/{day}").count() > 0
+    assert {str(r.feed_date) for r in spark.read.parquet(f"{scratch}/out/feed").select("feed_date").collect()} == {"2026-08-11"}
