@@ -62,7 +62,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     rates = known.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.count("*")).alias("rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(rates, "lang").where(chance < F.col("rate")).select("lang", "text")
+    # One row per language, as few as the model has columns.
+    sample = known.join(F.broadcast(rates), "lang").where(chance < F.col("rate")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
