@@ -377,6 +377,13 @@ def checks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.checks_backfill(_tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status")
 
 
+def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded report rows of every weekday of the sample backfill."""
+    work = work_dir(spark, "backfill", data_dir, __version__)
+    return report.backfill_report(
+        _tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status", f"{work}/report")
+
+
 def status_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved status history of the daily run over the sample tables (written first if absent)."""
     work = work_dir(spark, "daily", data_dir, __version__)

@@ -172,6 +172,23 @@ def checks_backfill(
     return statuses.where(in_range).select("as_of", "check_name", "label", "text")
 
 
+def backfill_report(
+    tables: Tables, start: dt.date, end: dt.date, status_dir: str, report_dir: str, hhmm: str = "16:30"
+) -> DataFrame:
+    """The graded report of every weekday from ``start`` to ``end``, after replaying the dates
+    that are not complete; written to ``report_dir`` by date."""
+    spark = tables.spark
+    checks_backfill(tables, start, end, status_dir, hhmm)
+    days = F.explode(F.sequence(date_lit(start), date_lit(end))).alias("as_of")
+    dates = spark.range(1).select(days).where(F.weekday("as_of") < 5)
+    report = fill_missing_suites(expected_suites(dates), readable_status(spark, status_dir)).select(
+        "as_of", "ordinal", "entry", "check_name", "label", "text", grade(F.col("text")).alias("severity")
+    )
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(report_dir))
+    in_range = (F.col("as_of") >= date_lit(start)) & (F.col("as_of") <= date_lit(end))
+    return spark.read.parquet(report_dir).where(in_range).select(*REPORT_COLUMNS)
+
+
 def violation_checks(tables: Tables, clock: RunClock) -> list[tuple[str, str, Callable[[], DataFrame]]]:
     """``(check_id, query, builder of the offending rows)`` of every check, in check order.
     Plans are built on demand, so exporting a few checks does not analyse all of them."""

@@ -124,6 +124,9 @@ def test_backfill_goes_on_after_a_failing_suite(spark, sf001, scratch, monkeypat
     monkeypatch.setitem(su.SUITE_PLANS, su.SECTORS.key, _failing)
     rows = report.checks_backfill(tables, dt.date(2026, 8, 11), T, status).collect()
     assert sorted((r.as_of.day, r.text == "ERROR") for r in rows) == [(11, False), (11, True), (12, False), (12, True)]
+    graded = report.backfill_report(tables, dt.date(2026, 8, 8), T, status, f"{scratch}/report")
+    assert {(r.as_of.day, r.ordinal): r.severity for r in graded.collect() if r.ordinal == 1} == {(d, 1): "orange" for d in (10, 11, 12)}
+    assert graded.count() == 6 and graded.select("as_of", "ordinal").distinct().count() == 6
 
 
 def test_history_reads_indented_documents_and_fills_missing_suites(spark, scratch):
