@@ -15,6 +15,7 @@ from __future__ import annotations
 import array
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,7 +33,7 @@ SCHEMA = pa.schema([
 ])
 
 # Words whose ids a worker remembers; beyond it, it forgets them all and starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 # Bytes of ids that a worker gathers before it hands rows to Spark.
 BATCH_BYTES = 8_000_000
 
@@ -41,7 +42,8 @@ class WordTokenizer:
     """Token ids of a text, for tokenizers that never join characters across white space.
 
     The ids of each word are remembered, since most words of a corpus recur. Words of letters
-    alone are encoded many at a time, separated by spaces.
+    alone are encoded many at a time, separated by spaces. A mark at a word's end has its own
+    ids, for those marks that the tokenizer is seen to split off.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,12 +53,14 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.marks = {m: self._one(m) for m in ".,;:!?" if self._one("word" + m) == self._one("word") + self._one(m)}
 
     def _one(self, text: str) -> bytes:
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
+        marked = {w: w[:-1] for w in words if w[-1] in self.marks and w[:-1].isalpha()}
+        plain = list({w for w in words if w.isalpha()}.union(w for w in marked.values() if w not in self.known))
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False) if plain else None
         owners = found.word_ids if found else []
         if found and owners and owners[-1] + 1 == len(plain):
@@ -64,6 +68,7 @@ class WordTokenizer:
             for owner, token in zip(owners, found.ids, strict=True):
                 ids[owner].append(token)
             self.known.update((w, array.array("I", x).tobytes()) for w, x in zip(plain, ids, strict=True))
+        self.known.update((w, self.known[stem] + self.marks[w[-1]]) for w, stem in marked.items() if stem in self.known)
         for word in words:
             if word not in self.known:
                 self.known[word] = self._one(word)
@@ -82,6 +87,12 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
+
 class Window:
     """An open sequence: pieces of documents and the number of their ids."""
 
@@ -173,7 +184,7 @@ def packed_pieces(
     end = array.array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         base = TaskContext.get().partitionId() << 36
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
