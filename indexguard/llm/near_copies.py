@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 ORDERED = 3  # shingles in a sketch
 BLOCK = 64
+# Hashes that a task holds at once for one text, so that a very long one takes its seeds one by one.
+HASHED_TOGETHER = 1_000_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,14 +51,14 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 def sketch_keys(found: np.ndarray, sketches: int) -> np.ndarray:
     """Order MinHash: for each seed, the hash of the smallest shingles in text order."""
-    seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64) * ODD)
-    keys = seeds.copy()
+    keys = mix(np.arange(1, sketches + 1, dtype=np.uint64) * ODD)
     count = min(ORDERED, len(found))
-    for k in range(sketches):
-        hashed = mix(found ^ seeds[k])
-        smallest = np.sort(np.argpartition(hashed, count - 1)[:count])
-        for s in found[smallest]:
-            keys[k] = mix(keys[k : k + 1] * ODD + s)[0]
+    together = max(1, HASHED_TOGETHER // len(found))
+    for k in range(0, sketches, together):
+        hashed = mix(found ^ keys[k : k + together, None])
+        smallest = np.sort(np.argpartition(hashed, count - 1)[:, :count])
+        for s in found[smallest].T:
+            keys[k : k + together] = mix(keys[k : k + together] * ODD + s)
     return keys.view(np.int64)
 
 
@@ -200,11 +202,10 @@ def near_copy_groups(
     their group is null and they are kept. So are rows without an id. Rows that share id and
     text are one document. An empty table gives no rows.
     """
-    normal = F.trim(F.regexp_replace(F.coalesce(text_column, F.lit("")), r"\s+", " "))
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), normal.alias("text")).select(
-        "doc_id", F.when(F.col("text") != "", F.xxhash64("text")).alias("node"), "text"
-    )
-    with_text = rows.where("node is not null")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    has_words = F.col("text").rlike(r"\S")
+    normal = F.trim(F.regexp_replace("text", r"\s+", " "))
+    with_text = rows.where(has_words).select("doc_id", normal.alias("text")).select("doc_id", F.xxhash64("text").alias("node"), "text")
     sketched = sketched_texts(with_text, sketches).checkpoint()
     groups = connected_groups(near_copy_links(with_text, sketched, least)).withColumnRenamed("node", "linked")
     grouped = (
@@ -215,7 +216,7 @@ def near_copy_groups(
     )
     leaders = grouped.groupBy("group").agg(F.min("doc_id").alias("keep_id"))
     with_leader = grouped.join(leaders, "group").select("doc_id", "group", "keep_id")
-    alone = rows.where("node is null").select(
+    alone = rows.where(~has_words).select(
         "doc_id", F.lit(None).cast("long").alias("group"), F.col("doc_id").alias("keep_id")
     )
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(True))
