@@ -6,6 +6,8 @@
 
 ``--tables`` holds ``{table}.parquet`` for every input table; ``--out`` receives
 ``status/``, ``report/`` and ``violations/``. The run date defaults to today.
+``--feed DIR`` reads the corporate-action feed from the landed CSV files in that folder
+instead of the ``ca_feed_lines`` table.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import datetime as dt
 from indexguard.config import RunClock
 from indexguard.plans import report
 from indexguard.session import build_session
+from indexguard.sources.feed import read_feed_files
 from indexguard.sources.tables import Tables
 
 
@@ -28,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["daily", "backfill", "export"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
+    parser.add_argument("--feed", help="folder of landed corporate-action feed files")
     parser.add_argument("--as-of", type=_date, default=dt.date.today())
     parser.add_argument("--now", default="16:30", help="run time on the run date, HH:MM")
     parser.add_argument("--start", type=_date)
@@ -37,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     tables = Tables.parquet(spark, args.tables)
+    if args.feed:
+        tables = tables.with_frames({"ca_feed_lines": read_feed_files(spark, args.feed)})
     out = args.out.rstrip("/")
     clock = RunClock.at(args.as_of, args.now)
     if args.command == "daily":

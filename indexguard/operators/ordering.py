@@ -38,27 +38,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pay
     return out.select(*keys, *[F.col("_best").getField(c).alias(c) for c in fields])
 
 
+# Leading characters of an ISO time that name its minute and its day.
+MINUTE, DAY = 16, 10
+
+
 def with_previous(
-    df: DataFrame, ts: str, tie: str, bucket: Column | None = None, prev_col: str = "prev_ts"
+    df: DataFrame, ts: str, tie: str, prev_col: str = "prev_ts", buckets: Sequence[int] = (MINUTE, DAY)
 ) -> DataFrame:
     """Add the ``ts`` of the previous row in ``(ts, tie)`` order over the whole frame.
 
-    A global ``lag`` would run in a single task. Instead rows are windowed within time
-    buckets (hours by default) and each bucket's first row takes the last ``ts`` of the
-    previous non-empty bucket from a per-bucket summary. The summary has one row per
-    bucket, so it is bounded by the time span and broadcast. The result equals the
-    global ``lag``, across empty buckets too.
+    A global ``lag`` would run in a single task. Instead rows are ordered within minutes,
+    and each minute's first row takes the last ``ts`` before that minute. That is found in
+    the same way among the minutes' last times, within days, and at the end among one row
+    per day. The result equals the global ``lag``, across empty minutes and days too.
     """
-    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(ts))
-    framed = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy("_bucket").orderBy(F.col(ts), F.col(tie))
-    framed = framed.withColumn(prev_col, F.lag(ts).over(inner))
-    last = framed.groupBy("_bucket").agg(F.max(ts).alias("_bucket_last"))
-    carry = last.withColumn("_carry", F.lag("_bucket_last").over(Window.orderBy("_bucket"))).select("_bucket", "_carry")
+    if not buckets:
+        return df.withColumn(prev_col, F.lag(ts).over(Window.orderBy(ts, tie)))
+    bucket, before = f"_bucket_{buckets[0]}", f"_before_{buckets[0]}"
+    framed = df.withColumn(bucket, F.col(ts).cast("string").substr(1, buckets[0]))
+    last = framed.groupBy(bucket).agg(F.max(ts).alias("_last"))
+    carry = with_previous(last, "_last", bucket, before, buckets[1:]).select(bucket, before)
+    inner = Window.partitionBy(bucket).orderBy(ts, tie)
     return (
-        framed.join(F.broadcast(carry), "_bucket", "left")
-        .withColumn(prev_col, F.coalesce(F.col(prev_col), F.col("_carry")))
-        .drop("_bucket", "_carry")
+        framed.withColumn(prev_col, F.lag(ts).over(inner))
+        .join(carry, bucket, "left")
+        .withColumn(prev_col, F.coalesce(prev_col, before))
+        .drop(bucket, before)
     )
 
 

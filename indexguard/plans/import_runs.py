@@ -9,8 +9,9 @@ kept once by id.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard import config
@@ -210,37 +211,34 @@ def run_status_spellings(runs: DataFrame) -> DataFrame:
     )
 
 
-def merge_run_log(target: DataFrame, extract: DataFrame) -> DataFrame:
-    """Upsert an extract of the run log into a run table keyed by id.
+def merge_into_run_table(spark: SparkSession, extract: DataFrame, table_dir: str) -> DataFrame:
+    """Add the runs of ``extract`` whose id the run table under ``table_dir`` lacks; returns the table.
 
-    Rows with one id are identical, so an id already in the target is left alone and
-    only new ids are added; merging an extract twice changes nothing.
+    Rows with one id are identical, so known runs are left alone. New ones go to a folder of
+    their own, which counts once ``merges`` names it: a merge that broke off is never read, and
+    one that brings nothing new writes nothing. Merge one extract at a time.
     """
-    new = distinct_runs(extract.select(*RUN_COLUMNS)).join(target.select("id"), "id", "left_anti")
-    return target.select(*RUN_COLUMNS).unionByName(new)
-
-
-def merge_into_run_table(spark, extract: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert ``extract`` into the run table stored under ``table_dir`` and return the table.
-
-    Each merge writes a new ``version=N`` folder next to the previous one, so a failed
-    merge never damages the current table and readers always see a complete version.
-    """
-    current = current_run_table(spark, table_dir)
-    version = 0 if current is None else current[1]
-    target = current[0] if current is not None else spark.createDataFrame([], extract.select(*RUN_COLUMNS).schema)
-    merged = merge_run_log(target, extract)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version + 1:06d}")
-    return current_run_table(spark, table_dir)[0]
-
-
-def current_run_table(spark, table_dir: str):
-    """``(table, version)`` of the newest complete version, or ``None`` before the first merge."""
-    merged = read_if_written(spark, table_dir)
-    version = merged.agg(F.max("version")).first()[0] if merged is not None else None
-    if version is None:
+    new = distinct_runs(extract.select(*RUN_COLUMNS))
+    table = run_table(spark, table_dir)
+    if table is not None:
+        # Ids rise with time, so a recent extract's range skips most of the table.
+        low, high = new.agg(F.min("id"), F.max("id")).first()
+        known = table.where(F.col("id").between(low, high) | F.col("id").isNull()).select(F.col("id").alias("known"))
+        new = new.join(known, F.col("id").eqNullSafe(F.col("known")), "left_anti")
+    if new.isEmpty():
+        return new if table is None else table
+    part = uuid.uuid4().hex
+    new.write.parquet(f"{table_dir}/parts/{part}")
+    spark.range(0, 1, 1, 1).select(F.lit(part).alias("part")).write.mode("append").parquet(f"{table_dir}/merges")
+    return run_table(spark, table_dir)
+
+
+def run_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The runs of every finished merge, or ``None`` before the first."""
+    merges = read_if_written(spark, f"{table_dir}/merges")
+    if merges is None:
         return None
-    return spark.read.parquet(f"{table_dir}/version={version:06d}").select(*RUN_COLUMNS), version
+    return spark.read.parquet(*[f"{table_dir}/parts/{r.part}" for r in merges.collect()])
 
 
 _RECENT = """recent AS (

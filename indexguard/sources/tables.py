@@ -82,6 +82,10 @@ class Tables:
         frames = dict(frames)
         return cls(spark, lambda name: frames[name])
 
+    def with_frames(self, frames: Mapping[str, DataFrame]) -> Tables:
+        """The same tables, some of them replaced by the given DataFrames."""
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self.table(name))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._loader(name)

@@ -80,16 +80,12 @@ def compact_event_table(spark: SparkSession, table_dir: str, snapshot_dir: str)
     return newest
 
 
-def upsert_available(spark: SparkSession, updates: DataFrame, state_dir: str, compact_after: int = 50) -> DataFrame:
-    """Apply every record available now; compact once ``compact_after`` batches have
-    accumulated since the last snapshot. Returns the event table."""
-    table_dir, snapshot_dir = f"{state_dir}/events", f"{state_dir}/snapshots"
+def upsert_available(spark: SparkSession, updates: DataFrame, state_dir: str) -> DataFrame:
+    """Apply every record available now and return the event table. Call
+    :func:`compact_event_table` from time to time to keep reads short."""
+    table_dir = f"{state_dir}/events"
     drain(upsert_events(spark, updates, table_dir, f"{state_dir}/_checkpoint"))
-    newest = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
-    _, upto = _latest_snapshot(spark, snapshot_dir)
-    if newest is not None and newest - upto >= compact_after:
-        compact_event_table(spark, table_dir, snapshot_dir)
-    return event_table(spark, table_dir, snapshot_dir)
+    return event_table(spark, table_dir, f"{state_dir}/snapshots")
 
 
 CA_EVENT_STATE_UPSERT_SQL = """SELECT provider_id, provider_event_id,

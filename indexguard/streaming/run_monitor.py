@@ -1,17 +1,15 @@
 """Continuous monitoring of the importer's run log.
 
 Runs arrive in any order and may repeat. Each micro-batch adds the runs not seen
-before to the run table, then recomputes the flags of every run on or after the
-earliest new run's date, because a late (back-dated) run changes the gap of the run
-that follows it. Flags are written for all runs of the affected dates, so an alert
-that a late run cancels is replaced too.
+before to the run table, then recomputes the flags of the months it brings and of the
+next month that has runs, because a late (back-dated) run changes the gap of the run
+that follows it. An alert that a late run cancels is replaced too.
 
 The run table is partitioned by month of ``end_time`` and ``batch_id``. A repeated
 run is identical to its first copy, so it falls in the same month: finding
-already-seen runs reads only the batch's own months, and the gap carry reads only the
-latest earlier month. A micro-batch therefore touches the months it brings plus the
-later ones, not the whole log. A replayed batch overwrites exactly its own
-``(run_month, batch_id)`` partitions; flags are rewritten per month.
+already-seen runs reads only the batch's own months. Gaps also need the last month
+with runs before each recomputed one. A replayed batch overwrites exactly its own
+``(run_month, batch_id)`` partitions; flags are rewritten per month, a day's in one task.
 """
 
 from __future__ import annotations
@@ -68,23 +66,21 @@ def _process(spark: SparkSession, state_dir: str):
             new = batch.join(seen, "id", "left_anti")
         (
             new.withColumn("batch_id", F.lit(batch_id))
-            .repartition("run_month")
+            .repartition(F.to_date("end_time"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_month", "batch_id")
             .parquet(runs_dir)
         )
-        first = min(months)
         runs = spark.read.parquet(runs_dir)
-        earlier = runs.where(F.col("run_month") < F.lit(first)).agg(F.max("run_month")).first()[0]
-        scope = F.col("run_month") >= F.lit(first)
-        if earlier is not None:
-            scope = scope | (F.col("run_month") == F.lit(earlier))
-        in_scope = runs.where(scope).drop("batch_id", "run_month")
-        flags = run_flags(in_scope).withColumn("run_month", F.trunc("end_time", "month"))
+        stored_months = sorted(r[0] for r in runs.select("run_month").distinct().collect())
+        changed = {k + step for k, month in enumerate(stored_months) if month in months for step in (0, 1)}
+        needed = changed | {k - 1 for k in changed}
+        in_scope = runs.where(F.col("run_month").isin([m for k, m in enumerate(stored_months) if k in needed]))
+        flags = run_flags(in_scope.drop("batch_id", "run_month")).withColumn("run_month", F.trunc("end_time", "month"))
         (
-            flags.where(F.col("run_month") >= F.lit(first))
-            .repartition("run_month")
+            flags.where(F.col("run_month").isin([m for k, m in enumerate(stored_months) if k in changed]))
+            .repartition(F.to_date("end_time"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_month")

@@ -1,6 +1,7 @@
 """Hand-made import-run cases: boundaries, NULL conventions, the two guards and gaps."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,25 @@ def test_passing_suite_texts(spark):
     assert texts["Unexpected CA volume"].startswith("CLEAR: CA volume within 2.0 std of baseline (mean=")
     assert texts["Total vs done securities mismatch"] == "CLEAR: total_securities == done_securities for all runs"
     assert texts["Start/End duration > 10min"] == "CLEAR: all runs completed within 10 min"
+
+
+def test_merging_again_writes_nothing_and_unfinished_merges_are_not_read(spark, day_runs, scratch):
+    def written():
+        return sorted(str(p) for p in Path(scratch).rglob("*"))
+
+    assert ids(ir.merge_into_run_table(spark, day_runs.limit(0), scratch)) == [] == written()
+    assert ids(ir.merge_into_run_table(spark, day_runs.where("id <= 3"), scratch)) == [1, 2, 3]
+    assert ids(ir.merge_into_run_table(spark, day_runs, scratch)) == [1, 2, 3, 4, 5]
+    before = written()
+    assert ids(ir.merge_into_run_table(spark, day_runs, scratch)) == [1, 2, 3, 4, 5]
+    assert written() == before
+    runs(spark, [(9, None, at("11:00:00"), 1, 1, 1, "success")]).write.parquet(f"{scratch}/parts/broken-off")
+    assert ids(ir.run_table(spark, scratch)) == [1, 2, 3, 4, 5]
+
+
+def test_previous_run_in_a_crowded_minute_and_after_long_pauses(spark):
+    times = [dt.datetime(2026, 8, 10, 9, 0, s // 2) for s in range(40)]
+    times += [dt.datetime(2026, 8, 10, 9, 1), dt.datetime(2026, 8, 10, 17), dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 1)]
+    df = runs(spark, [(k, None, t, 1, 1, 1, "success") for k, t in enumerate(times)])
+    found = {r.id: r.prev_ts for r in with_gap_minutes(df, "end_time", "id").collect()}
+    assert found == {k: times[k - 1] if k else None for k in range(len(times))}

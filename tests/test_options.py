@@ -1,4 +1,4 @@
-"""Options that reproduce or avoid known quirks of the original checks."""
+"""Options of the checks: how T-1, missing exchanges and snapshot types are taken."""
 
 import datetime as dt
 
