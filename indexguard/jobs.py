@@ -102,6 +102,11 @@ def weekend_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.weekend_timespans(_tables(spark, data_dir).index_timespans)
 
 
+def missing_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ts.missing_timespans(t.index_timespans, t.characteristics, SAMPLE_CLOCK.as_of)
+
+
 def client_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.client_variations(_tables(spark, data_dir).index_timespans)
 
@@ -287,6 +292,13 @@ def unmatched_ca_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.unmatched_ca_updates(t.ca_updates, t.characteristics, t.ca_actions, AS_OF)
 
 
+def feed_action_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.feed_action_reconciliation(
+        t.ca_feed_lines, t.ca_actions, t.ca_updates, t.characteristics, t.index_timespans, t.timespan_members, AS_OF
+    )
+
+
 def dividend_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.dividend_entry_anomalies(_tables(spark, data_dir).ca_actions)
 
@@ -357,6 +369,10 @@ def sector_reconciliation_suite(spark: SparkSession, data_dir: str) -> DataFrame
     return _suite_job(spark, data_dir, suites.SECTORS)
 
 
+def qc_fix_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suites.fix_worklist(_tables(spark, data_dir), SAMPLE_CLOCK)
+
+
 def daily_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "daily", data_dir, __version__)
     return report.daily_status_report(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status", f"{work}/report")

@@ -161,6 +161,43 @@ def unmatched_ca_updates(updates: DataFrame, chars: DataFrame, actions: DataFram
     )
 
 
+def feed_action_reconciliation(
+    lines: DataFrame, actions: DataFrame, updates: DataFrame, chars: DataFrame, timespans: DataFrame, members: DataFrame,
+    as_of: dt.date, client_id: int = config.MAIN_CLIENT_ID,
+) -> DataFrame:
+    """Confirmed actions still to take effect on the client's members, by ISIN and date: what
+    the previous weekday's feed and the in-house records hold, and which side lacks them."""
+    universe = index_members(timespans, members, as_of, ["Open"], client_id, nonzero=True).select("security_id")
+    held = isin_rows(chars, as_of).where(F.col("isin").isNotNull()).distinct()
+    member_isins = held.join(universe, "security_id", "left_semi").select("isin")
+    keys = ["isin", "effective_date"]
+    feed = (
+        feed_rows(lines)
+        .where((F.col("feed_date") == date_lit(previous_weekday_of(as_of))) & (F.col("Status") == "confirmed"))
+        .select(F.col("ISIN").alias("isin"), F.col("EffectiveDate").alias("effective_date"), "CorpActionType")
+        .where(F.col("effective_date") >= date_lit(as_of))
+        .join(member_isins, "isin", "left_semi")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("CorpActionType")).alias("feed_types"))
+    )
+    main = updates.where(F.col("provider_id") == config.CA_MAIN_PROVIDER)
+    confirmed = latest_ca_update_per_event(main).where(F.col("status_id") == config.CA_CONFIRMED_STATUS)
+    in_house = (
+        actions.where(F.col("effective_date") >= date_lit(as_of))
+        .select("security_id", F.col("provider_action_id").alias("provider_event_id"), "action_name", "effective_date")
+        .join(held.join(member_isins, "isin", "left_semi"), "security_id")
+        .join(confirmed, "provider_event_id", "left_semi")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("action_name")).alias("action_names"))
+    )
+    none = F.array().cast("array<string>")
+    state = F.when(F.col("feed_types").isNull(), "in_house_only").when(F.col("action_names").isNull(), "feed_only").otherwise("both")
+    return feed.join(in_house, keys, "full").select(
+        *keys, F.coalesce("feed_types", none).alias("feed_types"), F.coalesce("action_names", none).alias("action_names"),
+        state.alias("state"),
+    )
+
+
 def dividend_entry_anomalies(actions: DataFrame, names=config.DIVIDEND_ACTION_NAMES) -> DataFrame:
     """Dividend actions with no, several or incomplete dividend entries."""
     divs = F.col("dividends")
@@ -326,3 +363,22 @@ CA_FEED_REJECT_SUMMARY_SQL = f"""{_FEED_PARSED}
 SELECT path, feed_date, CASE WHEN NOT fields_ok THEN 'field_count' ELSE 'bad_effective_date' END AS reason,
   count(*) AS n_lines, min(line_no) AS first_line_no
 FROM t WHERE NOT fields_ok OR EffectiveDate IS NULL GROUP BY 1, 2, 3"""
+
+FEED_ACTION_RECONCILIATION_SQL = f"""{_FEED_PARSED},
+held AS (SELECT DISTINCT security_id, string_value AS isin FROM characteristics WHERE entity_kind = 'security' AND name = 'ISIN'
+  AND valid_from <= DATE '2026-08-12' AND valid_to >= DATE '2026-08-12' AND string_value IS NOT NULL),
+wanted AS (SELECT DISTINCT isin FROM held WHERE security_id IN (SELECT m.security_id FROM index_timespans t
+  JOIN timespan_members m USING (timespan_id) WHERE t.valid_from = DATE '2026-08-12' AND t.type = 'Open' AND t.client_id = 3
+    AND m.fraction IS NOT NULL AND m.fraction <> 0)),
+feed AS (SELECT t.ISIN AS isin, EffectiveDate AS effective_date,
+    coalesce(list_sort(list(DISTINCT CorpActionType) FILTER (WHERE CorpActionType IS NOT NULL)), []::VARCHAR[]) AS feed_types
+  FROM t JOIN wanted w ON w.isin = t.ISIN
+  WHERE fields_ok AND feed_date = DATE '2026-08-11' AND Status = 'confirmed' AND EffectiveDate >= DATE '2026-08-12' GROUP BY 1, 2),
+confirmed AS (SELECT provider_event_id FROM ({LATEST_CA_UPDATE_PER_EVENT_SQL}) WHERE provider_id = 7 AND status_id = 2),
+own AS (SELECT h.isin, a.effective_date,
+    coalesce(list_sort(list(DISTINCT action_name) FILTER (WHERE action_name IS NOT NULL)), []::VARCHAR[]) AS action_names
+  FROM ca_actions a JOIN held h USING (security_id) JOIN wanted w ON w.isin = h.isin
+  WHERE a.effective_date >= DATE '2026-08-12' AND a.provider_action_id IN (SELECT provider_event_id FROM confirmed) GROUP BY 1, 2)
+SELECT isin, effective_date, coalesce(feed_types, []::VARCHAR[]) AS feed_types, coalesce(action_names, []::VARCHAR[]) AS action_names,
+  CASE WHEN feed_types IS NULL THEN 'in_house_only' WHEN action_names IS NULL THEN 'feed_only' ELSE 'both' END AS state
+FROM feed FULL JOIN own USING (isin, effective_date)"""

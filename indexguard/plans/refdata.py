@@ -340,8 +340,11 @@ def name_mismatches(
 
 def duplicate_provider_symbols(chars: DataFrame, as_of: dt.date, provider: int = config.BLOOMBERG_PROVIDER) -> DataFrame:
     """Symbols on more than one unexpired row of one provider; rows are counted, not listings."""
-    rows = versions(chars, "provider_symbol").where((F.col("provider_query_id") == provider) & valid_after(as_of))
-    return duplicate_keys(rows, ["string_value"])
+    return duplicate_keys(unexpired_symbols(chars, as_of, provider), ["string_value"])
+
+
+def unexpired_symbols(chars: DataFrame, as_of: dt.date, provider: int = config.BLOOMBERG_PROVIDER) -> DataFrame:
+    return versions(chars, "provider_symbol").where((F.col("provider_query_id") == provider) & valid_after(as_of))
 
 
 def attribute_snapshot_wide(chars: DataFrame, as_of: dt.date) -> DataFrame:

@@ -8,6 +8,7 @@ no offending rows reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from indexguard import config
 from indexguard.config import RunClock
 from indexguard.functions.dates import previous_weekday_of
 from indexguard.functions.text import python_str, render_list, whole_number
+from indexguard.operators.universe import snapshots_on
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
 from indexguard.plans import refdata as rd
@@ -172,6 +174,40 @@ def reference_data_qc_suite(tables: Tables, clock: RunClock, found: Found = None
     return _entries(_one_row(tables), REFERENCE_DATA, [(REFERENCE_DATA.check_name, F.concat(*parts))])
 
 
+def fix_worklist(tables: Tables, clock: RunClock) -> DataFrame:
+    """Every listing with a reference-data issue, the checks it fails, and how many variations
+    and clients hold it in an Open snapshot of the run date, with its greatest weight there."""
+    t = tables
+    concerned = []
+    for label, rows in reference_data_checks(tables, clock):
+        name = REFERENCE_DATA_CHECKS[label]
+        if name == "name_mismatches":
+            rows = t.instruments.join(rows, "security_id", "left_semi")
+        elif name == "duplicate_provider_symbols":
+            repeated = rows.select(F.col("string_value").alias("repeated"))
+            symbols = rd.unexpired_symbols(t.characteristics, clock.as_of).select("listing_id", "string_value")
+            rows = symbols.join(repeated, F.col("string_value").eqNullSafe(F.col("repeated")), "left_semi")
+        concerned.append(rows.select("listing_id", F.lit(name).alias("check")))
+    listings = (
+        reduce(DataFrame.unionByName, concerned)
+        .where(F.col("listing_id").isNotNull())
+        .groupBy("listing_id")
+        .agg(F.sort_array(F.collect_set("check")).alias("checks"))
+    )
+    opened = snapshots_on(t.index_timespans, clock.as_of, ["Open"]).select("timespan_id", "variation_id", "client_id")
+    use = (
+        t.timespan_members.select("timespan_id", "listing_id", "fraction")
+        .join(opened, "timespan_id")
+        .groupBy("listing_id")
+        .agg(
+            F.count_distinct("variation_id").alias("n_variations"),
+            F.count_distinct("client_id").alias("n_clients"),
+            F.max("fraction").alias("max_fraction"),
+        )
+    )
+    return listings.join(use, "listing_id", "left").fillna(0, ["n_variations", "n_clients"])
+
+
 def late_actions(tables: Tables, clock: RunClock) -> DataFrame:
     t = tables
     return ca.late_corporate_actions(t.ca_updates, t.characteristics, t.ca_actions, t.index_timespans, t.timespan_members, clock)
@@ -297,3 +333,28 @@ DAILY_STATUS_REPORT_SQL = f"""WITH s AS (
 SELECT DATE '2026-08-12' AS as_of, ordinal, entry, check_name, label, text,
   CASE WHEN text = 'ERROR' THEN 'orange' WHEN contains(text, 'CHECK') THEN 'red' ELSE 'green' END AS severity
 FROM s"""
+
+_CONCERNED = "\n  UNION ALL ".join(
+    f"SELECT listing_id, '{name}' AS name FROM ({sql})"
+    for name, sql in {
+        "missing_realtime_config": rd.MISSING_REALTIME_CONFIG_SQL,
+        "missing_realtime_symbol": rd.MISSING_REALTIME_SYMBOL_SQL,
+        "missing_close_currency_override": rd.MISSING_CLOSE_CURRENCY_OVERRIDE_SQL,
+        "missing_realtime_currency_override": rd.MISSING_REALTIME_CURRENCY_OVERRIDE_SQL,
+        "incomplete_member_identifiers": rd.INCOMPLETE_MEMBER_IDENTIFIERS_SQL,
+        "incomplete_fixing_identifiers": rd.INCOMPLETE_FIXING_IDENTIFIERS_SQL,
+        "ric_mismatches": rd.RIC_MISMATCHES_SQL,
+        "name_mismatches": f"SELECT i.listing_id FROM instruments i JOIN ({rd.NAME_MISMATCHES_SQL}) n USING (security_id)",
+        "duplicate_provider_symbols": f"""SELECT c.listing_id FROM characteristics c JOIN ({rd.DUPLICATE_PROVIDER_SYMBOLS_SQL}) d
+          ON c.string_value IS NOT DISTINCT FROM d.string_value WHERE c.entity_kind = 'provider_symbol'
+          AND c.provider_query_id = 22 AND c.valid_to > DATE '2026-08-12'""",
+    }.items()
+)
+
+QC_FIX_WORKLIST_SQL = f"""WITH concerned AS ({_CONCERNED}),
+listings AS (SELECT listing_id, list_sort(list(DISTINCT name)) AS checks FROM concerned WHERE listing_id IS NOT NULL GROUP BY 1),
+use AS (SELECT m.listing_id, count(DISTINCT t.variation_id) AS n_variations, count(DISTINCT t.client_id) AS n_clients,
+    max(m.fraction) AS max_fraction FROM timespan_members m JOIN index_timespans t USING (timespan_id)
+  WHERE t.valid_from = DATE '2026-08-12' AND t.type = 'Open' GROUP BY 1)
+SELECT listing_id, checks, coalesce(n_variations, 0) AS n_variations, coalesce(n_clients, 0) AS n_clients, max_fraction
+FROM listings LEFT JOIN use USING (listing_id)"""

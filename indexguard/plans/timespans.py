@@ -7,7 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from indexguard.functions.dates import date_lit, previous_weekday, t_minus_1, three_weekday_horizon
+from indexguard import config
+from indexguard.functions.dates import (
+    date_lit, is_weekday, previous_weekday, previous_weekday_of, t_minus_1, three_weekday_horizon,
+)
+from indexguard.operators.business_days import calendar_holidays
 from indexguard.operators.ordering import duplicate_keys
 
 
@@ -44,6 +48,40 @@ def weekend_timespans(timespans: DataFrame) -> DataFrame:
     )
 
 
+def missing_timespans(
+    timespans: DataFrame, chars: DataFrame, as_of: dt.date, calendar_id: int = config.INDEX_CALENDAR_ID
+) -> DataFrame:
+    """Business days on which a variation lacks the ``Open`` or ``Close`` snapshot that it had
+    before, as unbroken series; daily checks find nothing wrong on such days.
+
+    Open snapshots are due up to the run date, Close ones up to the weekday before. Series are
+    read off the pauses between a variation's snapshots, so only days with one are ordered.
+    """
+    last = F.when(F.col("type") == "Open", date_lit(as_of)).otherwise(date_lit(previous_weekday_of(as_of)))
+    holidays = calendar_holidays(chars, calendar_id).agg(F.collect_set("day")).scalar()
+    days = (
+        timespans.where(F.col("variation_id").isNotNull() & F.col("type").isin("Open", "Close") & (F.col("valid_from") <= last))
+        .select("variation_id", "type", F.col("valid_from").alias("day"))
+        .distinct()
+        .withColumn("holidays", holidays)
+    )
+    each = Window.partitionBy("variation_id", "type")
+    business = is_weekday(F.col("day")) & ~F.array_contains("holidays", F.col("day"))
+    # Snapshots on other days don't break a series.
+    counted = days.withColumn("first", F.min("day").over(each)).where(business | (F.col("day") == F.col("first")))
+    until = F.coalesce(F.lead("day").over(each.orderBy("day")), F.date_add(last, 1))
+    pauses = counted.withColumn("until", until).where(F.date_diff("until", "day") > 1)
+    between = F.filter(F.sequence(F.date_add("day", 1), F.date_sub("until", 1)), is_weekday)
+    missing = pauses.withColumn("missing", F.array_except(between, "holidays")).where(F.size("missing") > 0)
+    return missing.select(
+        "variation_id",
+        "type",
+        F.element_at("missing", 1).alias("first_missing"),
+        F.element_at("missing", -1).alias("last_missing"),
+        F.size("missing").cast("bigint").alias("n_days"),
+    )
+
+
 def client_variations(timespans: DataFrame, client_id: int = 3) -> DataFrame:
     """A client's variations with their number of snapshots and last snapshot date."""
     return (
@@ -258,3 +296,17 @@ WHERE m.listing_id NOT IN (SELECT listing_id FROM instruments)
 UNION ALL
 SELECT m.timespan_id, m.listing_id, m.security_id, 'security_mismatch' FROM timespan_members m
 JOIN instruments i USING (listing_id) WHERE m.security_id IS DISTINCT FROM i.security_id"""
+
+MISSING_TIMESPANS_SQL = """WITH s AS (SELECT variation_id, type, valid_from FROM index_timespans
+  WHERE variation_id IS NOT NULL AND type IN ('Open', 'Close')),
+began AS (SELECT variation_id, type, min(valid_from) AS began,
+    CASE type WHEN 'Open' THEN DATE '2026-08-12' ELSE DATE '2026-08-11' END AS due FROM s GROUP BY 1, 2),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS k
+  FROM (SELECT CAST(unnest(generate_series((SELECT min(began) FROM began), DATE '2026-08-12', INTERVAL 1 DAY)) AS DATE) AS day)
+  WHERE isodow(day) <= 5 AND day NOT IN (SELECT valid_from FROM characteristics
+    WHERE entity_kind = 'calendar' AND calendar_id = 134 AND valid_from IS NOT NULL)),
+missing AS (SELECT b.variation_id, b.type, d.day, d.k FROM began b JOIN days d ON d.day > b.began AND d.day <= b.due
+  ANTI JOIN s ON s.variation_id = b.variation_id AND s.type = b.type AND s.valid_from = d.day),
+series AS (SELECT *, k - row_number() OVER (PARTITION BY variation_id, type ORDER BY k) AS series FROM missing)
+SELECT variation_id, type, min(day) AS first_missing, max(day) AS last_missing, count(*) AS n_days
+FROM series GROUP BY variation_id, type, series"""

@@ -42,3 +42,15 @@ def test_name_check_limited_to_fixing_snapshots_is_a_subset(spark, sf001):
     every = {tuple(r) for r in refdata.name_mismatches(*args).collect()}
     fixing_only = {tuple(r) for r in refdata.name_mismatches(*args, types=("Fixing",)).collect()}
     assert fixing_only <= every
+
+
+def test_missing_snapshots_form_series_across_weekends_and_holidays(spark):
+    def day(d):
+        return dt.date(2026, 8, d)
+
+    opened = [(7, "Open", day(d)) for d in (3, 4, 8, 12)]  # the 8th is a Saturday
+    closed = [(7, "Close", day(10)), (8, "Open", day(11)), (8, "Open", day(12)), (None, "Open", day(3)), (9, "OPEN", day(3))]
+    snapshots = spark.createDataFrame(opened + closed, "variation_id bigint, type string, valid_from date")
+    holidays = spark.createDataFrame([("calendar", 134, day(7))], "entity_kind string, calendar_id int, valid_from date")
+    found = timespans.missing_timespans(snapshots, holidays, day(12)).collect()
+    assert sorted(tuple(r) for r in found) == [(7, "Close", day(11), day(11), 1), (7, "Open", day(5), day(11), 4)]
