@@ -6,9 +6,11 @@ the more likely the closer they are by edits. Texts that share a sketch are comp
 banded alignment of their shingle sequences.
 
 Equal texts are one to begin with. Texts that share a sketch are compared in blocks of
-bounded size; a group that outgrows a block is dealt anew for each sketch, so that its
-blocks are joined through one another. Within a block, texts that are already linked are not
-compared again, which leaves at most one link per text.
+bounded size, and texts that are already linked are not compared again, which leaves at most
+one link per text. A sketch whose texts outgrow a block is dealt into several, which are
+mostly joined through one another. Where they are not, its other texts are compared with the
+one that has most links, as copies are often near their original only. Those that still
+stand apart then meet all texts of the sketch, in blocks spread over the tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 ORDERED = 3  # shingles in a sketch
 BLOCK = 64
+PART = 256  # texts in each half of a block, where all texts of a sketch meet
+SENT_TO_ALL = 200_000  # texts that are picked out by a list sent to all executors, not by a shuffle of every text
+COUNTED_TOGETHER = 8_000_000  # cells of a table of texts and shingles that a task holds at once
 # Hashes that a task holds at once for one text, so that a very long one takes its seeds one by one.
 HASHED_TOGETHER = 1_000_000
 
@@ -84,9 +89,31 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return pairs / (size - pairs)
 
 
-def link_block(members: list[tuple[int, np.ndarray]], least: float) -> Iterator[tuple[int, int]]:
-    """Links that join every pair of similar members, directly or through others."""
-    root = list(range(len(members)))
+def shared_counts(texts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two texts share."""
+    _, column, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    several = times > 1
+    owner = np.repeat(np.arange(len(texts)), [len(own) for own in texts])[several[column]]
+    column = (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(texts), len(texts)), np.float32)
+    width = max(1, COUNTED_TOGETHER // len(texts))
+    for first in range(0, np.count_nonzero(several), width):
+        start, end = np.searchsorted(column, (first, first + width))
+        held = np.zeros((len(texts), min(width, column[end - 1] + 1 - first)), np.float32)
+        held[owner[start:end], column[start:end] - first] = 1
+        counts += held @ held.T
+    return counts
+
+
+def link_block(members: list[tuple[int, int, np.ndarray]], least: float) -> Iterator[tuple[int, int]]:
+    """Links that join every pair of similar members (node, group, shingles), directly or
+    through others. Members of the same group are joined already."""
+    if len(members) < 2:
+        return
+    firsts: dict[int, int] = {}
+    root = [firsts.setdefault(group, k) for k, (_, group, _) in enumerate(members)]
 
     def find(k: int) -> int:
         while root[k] != k:
@@ -94,9 +121,12 @@ def link_block(members: list[tuple[int, np.ndarray]], least: float) -> Iterator[
             k = root[k]
         return k
 
-    for i, (a, own) in enumerate(members):
-        for j in range(i):
-            if find(i) != find(j) and aligned_similarity(own, members[j][1], least) >= least:
+    counts = shared_counts([own for _, _, own in members])
+    sizes = np.array([len(own) for _, _, own in members])
+    for i, (a, _, own) in enumerate(members):
+        enough = counts[i, :i] >= least * (sizes[i] + sizes[:i]) / (1 + least)
+        for j in np.flatnonzero(enough).tolist():
+            if find(i) != find(j) and aligned_similarity(own, members[j][2], least) >= least:
                 yield members[j][0], a
                 root[find(i)] = find(j)
 
@@ -119,36 +149,50 @@ def sketched_texts(rows: DataFrame, sketches: int) -> DataFrame:
     return worded.mapInArrow(run, "doc_id long, node long, keys array<long>")
 
 
-def link_blocks(members: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) between similar texts of the same ``block`` (``node``, ``text``)."""
+def link_blocks(rows: DataFrame, blocks: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between similar texts of the same block. ``blocks`` has a row for
+    each text in a block: ``block``, ``member`` (node, doc_id) and ``group``, which texts that
+    are linked already share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
-        gathered: list[tuple[int, np.ndarray]] = []
+        gathered: list[tuple[int, int, np.ndarray]] = []
         last = None
         for batch in batches:
-            for block, node, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+            numbers = (batch.column(k).to_pylist() for k in range(3))
+            for block, node, group, own in zip(*numbers, batch.column(3), strict=True):
                 if block != last:
                     found += link_block(gathered, least)
                     gathered, last = [], block
-                gathered.append((node, shingles(own.values.to_numpy())))
+                gathered.append((node, group, shingles(own.values.to_numpy())))
         found += link_block(gathered, least)
         a, b = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    together = members.repartition("block").sortWithinPartitions("block", "node")
-    return together.select("block", "node", word_hashes("text").alias("words")).mapInArrow(run, "a long, b long").distinct()
+    members = blocks.select("block", "group", F.col("member.node").alias("member_node"), F.col("member.doc_id").alias("member_id"))
+    own = (F.col("node") == F.col("member_node")) & F.col("doc_id").eqNullSafe(F.col("member_id"))
+    texts = rows.join(members, own).select("block", "node", "group", "text")
+    together = texts.repartition("block").sortWithinPartitions("block", "node")
+    return together.select("block", "node", "group", word_hashes("text").alias("words")).mapInArrow(run, "a long, b long").distinct()
 
 
-def near_copy_links(rows: DataFrame, sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links (``a``, ``b``) between distinct texts of ``rows`` (``doc_id``, ``node``, ``text``)."""
+def sketch_members(sketched: DataFrame) -> DataFrame:
+    """The distinct texts (``member``) of each sketch (``key``) that several share, and how many (``texts``)."""
     distinct = sketched.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    keys = distinct.select("node", "doc_id", F.explode("keys").alias("key"))
+    keys = distinct.select(F.struct("node", "doc_id").alias("member"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("texts") / BLOCK))
-    blocks = (
-        keys.join(shared, "key")
-        .select("key", part.alias("part"), F.struct("node", "doc_id").alias("member"))
+    return keys.join(shared, "key")
+
+
+def dealt(texts: str, size: int) -> Column:
+    """The number of a member's part, where the texts of its sketch are dealt into parts of about a size."""
+    return F.pmod(F.xxhash64("member.node", "key"), F.ceil(F.col(texts) / size))
+
+
+def dealt_blocks(members: DataFrame) -> DataFrame:
+    """Each text of a sketch in one block."""
+    return (
+        members.select("key", dealt("texts", BLOCK).alias("part"), "member")
         .repartition("key", "part")
         .groupBy("key", "part")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
@@ -156,10 +200,54 @@ def near_copy_links(rows: DataFrame, sketched: DataFrame, least: float = SIMILAR
         .select("members")
         .distinct()  # most pairs meet in many sketches
         .select(F.xxhash64("members").alias("block"), F.explode("members").alias("member"))
-        .select("block", F.col("member.node").alias("member_node"), F.col("member.doc_id").alias("member_id"))
+        .withColumn("group", F.col("member.node"))
+    )
+
+
+def split_sketches(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of those sketches whose texts are not all in one group, each with its
+    ``group``, the largest group of the sketch (``main``) and the numbers of texts in that
+    (``main_texts``) and outside (``other_texts``)."""
+    linked = groups.select(F.col("node").alias("linked"), "group")
+    placed = crowded.join(linked, F.col("member.node") == F.col("linked"), "left").select(
+        "key", "member", F.coalesce("group", "member.node").alias("group")
+    )
+    sizes = placed.groupBy("key", "group").agg(F.count("*").alias("own"))
+    split = sizes.groupBy("key").agg(
+        F.max_by("group", F.struct("own", "group")).alias("main"), F.max("own").alias("main_texts"),
+        (F.sum("own") - F.max("own")).alias("other_texts"),
+    )
+    return placed.join(split.where("other_texts > 0"), "key")
+
+
+def blocks_with_hubs(split: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks of the texts that are not linked to their sketch's hub, the text with most links,
+    each with the hub."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(F.count("*").alias("links"))
+    hubs = (
+        split.join(ends, F.col("member.node") == F.col("end"), "left")
+        .groupBy("key")
+        .agg(
+            F.max_by(F.struct("member", "group"), F.struct(F.coalesce("links", F.lit(0)), "member")).alias("hub"),
+            F.count("*").alias("texts"),
+        )
+    )
+    others = split.select("key", "member", "group").join(hubs, "key").where("group != hub.group")
+    parts = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("texts") / BLOCK) - 1)
+    return others.select("key", dealt("texts", BLOCK).alias("part"), "member", "group").unionByName(
+        hubs.select("key", F.explode(parts).alias("part"), "hub.member", "hub.group")
+    ).select(F.xxhash64("key", "part").alias("block"), "member", "group")
+
+
+def blocks_of_all_pairs(split: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which every two texts of a sketch meet that are not both in its largest group."""
+    others, every = F.ceil(F.col("other_texts") / PART), F.ceil(F.col("main_texts") / PART) + F.ceil(F.col("other_texts") / PART)
+    in_main = F.col("group") == F.col("main")
+    part = F.when(in_main, others + dealt("main_texts", PART)).otherwise(dealt("other_texts", PART))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, others).otherwise(every) - 1)
+    return split.select("key", "member", "group", part.alias("part"), F.explode(partners).alias("partner")).select(
+        F.xxhash64("key", F.least("part", "partner"), F.greatest("part", "partner")).alias("block"), "member", "group"
     )
-    own = (F.col("node") == F.col("member_node")) & F.col("doc_id").eqNullSafe(F.col("member_id"))
-    return link_blocks(rows.join(blocks, own).select("block", "node", "text"), least)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -187,6 +275,26 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
+def linked_groups(rows: DataFrame, sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The groups (``node``, ``group``) of the texts of ``rows`` (``doc_id``, ``node``, ``text``) that
+    are linked to others."""
+    members = sketch_members(sketched)
+    links = link_blocks(rows, dealt_blocks(members), least).checkpoint()
+    groups = connected_groups(links)
+    crowded = members.where(F.col("texts") > BLOCK).select("key", "member").checkpoint()
+    for blocks in (blocks_with_hubs, blocks_of_all_pairs):
+        split = split_sketches(crowded, groups).checkpoint()
+        if split.isEmpty():
+            break
+        apart = split.select(F.col("member.node").alias("node")).distinct()
+        few = apart.count() <= SENT_TO_ALL
+        texts = rows.join(F.broadcast(apart), "node", "left_semi") if few else rows
+        further = link_blocks(texts, blocks(split, links), least)
+        links = links.unionByName(further).checkpoint()
+        groups = connected_groups(links)
+    return groups
+
+
 def near_copy_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -207,7 +315,7 @@ def near_copy_groups(
     normal = F.trim(F.regexp_replace("text", r"\s+", " "))
     with_text = rows.where(has_words).select("doc_id", normal.alias("text")).select("doc_id", F.xxhash64("text").alias("node"), "text")
     sketched = sketched_texts(with_text, sketches).checkpoint()
-    groups = connected_groups(near_copy_links(with_text, sketched, least)).withColumnRenamed("node", "linked")
+    groups = linked_groups(with_text, sketched, least).withColumnRenamed("node", "linked")
     grouped = (
         sketched.select("doc_id", "node")
         .join(groups, F.col("node") == F.col("linked"), "left")

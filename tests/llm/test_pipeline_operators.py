@@ -2,6 +2,7 @@
 
 import array
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -248,6 +249,32 @@ def test_many_near_copies_of_one_text_become_one_group(spark):
     assert near_copies.without_near_copies(docs).count() == 101
 
 
+def test_many_copies_that_are_near_only_to_their_original(spark):
+    """Made-up texts: each copy changes seven words, so it is 0.84 like the original and 0.7 like another copy."""
+    base, chance = [f"w{k}" for k in range(400)], random.Random(5)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 3001):
+        changed = {20 * k + chance.randrange(10) for k in chance.sample(range(1, 19), 7)}
+        rows.append((i, " ".join(f"x{i}-{k}" if k in changed else w for k, w in enumerate(base))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = Counter(r.group for r in near_copies.near_copy_groups(docs).collect())
+    assert list(groups.values()) == [3001]
+
+
+def test_texts_of_a_crowded_sketch_all_meet(spark):
+    """Made-up pairs of near copies among many texts that share only a passage."""
+    passage = [f"p{k}" for k in range(300)]
+    rows = []
+    for i in range(700):
+        own = [f"own{i}-{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + own[:60] + [f"new{i}-{k}" for k in range(40)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = defaultdict(set)
+    for r in near_copies.near_copy_groups(docs).collect():
+        groups[r.group].add(r.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[2 * i, 2 * i + 1] for i in range(700)]
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = odd_docs(spark)
     left = near_copies.without_near_copies(docs)
