@@ -8,6 +8,8 @@ and lines, for licences that stand within other text.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,65 @@ THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABI
 TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
+IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:"""
+BSD_SOURCE = """1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer."""
+BSD_BINARY = """2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+compliance with the License. You may obtain a copy of the License at"""
+APACHE_ADDRESS = "http://www.apache.org/licenses/LICENSE-2.0"
+APACHE_WARRANTY = """Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
+for the specific language governing permissions and limitations under the License."""
 GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
 option) any later version."""
 
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def joined(title: str, *paragraphs: str) -> tuple[str, ...]:
+    """A licence of some paragraphs as it is found: with and without its title and the reservation of rights."""
+    text = "\n\n".join(paragraphs)
+    reserved = f"All rights reserved.\n\n{text}"
+    return text, f"{title}\n\n{text}", reserved, f"{title}\n\n{reserved}"
+
+
+def complete_texts() -> dict[str, tuple[str, ...]]:
+    """The long licences, each also without the advice on its use that follows the terms."""
+    texts = {}
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        texts[file.name.removesuffix(".txt")] = (text, terms, terms + end) if end else (text,)
+    return texts
+
+
 # Known licences (SPDX identifiers) and the texts and notices that name them.
-KNOWN = {
+NOTICES = {
     "MIT": (
         "\n\n".join(("MIT License", MIT_GRANT, MIT_NOTICE, MIT_WARRANTY)), "\n\n".join((MIT_GRANT, MIT_NOTICE, MIT_WARRANTY)),
         MIT_GRANT, "Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
     ),
     "Apache-2.0": (
-        APACHE_HEADER, "Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0",
+        APACHE_HEADER, f"{APACHE_HEADER} {APACHE_ADDRESS}", f"{APACHE_HEADER} {APACHE_ADDRESS} {APACHE_WARRANTY}",
+        "Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "GPL-3.0": (
@@ -52,7 +99,9 @@ KNOWN = {
         "Licensed under the GNU General Public License, version 3", "Licensed under the GPL v3",
         "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
-    "ISC": (ISC_TEXT, "Licensed under the ISC License", "SPDX-License-Identifier: ISC"),
+    "BSD-2-Clause": joined("BSD 2-Clause License", BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_WARRANTY),
+    "BSD-3-Clause": joined("BSD 3-Clause License", BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAMES, BSD_WARRANTY),
+    "ISC": (*joined("ISC License", ISC_TEXT, ISC_WARRANTY), ISC_TEXT, "Licensed under the ISC License", "SPDX-License-Identifier: ISC"),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -63,6 +112,8 @@ KNOWN = {
     ),
     "CC0-1.0": ("Released under CC0 1.0", "Licensed under CC0 1.0", "Dedicated to the public domain under CC0 1.0"),
 }
+COMPLETE = complete_texts()
+KNOWN = {name: (*COMPLETE.get(name, ()), *NOTICES.get(name, ())) for name in sorted({*COMPLETE, *NOTICES})}
 
 
 def canonical(text: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 import string
 import zlib
 from collections import Counter
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
@@ -151,6 +152,21 @@ def test_licence_texts_in_other_spelling(spark):
     assert licences.licence_finds(docs.limit(0)).count() == 0
 
 
+def test_complete_licences(spark):
+    header = """# Copyright 2020 Someone\n\nLicensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n
+    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by law, this one differs."""
+    bsd = "\n\n".join((licences.BSD_GRANT, licences.BSD_SOURCE, licences.BSD_BINARY, licences.BSD_WARRANTY))
+    whole = {"BSD-2-Clause": "Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + bsd,
+             "ISC": f"ISC License\n\nCopyright (c) 2020 Someone\n\n{licences.ISC_TEXT}\n\n{licences.ISC_WARRANTY}"}
+    folder = Path(licences.__file__).parent / "licence_texts"
+    whole |= {name: (folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")}
+    docs = spark.createDataFrame([*whole.items(), ("header", header)], "doc_id string, text string")
+    found = {r.doc_id: r for r in licences.licence_finds(docs).collect()}
+    assert {name: found[name].whole for name in whole} == {name: name for name in whole}
+    assert found["header"].licences == ["Apache-2.0"]
+
+
 def test_toxicity_on_held_out_labels(spark, sf001, texts):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = jobs.document_toxicity(spark, sf001).collect()
