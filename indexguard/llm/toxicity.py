@@ -5,6 +5,10 @@ read as a string of word classes, which passes a chain of finite-state rewrites:
 speech and negation take the sting out of what they govern, then a target nearby makes an
 insult or a threat personal. Each kind of clause that remains has a weight, the chance that
 a text with such a clause is toxic, learnt from labelled texts.
+
+The words listed here are not all insults there are. Others are learnt from labelled texts, as
+words that toxic texts hold far more often than clean ones. A single one proves little, so
+texts with one and with several of them are kinds of their own.
 """
 
 from __future__ import annotations
@@ -55,15 +59,18 @@ REWRITES = (
 )
 
 # Kinds of clauses, gravest first, with the chance assumed before any label is seen:
-# a threat to someone, an insult to someone, an insult, a threat, and both negated or reported.
-PRIORS = {"X": 0.9, "T": 0.9, "I": 0.75, "H": 0.2, "n": 0.2, "q": 0.2}
+# a threat to someone, an insult to someone, an insult, several learnt words, a threat, one
+# learnt word, and insults and threats negated or reported.
+PRIORS = {"X": 0.9, "T": 0.9, "I": 0.75, "W": 0.75, "H": 0.2, "w": 0.2, "n": 0.2, "q": 0.2}
 PRIOR_TEXTS = 4.0
 NO_CLAUSE = "-"
 PRIOR_NO_CLAUSE = 0.02
 
 WORD = re.compile(r"\w+(?:['’]\w+)*")
 CLAUSE_END = re.compile(r"[.!?;:\n|]")
-SAMPLE = 30_000  # labelled texts that the weights are learnt from, about
+SAMPLE = 30_000  # labelled texts that the words and weights are learnt from, about
+LEAST_TEXTS = 4  # toxic texts that hold a learnt word
+LEAST_ODDS = 20  # how many times as frequent it is in toxic texts as in clean ones
 
 MATCHES = "doc_id long, clauses string"
 
@@ -109,13 +116,23 @@ def matched_clauses(text: str, search: ahocorasick.Automaton) -> Iterator[Clause
             yield Clause(start, done, kind)
 
 
-def clauses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and ``clauses``, a letter for each matched clause."""
+def learnt_kind(text: str, words: frozenset[str]) -> str:
+    """The kind of a text by the learnt words that it holds, or nothing."""
+    found = len(words.intersection(WORD.findall(text.lower()))) if words else 0
+    return "W" if found > 1 else "w" * found
+
+
+def clauses(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: frozenset[str] = frozenset()
+) -> DataFrame:
+    """One row per document: ``doc_id`` and ``clauses``, a letter for each matched clause and
+    then one for the learnt ``words``, if it holds any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = automaton()
         for batch in batches:
-            kinds = ["".join(c.kind for c in matched_clauses(t.as_py() or "", search)) for t in batch.column(1)]
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            kinds = ["".join(c.kind for c in matched_clauses(t, search)) + learnt_kind(t, words) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.string())], names=["doc_id", "clauses"])
 
     return docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text").mapInArrow(run, MATCHES)
@@ -128,16 +145,37 @@ def gravest(kinds: str) -> F.Column:
     return found
 
 
-def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """The chance of toxicity for each kind of clause, from about ``sample`` labelled documents
-    (``doc_id``, ``toxic`` 0 or 1), chosen by a hash of the id. Null labels are left out.
-    A handful of rows comes back to the driver."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[DataFrame, DataFrame]:
+    """About ``sample`` labelled documents, chosen by a hash of the id, and all labels that are not null."""
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     rate = F.lit(float(sample)) / F.greatest(known.select(F.count("*")).scalar(), F.lit(1))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1_000_000
     chosen = docs.where(chance < rate).select("doc_id", "text").join(known.where(chance < rate), "doc_id", "left_semi")
+    return chosen, known
+
+
+def learn_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> frozenset[str]:
+    """Words that mark toxic texts and are in no fixed class, from about ``sample`` labelled
+    documents. Only these words come back to the driver."""
+    chosen, known = labelled_sample(docs, labels, sample)
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD.pattern}"), F.lit(0)))
+    held = chosen.join(known, "doc_id").select("toxic", F.explode(F.concat(F.array(F.lit("")), found)).alias("word"))
+    counts = held.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).checkpoint()
+    every = counts.where("word = ''").select(F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean"))
+    often = F.col("toxic") * F.col("all_clean") >= LEAST_ODDS * (F.col("clean") + 0.5) * F.col("all_toxic")
+    marks = counts.where((F.col("word") != "") & (F.col("toxic") >= LEAST_TEXTS)).crossJoin(F.broadcast(every)).where(often)
+    return frozenset(r.word for r in marks.select("word").collect()) - CLASSES.keys()
+
+
+def learn_weights(
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, words: frozenset[str] = frozenset()
+) -> dict[str, float]:
+    """The chance of toxicity for each kind of clause, from about ``sample`` labelled documents
+    (``doc_id``, ``toxic`` 0 or 1), chosen by a hash of the id. Null labels are left out.
+    A handful of rows comes back to the driver."""
+    chosen, known = labelled_sample(docs, labels, sample)
     counts = (
-        clauses(chosen).join(known, "doc_id")
+        clauses(chosen, words=words).join(known, "doc_id")
         .groupBy(gravest("clauses").alias("kind"))
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     )
@@ -149,7 +187,9 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> d
     return weights
 
 
-def toxicity(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) -> DataFrame:
+def toxicity(
+    docs: DataFrame, weights: dict[str, float], threshold: float = 0.7, words: frozenset[str] = frozenset()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from the threshold
     on) and ``clauses``.
 
@@ -164,4 +204,4 @@ def toxicity(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7)
     )
     top = F.element_at(table, gravest("clauses"))
     score = F.when(F.col("clauses") == "", top).otherwise(1 - (1 - top) * missing)
-    return clauses(docs).select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"), "clauses")
+    return clauses(docs, words=words).select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"), "clauses")

@@ -177,6 +177,16 @@ def test_toxicity_on_held_out_labels(spark, sf001, texts):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in rows)
 
 
+def test_toxic_texts_in_other_languages_are_found(spark, data_root):
+    """By words that only the labels tell."""
+    folder = f"{data_root}/sf0.1"
+    other = spark.read.parquet(f"{folder}/documents.parquet").where("lang != 'en'").select("doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    rows = jobs.document_toxicity(spark, folder).where("held_out").join(other, "doc_id").join(labels, "doc_id").collect()
+    caught = sum(r.predicted and r.toxic for r in rows)
+    assert caught >= 0.8 * sum(r.toxic for r in rows) and caught >= 0.9 * sum(r.predicted for r in rows)
+
+
 @pytest.mark.parametrize(("clause", "kind"), [
     ("you are an idiot", "T"), ("what an idiot he is", "T"), ("the idiot box was on", "I"), ("i will kill you", "X"),
     ("how to kill time", "H"), ("you are not stupid", "n"), ("she said you are an idiot", "q"), ("a fine day", None),
