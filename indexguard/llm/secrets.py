@@ -31,6 +31,7 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 # Characters of each encoding in the order of their values; the first that holds a string is taken for it.
 ALPHABETS = {
+    r"^[0-9]+$": "0123456789",
     r"^[0-9a-f]+$": "0123456789abcdef",
     r"^[0-9A-F]+$": "0123456789ABCDEF",
     r"^[A-Z2-7]+=*$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -38,8 +39,10 @@ ALPHABETS = {
     r"^[0-9a-z]+$": "0123456789abcdefghijklmnopqrstuvwxyz",
     r"^[0-9A-Za-z+/_=-]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-# How uneven the letters of writing are: the sum of their squared shares.
-WRITING = 0.065
+# Letters of English writing, in per cent.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074,
+), strict=True))
 FALSE_DISCOVERY_RATE = 0.01
 STILL_RANDOM = 3.3  # standard deviations that the runs and the correlation may be off
 
@@ -69,6 +72,13 @@ def tail(z: Column) -> Column:
     return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
 
 
+def unevenness(alphabet: str) -> float:
+    """How uneven writing is in the letters of an alphabet: the sum of their squared shares.
+    Digits alone are as even in plain numbers as in random ones."""
+    shares = [LETTERS[c] for c in set(alphabet.lower()) if c in LETTERS]
+    return sum(x * x for x in shares) / sum(shares) ** 2 if shares else 1 / len(alphabet)
+
+
 def randomness(span: Column) -> Column:
     """A span with ``p`` (that writing looks as even) and ``fails`` (its order isn't random)."""
     text = span.getField("text")
@@ -81,7 +91,7 @@ def randomness(span: Column) -> Column:
             lambda total, c: total + F.pow(n - F.length(F.replace(text, c)), F.lit(2.0)),
         )
         chi = squares * size / n - n
-        surplus = n * (WRITING * size - 1)
+        surplus = n * (unevenness(alphabet) * size - 1)
         even = (chi - (size - 1 + surplus)) / F.sqrt(2 * (size - 1 + 2 * surplus))
         halves = F.translate(text, alphabet, "0" * half + "1" * (size - half))
         high = n - F.length(F.replace(halves, F.lit("1")))

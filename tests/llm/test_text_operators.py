@@ -75,10 +75,23 @@ def test_random_strings_are_added(spark):
         text = row.text or ""
         assert [f"{secrets.KINDS[s.kind]}:{s.start}:{s.end}" for s in base] == base_spans(text)
         assert all(text[s.start : s.end] == s.text for s in [*base, *added])
-        assert [s.text for s in added] == ([made_up_secrets()[2][1].split()[3]] if row.row == 3 else [])
+        expected = {2: made_up_secrets()[1][1].split()[1], 3: made_up_secrets()[2][1].split()[3]}
+        assert [s.text for s in added] == ([expected[row.row]] if row.row in expected else [])
     assert secrets.secret_spans(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("alphabet", "size", "least"), [
+    ("0123456789ABCDEF", 20, 0.9), ("0123456789ABCDEF", 32, 0.9), ("0123456789ABCDEF", 64, 0.9), ("0123456789abcdef", 22, 0.9),
+    (string.ascii_uppercase + "234567", 40, 0.7), (string.ascii_lowercase, 64, 0.7), (string.digits + string.ascii_lowercase, 32, 0.7),
+    (string.ascii_letters + string.digits + "+/", 32, 0.9), (string.digits, 22, 0.0),
+])
+def test_random_keys_of_every_encoding(spark, alphabet, size, least):
+    """Keys made up for the test. Plain numbers are no keys."""
+    docs = spark.createDataFrame([(f"the key {random_key(alphabet, size, k)} is made up",) for k in range(200)], "text string")
+    found = sum(bool(r.base or r.added) for r in secrets.secret_spans(docs).collect()) / 200
+    assert found >= least if least else found <= 0.02
+
+
 def next_texts(texts):
     order = sorted(texts, reverse=True)
     return {a: b for a, b in zip(order, [*order[1:], order[0]], strict=True)}
