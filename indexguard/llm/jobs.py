@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard.llm import (
-    exact_copies, fingerprints, languages, licences, mixing, near_copies, packing, secrets, toxicity, url_templates,
+    centroids, exact_copies, fingerprint_trie, fingerprints, languages, licences, mixing, near_copies, packing, secrets, toxicity, url_templates,
 )
 
 
@@ -111,3 +111,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to keep, by the address rules and the path templates learnt from them."""
     return url_templates.judged_pages(table(spark, data_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding and how tight the clusters are."""
+    return centroids.clustered(table(spark, data_dir, "embeddings"))
+
+
+def fingerprint_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document and the component of those within two bits."""
+    return fingerprint_trie.fingerprint_components(table(spark, data_dir, "documents"))
