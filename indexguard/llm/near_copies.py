@@ -1,6 +1,7 @@
 """Near duplicates by order MinHash with aligned verification.
 
-A text is its sequence of distinct five-word shingles. Each sketch takes the few shingles
+A text is its sequence of five-word shingles, in which each further occurrence of a shingle counts
+as another one. Each sketch takes the few shingles
 with the smallest hashes and keeps them in the order of the text, so that texts agree on it
 the more likely the closer they are by edits. Texts that share a sketch are compared by
 banded alignment of their shingle sequences.
@@ -9,8 +10,11 @@ Equal texts are one to begin with. Texts that share a sketch are compared in blo
 bounded size, and texts that are already linked are not compared again, which leaves at most
 one link per text. A sketch whose texts outgrow a block is dealt into several, which are
 mostly joined through one another. Where they are not, its other texts are compared with the
-one that has most links, as copies are often near their original only. Those that still
-stand apart then meet all texts of the sketch, in blocks spread over the tasks.
+one that has most links, as copies are often near their original only.
+
+Of those that still stand apart, similar ones share one of their rarest shingles, since they differ
+in too few to avoid it. Only texts that share one with another group then meet all such texts of the
+sketch, in blocks spread over the tasks. A passage that many texts hold is not rare and costs nothing here.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ ORDERED = 3  # shingles in a sketch
 BLOCK = 64
 PART = 256  # texts in each half of a block, where all texts of a sketch meet
 SENT_TO_ALL = 200_000  # texts that are picked out by a list sent to all executors, not by a shuffle of every text
+RANKED = 500_000  # shingles whose frequency is known to all tasks
 COUNTED_TOGETHER = 8_000_000  # cells of a table of texts and shingles that a task holds at once
 # Hashes that a task holds at once for one text, so that a very long one takes its seeds one by one.
 HASHED_TOGETHER = 1_000_000
@@ -43,15 +48,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
-    """The distinct shingles of a text's word hashes, in the order of their first occurrence.
-    A text of fewer words has one shingle of all its words."""
+    """The shingles of a text's word hashes in the order of the text. Further occurrences of a shingle
+    have hashes of their own. A text of fewer words has one shingle of all its words."""
     words = words.view(np.uint64)
     width = min(SHINGLE_WORDS, len(words))
     rolled = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
         rolled = mix(rolled * ODD + words[k : len(words) - width + 1 + k])
-    _, first = np.unique(rolled, return_index=True)
-    return rolled[np.sort(first)]
+    order = np.argsort(rolled, kind="stable")
+    ordered = rolled[order]
+    firsts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    occurrence = np.arange(len(order)) - np.repeat(firsts, np.diff(np.append(firsts, len(order))))
+    again = occurrence > 0
+    rolled[order[again]] = mix(ordered[again] + occurrence[again].astype(np.uint64) * ODD)
+    return rolled
 
 
 def sketch_keys(found: np.ndarray, sketches: int) -> np.ndarray:
@@ -68,7 +78,7 @@ def sketch_keys(found: np.ndarray, sketches: int) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shingles that a banded alignment pairs, as a share of all distinct ones; 0 where it is
+    """Shingles that a banded alignment pairs, as a share of all; 0 where it is
     surely below ``least``. The band is as wide as any alignment of that similarity needs."""
     size = len(a) + len(b)
     needed = least * size / (1 + least)
@@ -184,9 +194,15 @@ def sketch_members(sketched: DataFrame) -> DataFrame:
     return keys.join(shared, "key")
 
 
+def parts(texts: str, size: int) -> Column:
+    """The number of parts, a power of two, that hold a sketch's texts with at most about a size in each."""
+    return F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.col(texts), F.lit(1)) / size))), F.lit(1.0)).cast("long")
+
+
 def dealt(texts: str, size: int) -> Column:
-    """The number of a member's part, where the texts of its sketch are dealt into parts of about a size."""
-    return F.pmod(F.xxhash64("member.node", "key"), F.ceil(F.col(texts) / size))
+    """The number of a member's part. It depends on the text alone, so that texts which share several
+    sketches meet in the same company and are linked once."""
+    return F.pmod(F.xxhash64("member.node"), parts(texts, size))
 
 
 def dealt_blocks(members: DataFrame) -> DataFrame:
@@ -233,15 +249,16 @@ def blocks_with_hubs(split: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     others = split.select("key", "member", "group").join(hubs, "key").where("group != hub.group")
-    parts = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("texts") / BLOCK) - 1)
+    every = F.sequence(F.lit(0).cast("long"), parts("texts", BLOCK) - 1)
     return others.select("key", dealt("texts", BLOCK).alias("part"), "member", "group").unionByName(
-        hubs.select("key", F.explode(parts).alias("part"), "hub.member", "hub.group")
+        hubs.select("key", F.explode(every).alias("part"), "hub.member", "hub.group")
     ).select(F.xxhash64("key", "part").alias("block"), "member", "group")
 
 
-def blocks_of_all_pairs(split: DataFrame, links: DataFrame) -> DataFrame:
+def blocks_of_all_pairs(split: DataFrame) -> DataFrame:
     """Blocks in which every two texts of a sketch meet that are not both in its largest group."""
-    others, every = F.ceil(F.col("other_texts") / PART), F.ceil(F.col("main_texts") / PART) + F.ceil(F.col("other_texts") / PART)
+    others = parts("other_texts", PART)
+    every = others + parts("main_texts", PART)
     in_main = F.col("group") == F.col("main")
     part = F.when(in_main, others + dealt("main_texts", PART)).otherwise(dealt("other_texts", PART))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_main, others).otherwise(every) - 1)
@@ -250,6 +267,43 @@ def blocks_of_all_pairs(split: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def texts_near_other_groups(texts: DataFrame, least: float) -> DataFrame:
+    """The texts (``node``) of ``texts`` (``node``, ``group``, ``text``) that share one of their rarest
+    shingles with a text of another group. No others can be similar across groups.
+
+    Rarity orders shingles by how many of the texts hold them, as far as they are among the ``RANKED`` most
+    frequent, which are sent to all tasks. Any common order gives a right result; this one keeps
+    frequent shingles out of it.
+    """
+
+    def split_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [shingles(words.values.to_numpy()).view(np.int64) for words in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own) if own else [], pa.int64())], names=["shingle"])
+
+    worded = texts.select("node", "group", word_hashes("text").alias("words"))
+    counts = worded.select("words").mapInArrow(split_up, "shingle long").groupBy("shingle").agg(F.count("*").alias("times"))
+    ranked = counts.where("times > 1").orderBy(F.desc("times"), "shingle").limit(RANKED).orderBy("shingle").toArrow()
+    known, times = (np.append(ranked.column(k).to_numpy(), 0) for k in range(2))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for words in batch.column(2):
+                own = shingles(words.values.to_numpy()).view(np.int64)
+                place = np.searchsorted(known[:-1], own)
+                held = np.where(known[place] == own, times[place], 0)
+                found.append(own[np.lexsort((own, held))][: int((1 - least) * len(own) + 1e-6) + 1])
+            sizes = [len(own) for own in found]
+            columns = [np.repeat(batch.column(k).to_numpy(), sizes) for k in range(2)]
+            rare = np.concatenate(found) if found else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(rare)], names=["node", "group", "shingle"])
+
+    rare = worded.mapInArrow(rarest, "node long, group long, shingle long").checkpoint()
+    several = rare.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    return rare.join(several, "shingle", "left_semi").select("node").distinct()
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The least node that each linked node (``node``) reaches, as ``group``.
 
@@ -275,24 +329,43 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_groups(rows: DataFrame, sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The groups (``node``, ``group``) of the texts of ``rows`` (``doc_id``, ``node``, ``text``) that
-    are linked to others."""
+def normalised(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` with single spaces and ``node``, its hash, of documents with words."""
+    text = F.trim(F.regexp_replace("text", r"\s+", " "))
+    return docs.select("doc_id", text.alias("text")).select("doc_id", F.xxhash64("text").alias("node"), "text")
+
+
+def texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The normalised texts of distinct ``members`` (``node``, ``doc_id``)."""
+    ids = members.select(F.col("doc_id").alias("own_id")).distinct()
+    few = ids.count() <= SENT_TO_ALL
+    chosen = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id").eqNullSafe(F.col("own_id")), "left_semi")
+    own = members.select(F.col("node").alias("own_node"), F.col("doc_id").alias("own_id"))
+    same = (F.col("node") == F.col("own_node")) & F.col("doc_id").eqNullSafe(F.col("own_id"))
+    return normalised(chosen).join(own, same, "left_semi").dropDuplicates(["node"])
+
+
+def linked_groups(docs: DataFrame, sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The groups (``node``, ``group``) of the texts of ``docs`` (``doc_id``, ``text``) that are linked to
+    others. Texts of crowded sketches are picked out once, for all later comparisons."""
     members = sketch_members(sketched)
-    links = link_blocks(rows, dealt_blocks(members), least).checkpoint()
+    links = link_blocks(normalised(docs), dealt_blocks(members), least).checkpoint()
     groups = connected_groups(links)
     crowded = members.where(F.col("texts") > BLOCK).select("key", "member").checkpoint()
-    for blocks in (blocks_with_hubs, blocks_of_all_pairs):
-        split = split_sketches(crowded, groups).checkpoint()
-        if split.isEmpty():
-            break
-        apart = split.select(F.col("member.node").alias("node")).distinct()
-        few = apart.count() <= SENT_TO_ALL
-        texts = rows.join(F.broadcast(apart), "node", "left_semi") if few else rows
-        further = link_blocks(texts, blocks(split, links), least)
-        links = links.unionByName(further).checkpoint()
-        groups = connected_groups(links)
-    return groups
+    split = split_sketches(crowded, groups).checkpoint()
+    if split.isEmpty():
+        return groups
+    texts = texts_of(split.select("member.*").distinct(), docs).checkpoint()
+    links = links.unionByName(link_blocks(texts, blocks_with_hubs(split, links), least)).checkpoint()
+    groups = connected_groups(links)
+
+    apart = split_sketches(crowded, groups).select(F.col("member.node").alias("node"), "group").distinct()
+    near = texts_near_other_groups(texts.join(apart, "node"), least).checkpoint()
+    if near.isEmpty():
+        return groups
+    remaining = crowded.join(near, F.col("member.node") == F.col("node"), "left_semi")
+    further = link_blocks(texts, blocks_of_all_pairs(split_sketches(remaining, groups)), least)
+    return connected_groups(links.unionByName(further).checkpoint())
 
 
 def near_copy_groups(
@@ -312,9 +385,8 @@ def near_copy_groups(
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     has_words = F.col("text").rlike(r"\S")
-    normal = F.trim(F.regexp_replace("text", r"\s+", " "))
-    with_text = rows.where(has_words).select("doc_id", normal.alias("text")).select("doc_id", F.xxhash64("text").alias("node"), "text")
-    sketched = sketched_texts(with_text, sketches).checkpoint()
+    with_text = rows.where(has_words)
+    sketched = sketched_texts(normalised(with_text), sketches).checkpoint()
     groups = linked_groups(with_text, sketched, least).withColumnRenamed("node", "linked")
     grouped = (
         sketched.select("doc_id", "node")
@@ -332,9 +404,9 @@ def near_copy_groups(
 
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The input with one document of each group of near copies, columns unchanged."""
-    dropped = near_copy_groups(docs, id_column, text_column, **options).where("not kept").select(
-        F.col("doc_id").alias("__dropped")
-    )
+    """The input with one document of each group of near copies, columns unchanged. Rows that share
+    an id go only if all of their texts are to go."""
+    groups = near_copy_groups(docs, id_column, text_column, **options)
+    dropped = groups.groupBy(F.col("doc_id").alias("__dropped")).agg(F.bool_or("kept").alias("kept")).where("not kept")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"))
     return rows.join(dropped, F.col("id") == F.col("__dropped"), "left_anti").select("row.*")

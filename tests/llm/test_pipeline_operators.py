@@ -198,8 +198,14 @@ def test_languages_of_odd_rows(spark):
 
 
 def shingle_set(text):
-    words = text.split()
-    return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
+    """Shingles numbered by occurrence."""
+    words, times = text.split(), Counter()
+    found = set()
+    for k in range(max(1, len(words) - 4)):
+        own = tuple(words[k : k + 5])
+        times[own] += 1
+        found.add((own, times[own]))
+    return found
 
 
 def brute_force_groups(texts, least=0.8):
@@ -281,3 +287,16 @@ def test_near_copies_of_odd_rows(spark):
     assert left.columns == docs.columns
     assert Counter(r.doc_id for r in left.collect()) == {1: 2, None: 2, 3: 1, 4: 1, 5: 1, 6: 1, 8: 1}
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+    one = "one two three four five six"
+    shared_id = spark.createDataFrame([(1, one), (2, one), (2, "another text under that id"), (3, one)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_copies.without_near_copies(shared_id).collect()) == [1, 2, 2]
+
+
+def test_few_links_per_text_of_a_large_group(spark):
+    """Made-up texts: 2000 copies of one text with a word changed in each."""
+    base = [f"w{k}" for k in range(300)]
+    rows = [(i, " ".join(base[: i % 300] + [f"x{i}"] + base[i % 300 + 1 :])) for i in range(2000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.xxhash64("text"))
+    members = near_copies.sketch_members(near_copies.sketched_texts(texts, near_copies.SKETCHES).checkpoint())
+    links = near_copies.link_blocks(texts, near_copies.dealt_blocks(members), near_copies.SIMILARITY)
+    assert links.count() < 4 * len(rows)
