@@ -17,12 +17,15 @@ from indexguard.session import checkpoint_root
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents with a main language; texts without letters and babel go.
+    """Keeps documents in the languages that the labelled ones have, mixed ones too; texts without
+    letters and babel go. Without any labelled document all stay.
 
     The decision is joined by document id; rows that share an id stay if any of them does.
     """
     model = languages.fit(docs)
-    good = languages.language_shares(docs, model).where("lang_pred != 'und' and score >= 0.5")
+    if not model.languages:
+        return docs
+    good = languages.language_shares(docs, model).where(F.col("fit") > languages.LEAST_FIT)
     chosen = good.select(F.col("doc_id").alias("__good")).distinct()
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     return rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("__good")), "left_semi").select("row.*")

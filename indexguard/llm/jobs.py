@@ -102,9 +102,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a third of the ids is held out of learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = languages.in_sample(F.col("doc_id"), 3, 1)
-    known, labels = docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out)
-    words = toxicity.learn_words(known, labels)
-    weights = toxicity.learn_weights(known, labels, words=words)
+    labelled = toxicity.labelled_sample(docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
+    words = toxicity.learn_words(labelled)
+    weights = toxicity.learn_weights(labelled, words)
     return toxicity.toxicity(docs, weights, words=words).select("doc_id", held_out.alias("held_out"), "score", "predicted", "clauses")
 
 

@@ -8,7 +8,6 @@ each language in it, is greatest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +25,8 @@ SAMPLE_PER_LANGUAGE = 3000
 SLICE = 1 << 20  # characters handled at once
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
-PREDICTIONS = "doc_id long, lang_pred string, score double, shares map<string,double>"
+LEAST_FIT = 0.0  # of a text in known languages; see language_shares
+PREDICTIONS = "doc_id long, lang_pred string, score double, shares map<string,double>, fit double"
 
 
 @dataclass(frozen=True)
@@ -89,14 +88,15 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
-def segment_scores(text: str, model: LanguageModel) -> np.ndarray:
-    """Log-likelihood of each segment (rows) in each language (columns)."""
-    found = []
+def segment_scores(text: str, model: LanguageModel) -> tuple[np.ndarray, int]:
+    """Log-likelihood of each segment (rows) in each language (columns), and the number of trigrams."""
+    found, trigrams = [], 0
     for part in slices(text):
         bins = trigram_bins(part)
+        trigrams += len(bins)
         if len(bins):
             found.append(np.add.reduceat(model.log_likelihood[bins], np.arange(0, len(bins), SEGMENT), axis=0))
-    return np.concatenate(found) if found else np.zeros((1, len(model.languages)), np.float32)
+    return np.concatenate(found) if found else np.zeros((1, len(model.languages)), np.float32), trigrams
 
 
 def proportions(scores: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,8 +115,8 @@ def proportions(scores: np.ndarray, starts: np.ndarray, allowed: np.ndarray) ->
     return shares, np.add.reduceat(np.log(evidence) + best[:, 0], starts)
 
 
-def select_languages(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each document's language shares over its best set: from all languages that wrote at
+def select_languages(scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's language shares over its best set and the log-likelihood of that: from all languages that wrote at
     least half a segment, the rarest goes as long as the penalised likelihood grows."""
     scores = scores.astype(np.float64)
     sizes = np.diff(np.append(starts, len(scores)))
@@ -133,53 +133,58 @@ def select_languages(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         better = open_ & (new_fit + penalty >= fit_now)
         allowed[better], shares[better], fit_now[better] = fewer[better], new_shares[better], new_fit[better]
         open_ = better & (allowed.sum(axis=1) > 1)
-    return shares
+    return shares, fit_now
 
 
 def language_shares(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``lang_pred`` (the language with the largest share),
-    ``score`` (that share) and ``shares`` (of every language in its set).
+    ``score`` (that share), ``shares`` (of every language in its set) and ``fit``: by how much a trigram's
+    log-likelihood in those languages exceeds that in random bins. It is low for texts in other
+    languages and for random letters, however many languages the text mixes.
 
-    Null texts and texts without letters are ``und`` with score 0 and no shares. Texts are read
-    whole. Ids may be null or repeated; each row is judged by itself.
+    Null texts and texts without letters are ``und`` with score 0, no shares and a null fit. So are all texts if the
+    model knows no language. Texts are read whole. Ids may be null or repeated; each row is judged by itself.
     """
-    if not model.languages:
-        raise ValueError("the model knows no language: no labelled row had both text and language")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(ids: list, scores: list[np.ndarray]) -> pa.RecordBatch:
+    def judge(ids: list, scores: list[np.ndarray | None], counts: list[int]) -> pa.RecordBatch:
         names = shared.value.languages
         real = [k for k, s in enumerate(scores) if s is not None]
         langs: list[str] = [UNDETERMINED] * len(ids)
         best = np.zeros(len(ids))
         maps: list[list] = [[] for _ in ids]
+        fits: list[float | None] = [None] * len(ids)
         if real:
             own = [scores[k] for k in real]
             starts = np.cumsum([0, *map(len, own[:-1])])
-            for k, row in zip(real, select_languages(np.concatenate(own), starts), strict=True):
+            shares, likelihoods = select_languages(np.concatenate(own), starts)
+            for k, row, likelihood in zip(real, shares, likelihoods.tolist(), strict=True):
+                fits[k] = likelihood / counts[k] + float(np.log(BINS)) if counts[k] else 0.0
                 top = int(row.argmax())
                 langs[k], best[k] = names[top], min(1.0, row[top])
                 maps[k] = [(names[j], float(row[j])) for j in np.flatnonzero(row > 0)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(langs), pa.array(best), pa.array(maps, pa.map_(pa.string(), pa.float64()))],
-            names=["doc_id", "lang_pred", "score", "shares"],
+            [pa.array(ids, pa.int64()), pa.array(langs), pa.array(best), pa.array(maps, pa.map_(pa.string(), pa.float64())), pa.array(fits, pa.float64())],
+            names=["doc_id", "lang_pred", "score", "shares", "fit"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list = []
-        scores: list = []
+        ids, scores, counts = [], [], []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py() or ""
+                lettered = shared.value.languages and any(map(str.isalpha, text))
+                own, trigrams = segment_scores(text, shared.value) if lettered else (None, 0)
                 ids.append(doc_id)
-                scores.append(segment_scores(text, shared.value) if LETTER.search(text) else None)
-                held += 1 + (len(scores[-1]) if scores[-1] is not None else 0)
+                scores.append(own)
+                counts.append(trigrams)
+                held += 1 + (len(own) if own is not None else 0)
                 if held > 20_000:
-                    yield judge(ids, scores)
-                    ids, scores, held = [], [], 0
+                    yield judge(ids, scores, counts)
+                    ids, scores, counts, held = [], [], [], 0
         if ids:
-            yield judge(ids, scores)
+            yield judge(ids, scores, counts)
 
     return docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text").mapInArrow(run, PREDICTIONS)
 

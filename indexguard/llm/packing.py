@@ -32,8 +32,8 @@ SCHEMA = pa.schema([
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
 ])
 
-# Words whose ids a worker remembers; beyond it, it forgets them all and starts anew.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers, in some 40 MB; beyond it, it forgets them all and starts anew.
+REMEMBERED_WORDS = 250_000
 # Bytes of ids that a worker gathers before it hands rows to Spark.
 BATCH_BYTES = 8_000_000
 
@@ -51,7 +51,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
         self.marks = {m: self._one(m) for m in ".,;:!?" if self._one("word" + m) == self._one("word") + self._one(m)}
 

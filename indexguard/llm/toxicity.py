@@ -7,8 +7,8 @@ insult or a threat personal. Each kind of clause that remains has a weight, the
 a text with such a clause is toxic, learnt from labelled texts.
 
 The words listed here are not all insults there are. Others are learnt from labelled texts, as
-words that toxic texts hold far more often than clean ones. A single one proves little, so
-texts with one and with several of them are kinds of their own.
+words that toxic texts hold far more often than clean ones. They pass the same grammar. A single one
+proves little, so texts with one and with several of them are kinds of their own.
 """
 
 from __future__ import annotations
@@ -50,10 +50,10 @@ CLASSES = {
     for word in words
 }
 
-# The chain of rewrites over a clause's classes ("." is any other word).
+# The chain of rewrites over a clause's classes ("w" is a learnt insult, "." any other word).
 REWRITES = (
-    (re.compile(r"(?<=R)(.*)"), lambda m: m[1].replace("I", "q").replace("H", "q")),
-    (re.compile(r"N[^IHN]{0,3}[IH]"), lambda m: m[0][:-1] + "n"),
+    (re.compile(r"(?<=R)(.*)"), lambda m: re.sub("[IHw]", "q", m[1])),
+    (re.compile(r"N[^IHwN]{0,3}[IHw]"), lambda m: m[0][:-1] + "n"),
     (re.compile(r"H(?=[^IH]{0,4}Y)"), lambda m: "X"),
     (re.compile(r"I(?=[^IH]{0,4}Y)|(?<=Y)I|(?<=Y.)I|(?<=Y..)I|(?<=Y...)I"), lambda m: "T"),
 )
@@ -82,23 +82,33 @@ class Clause:
     kind: str
 
 
-def automaton() -> ahocorasick.Automaton:
+def automaton(words: frozenset[str] = frozenset()) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for word in (*INSULTS, *THREATS):
+    for word in (*INSULTS, *THREATS, *words):
         found.add_word(word, len(word))
     found.make_automaton()
     return found
 
 
-def clause_kind(clause: str) -> str | None:
-    """The gravest kind that the grammar finds in a clause (in lower case)."""
-    classes = "".join(CLASSES.get(w.replace("’", "'"), ".") for w in WORD.findall(clause))
+def clause_classes(clause: str, words: frozenset[str] = frozenset()) -> tuple[str, frozenset[str]]:
+    """What the grammar makes of a clause (in lower case), a class for each word, and the learnt words
+    that are neither negated nor reported in it."""
+    said = [w.replace("’", "'") for w in WORD.findall(clause)]
+    classes = "".join(CLASSES.get(w) or ("w" if w in words else ".") for w in said)
     for pattern, rewrite in REWRITES:
         classes = pattern.sub(rewrite, classes)
+    return classes, frozenset(w for w, kind in zip(said, classes, strict=True) if kind == "w")
+
+
+def clause_kind(clause: str, words: frozenset[str] = frozenset()) -> str | None:
+    """The gravest kind that the grammar finds in a clause (in lower case)."""
+    classes, learnt = clause_classes(clause, words)
+    if len(learnt) > 1:
+        classes += "W"
     return next((kind for kind in PRIORS if kind in classes), None)
 
 
-def matched_clauses(text: str, search: ahocorasick.Automaton) -> Iterator[Clause]:
+def matched_clauses(text: str, search: ahocorasick.Automaton, words: frozenset[str] = frozenset()) -> Iterator[Clause]:
     """The clauses with an insult or a threat, in the order of the text. Places are those of
     the text in lower case."""
     text = text.lower()
@@ -112,27 +122,31 @@ def matched_clauses(text: str, search: ahocorasick.Automaton) -> Iterator[Clause
             start -= 1
         end = CLAUSE_END.search(text, after)
         done = end.start() if end else len(text)
-        if kind := clause_kind(text[start:done]):
+        if kind := clause_kind(text[start:done], words):
             yield Clause(start, done, kind)
 
 
-def learnt_kind(text: str, words: frozenset[str]) -> str:
-    """The kind of a text by the learnt words that it holds, or nothing."""
-    found = len(words.intersection(WORD.findall(text.lower()))) if words else 0
-    return "W" if found > 1 else "w" * found
+def text_kinds(text: str, search: ahocorasick.Automaton, words: frozenset[str]) -> str:
+    """A letter for each matched clause. Different learnt words in several clauses count as in one."""
+    found = list(matched_clauses(text, search, words))
+    kinds = "".join(c.kind for c in found)
+    if kinds.count("w") > 1 and "W" not in kinds:
+        lower = text.lower()
+        learnt = frozenset().union(*(clause_classes(lower[c.start : c.end], words)[1] for c in found if c.kind == "w"))
+        kinds += "W" * (len(learnt) > 1)
+    return kinds
 
 
 def clauses(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: frozenset[str] = frozenset()
 ) -> DataFrame:
-    """One row per document: ``doc_id`` and ``clauses``, a letter for each matched clause and
-    then one for the learnt ``words``, if it holds any."""
+    """One row per document: ``doc_id`` and ``clauses``, a letter for the kind of each matched clause,
+    with ``words`` as further insults."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = automaton()
+        search = automaton(words)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            kinds = ["".join(c.kind for c in matched_clauses(t, search)) + learnt_kind(t, words) for t in texts]
+            kinds = [text_kinds(text or "", search, words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kinds, pa.string())], names=["doc_id", "clauses"])
 
     return docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text").mapInArrow(run, MATCHES)
@@ -145,40 +159,33 @@ def gravest(kinds: str) -> F.Column:
     return found
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[DataFrame, DataFrame]:
-    """About ``sample`` labelled documents, chosen by a hash of the id, and all labels that are not null."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The ``text`` and ``toxic`` of about ``sample`` labelled documents (``doc_id``, ``toxic`` 0 or 1), chosen by a
+    hash of the id. Null labels are left out; of several labels of a document the greatest counts.
+
+    The chosen ids are so few that every task gets them, and only the chosen texts are written.
+    """
+    known = labels.where("toxic is not null and doc_id is not null")
     rate = F.lit(float(sample)) / F.greatest(known.select(F.count("*")).scalar(), F.lit(1))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    chosen = docs.where(chance < rate).select("doc_id", "text").join(known.where(chance < rate), "doc_id", "left_semi")
-    return chosen, known
+    chosen = known.where(chance < rate).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
 
 
-def learn_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> frozenset[str]:
-    """Words that mark toxic texts and are in no fixed class, from about ``sample`` labelled
-    documents. Only these words come back to the driver."""
-    chosen, known = labelled_sample(docs, labels, sample)
+def learn_words(labelled: DataFrame) -> frozenset[str]:
+    """Words that mark toxic texts and are in no fixed class, from a labelled sample. Only these words come back to the driver."""
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD.pattern}"), F.lit(0)))
-    held = chosen.join(known, "doc_id").select("toxic", F.explode(F.concat(F.array(F.lit("")), found)).alias("word"))
-    counts = held.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).checkpoint()
-    every = counts.where("word = ''").select(F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean"))
-    often = F.col("toxic") * F.col("all_clean") >= LEAST_ODDS * (F.col("clean") + 0.5) * F.col("all_toxic")
-    marks = counts.where((F.col("word") != "") & (F.col("toxic") >= LEAST_TEXTS)).crossJoin(F.broadcast(every)).where(often)
-    return frozenset(r.word for r in marks.select("word").collect()) - CLASSES.keys()
-
-
-def learn_weights(
-    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, words: frozenset[str] = frozenset()
-) -> dict[str, float]:
-    """The chance of toxicity for each kind of clause, from about ``sample`` labelled documents
-    (``doc_id``, ``toxic`` 0 or 1), chosen by a hash of the id. Null labels are left out.
-    A handful of rows comes back to the driver."""
-    chosen, known = labelled_sample(docs, labels, sample)
-    counts = (
-        clauses(chosen, words=words).join(known, "doc_id")
-        .groupBy(gravest("clauses").alias("kind"))
-        .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-    )
+    held = labelled.select("toxic", F.explode(found).alias("word"))
+    counts = held.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    all_toxic, all_clean = (labelled.select(F.sum(x)).scalar() for x in (F.col("toxic"), 1 - F.col("toxic")))
+    often = F.col("toxic") * all_clean >= LEAST_ODDS * (F.col("clean") + 0.5) * all_toxic
+    return frozenset(r.word for r in counts.where((F.col("toxic") >= LEAST_TEXTS) & often).select("word").collect()) - CLASSES.keys()
+
+
+def learn_weights(labelled: DataFrame, words: frozenset[str] = frozenset()) -> dict[str, float]:
+    """The chance of toxicity for each kind of clause, from a labelled sample. A handful of rows comes back to the driver."""
+    found = clauses(labelled, "toxic", words=words).withColumnRenamed("doc_id", "toxic")
+    counts = found.groupBy(gravest("clauses").alias("kind")).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     seen = {r.kind: (r.texts, r.toxic) for r in counts.collect()}
     weights = {}
     for kind, prior in {**PRIORS, NO_CLAUSE: PRIOR_NO_CLAUSE}.items():

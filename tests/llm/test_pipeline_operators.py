@@ -113,7 +113,7 @@ def test_word_tokenizer_equals_the_whole_text():
     from tokenizers import Tokenizer
 
     plain, quick = Tokenizer.from_file(jobs.word_tokenizer()), packing.WordTokenizer(jobs.word_tokenizer())
-    for text in ("", "  It's  the ÉCOLE,\tΟΔΟΣ 12a b c\x1cd", "é ́x ﬁ １２ 漢字かな İstanbul don't 'S", "a b​c 🙂🙂 --x-- ﻿"):
+    for text in ("", "a<|endoftext|>b <|startoftext|> c <|end", "  It's  the ÉCOLE,\tΟΔΟΣ 12a b c\x1cd", "é ́x ﬁ １２ 漢字かな İstanbul don't 'S", "a b​c 🙂🙂 --x-- ﻿"):
         assert quick.ids(text) == array.array("I", plain.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
@@ -193,8 +193,20 @@ def test_languages_of_odd_rows(spark):
     found = languages.language_shares(docs, languages.fit(docs)).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: r.lang_pred for r in found if r.doc_id in (3, 4, 5, 8)} == {3: "und", 4: "und", 5: "und", 8: "fr"}
-    with pytest.raises(ValueError, match="no language"):
-        languages.language_shares(docs, languages.fit(docs.limit(0)))
+    signs = spark.createDataFrame([(1, "½ ② ४२ _ 🙂"), (2, "½ a")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred != "und" for r in languages.language_shares(signs, languages.fit(docs)).collect()} == {1: False, 2: True}
+    unknown = languages.language_shares(docs, languages.fit(docs.limit(0))).collect()
+    assert len(unknown) == docs.count() and {(r.lang_pred, r.score, r.fit) for r in unknown} == {("und", 0.0, None)}
+
+
+def test_fit_tells_known_languages_from_others(documents):
+    """Made-up texts: three known languages in equal parts fit as well as one, random letters do not."""
+    longest = {r.lang: r.text for r in documents.orderBy("n_chars").where("n_chars > 1500 and n_chars < 2500").collect() if r.lang}
+    rng = random.Random(2)
+    babel = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(3, 9))) for _ in range(300))
+    docs = documents.sparkSession.createDataFrame([(1, longest["de"] + longest["fr"] + longest["es"]), (2, babel)], "doc_id long, text string")
+    fit = {r.doc_id: r.fit for r in languages.language_shares(docs, languages.fit(documents)).collect()}
+    assert fit[1] > 3 and fit[2] < languages.LEAST_FIT
 
 
 def shingle_set(text):

@@ -209,12 +209,24 @@ def test_clause_grammar(clause, kind):
     assert toxicity.clause_kind(clause) == kind
 
 
+def test_learnt_insults_pass_the_grammar(spark):
+    """Made-up insults: two of them weigh more than one, and less when negated or reported."""
+    words = frozenset(["grumbold", "snarfel"])
+    said = ["du grumbold snarfel", "ein grumbold hier. noch ein snarfel", "ein grumbold", "du bist kein grumbold", "sie sagte grumbold, snarfel", "nichts"]
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    rows = toxicity.toxicity(docs, {**toxicity.PRIORS, toxicity.NO_CLAUSE: 0.02}, words=words).orderBy("doc_id").collect()
+    assert [r.clauses for r in rows] == ["W", "wwW", "w", "n", "q", ""]
+    assert [r.predicted for r in rows] == [1, 1, 0, 0, 0, 0]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "Nice. You idiot! IDIOTIC idiots-like"), (2, None), (3, ""), (None, "x" * 100_000), (1, "You idiot")],
         "doc_id long, text string",
     )
-    weights = toxicity.learn_weights(docs, spark.createDataFrame([(9, None)], "doc_id long, toxic long"))
+    unlabelled = toxicity.labelled_sample(docs, spark.createDataFrame([(9, None)], "doc_id long, toxic long"))
+    assert toxicity.learn_words(unlabelled) == frozenset()
+    weights = toxicity.learn_weights(unlabelled)
     assert weights == {**toxicity.PRIORS, toxicity.NO_CLAUSE: toxicity.PRIOR_NO_CLAUSE}
     rows = toxicity.toxicity(docs, weights).collect()
     assert len(rows) == 5 and sorted(r.predicted for r in rows) == [0, 0, 0, 1, 1]
