@@ -9,8 +9,8 @@ banded alignment of their shingle sequences.
 Equal texts are one to begin with. Texts that share a sketch are compared in blocks of
 bounded size, and texts that are already linked are not compared again, which leaves at most
 one link per text. A sketch whose texts outgrow a block is dealt into several, which are
-mostly joined through one another. Where they are not, its other texts are compared with the
-one that has most links, as copies are often near their original only.
+partly joined through one another. All its texts are also compared with the one that has most
+links, as copies are often near their original only.
 
 Of those that still stand apart, similar ones share one of their rarest shingles, since they differ
 in too few to avoid it. Only texts that share one with another group then meet all such texts of the
@@ -20,7 +20,7 @@ sketch, in blocks spread over the tasks. A passage that many texts hold is not r
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +141,14 @@ def link_block(members: list[tuple[int, int, np.ndarray]], least: float) -> Iter
                 root[find(i)] = find(j)
 
 
+def link_hub(members: list[tuple[int, int, np.ndarray]], least: float) -> Iterator[tuple[int, int]]:
+    """Links between a hub and the members (node, hub, shingles) that are similar to it."""
+    hub = next((own for node, group, own in members if node == group), None)
+    for node, group, own in members:
+        if node != group and aligned_similarity(own, hub, least) >= least:
+            yield group, node
+
+
 def word_hashes(text: str) -> Column:
     return F.transform(F.filter(F.split(text, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
 
@@ -159,10 +167,10 @@ def sketched_texts(rows: DataFrame, sketches: int) -> DataFrame:
     return worded.mapInArrow(run, "doc_id long, node long, keys array<long>")
 
 
-def link_blocks(rows: DataFrame, blocks: DataFrame, least: float) -> DataFrame:
+def link_blocks(rows: DataFrame, blocks: DataFrame, least: float, link: Callable = link_block) -> DataFrame:
     """Links (``a``, ``b``) between similar texts of the same block. ``blocks`` has a row for
     each text in a block: ``block``, ``member`` (node, doc_id) and ``group``, which texts that
-    are linked already share."""
+    are linked already share, or the hub that ``link_hub`` compares them with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
@@ -172,10 +180,10 @@ def link_blocks(rows: DataFrame, blocks: DataFrame, least: float) -> DataFrame:
             numbers = (batch.column(k).to_pylist() for k in range(3))
             for block, node, group, own in zip(*numbers, batch.column(3), strict=True):
                 if block != last:
-                    found += link_block(gathered, least)
+                    found += link(gathered, least)
                     gathered, last = [], block
                 gathered.append((node, group, shingles(own.values.to_numpy())))
-        found += link_block(gathered, least)
+        found += link(gathered, least)
         a, b = zip(*found, strict=True) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -236,23 +244,18 @@ def split_sketches(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(split.where("other_texts > 0"), "key")
 
 
-def blocks_with_hubs(split: DataFrame, links: DataFrame) -> DataFrame:
-    """Blocks of the texts that are not linked to their sketch's hub, the text with most links,
-    each with the hub."""
+def blocks_with_hubs(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts of crowded sketches in blocks, each with the sketch's hub, the text with most links. Sketches
+    of the same copies mostly have the same hub, which then meets each text once."""
     ends = links.select(F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(F.count("*").alias("links"))
     hubs = (
-        split.join(ends, F.col("member.node") == F.col("end"), "left")
+        crowded.join(ends, F.col("member.node") == F.col("end"), "left")
         .groupBy("key")
-        .agg(
-            F.max_by(F.struct("member", "group"), F.struct(F.coalesce("links", F.lit(0)), "member")).alias("hub"),
-            F.count("*").alias("texts"),
-        )
+        .agg(F.max_by("member", F.struct(F.coalesce("links", F.lit(0)), "member")).alias("hub"))
     )
-    others = split.select("key", "member", "group").join(hubs, "key").where("group != hub.group")
-    every = F.sequence(F.lit(0).cast("long"), parts("texts", BLOCK) - 1)
-    return others.select("key", dealt("texts", BLOCK).alias("part"), "member", "group").unionByName(
-        hubs.select("key", F.explode(every).alias("part"), "hub.member", "hub.group")
-    ).select(F.xxhash64("key", "part").alias("block"), "member", "group")
+    met = crowded.join(hubs, "key").select("hub", dealt("texts", BLOCK).alias("part"), "member")
+    both = met.select("hub", "part", F.explode(F.array("member", "hub")).alias("member")).distinct()
+    return both.select(F.xxhash64("hub.node", "part").alias("block"), "member", F.col("hub.node").alias("group"))
 
 
 def blocks_of_all_pairs(split: DataFrame) -> DataFrame:
@@ -299,7 +302,7 @@ def texts_near_other_groups(texts: DataFrame, least: float) -> DataFrame:
             rare = np.concatenate(found) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(rare)], names=["node", "group", "shingle"])
 
-    rare = worded.mapInArrow(rarest, "node long, group long, shingle long").checkpoint()
+    rare = worded.mapInArrow(rarest, "node long, group long, shingle long")
     several = rare.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     return rare.join(several, "shingle", "left_semi").select("node").distinct()
 
@@ -348,24 +351,23 @@ def texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
 def linked_groups(docs: DataFrame, sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The groups (``node``, ``group``) of the texts of ``docs`` (``doc_id``, ``text``) that are linked to
     others. Texts of crowded sketches are picked out once, for all later comparisons."""
-    members = sketch_members(sketched)
+    members = sketch_members(sketched).checkpoint()
     links = link_blocks(normalised(docs), dealt_blocks(members), least).checkpoint()
-    groups = connected_groups(links)
-    crowded = members.where(F.col("texts") > BLOCK).select("key", "member").checkpoint()
-    split = split_sketches(crowded, groups).checkpoint()
-    if split.isEmpty():
-        return groups
-    texts = texts_of(split.select("member.*").distinct(), docs).checkpoint()
-    links = links.unionByName(link_blocks(texts, blocks_with_hubs(split, links), least)).checkpoint()
+    crowded = members.where(F.col("texts") > BLOCK)
+    if crowded.isEmpty():
+        return connected_groups(links)
+    texts = texts_of(crowded.select("member.*").distinct(), docs).checkpoint()
+    links = links.unionByName(link_blocks(texts, blocks_with_hubs(crowded, links), least, link_hub)).checkpoint()
     groups = connected_groups(links)
 
-    apart = split_sketches(crowded, groups).select(F.col("member.node").alias("node"), "group").distinct()
-    near = texts_near_other_groups(texts.join(apart, "node"), least).checkpoint()
-    if near.isEmpty():
+    split = split_sketches(crowded.select("key", "member"), groups).checkpoint()
+    if split.isEmpty():
         return groups
-    remaining = crowded.join(near, F.col("member.node") == F.col("node"), "left_semi")
-    further = link_blocks(texts, blocks_of_all_pairs(split_sketches(remaining, groups)), least)
-    return connected_groups(links.unionByName(further).checkpoint())
+    apart = split.select(F.col("member.node").alias("node"), "group").distinct()
+    near = texts_near_other_groups(texts.join(apart, "node"), least)
+    remaining = split.select("key", "member").join(near, F.col("member.node") == F.col("node"), "left_semi")
+    further = link_blocks(texts, blocks_of_all_pairs(split_sketches(remaining, groups)), least).checkpoint()
+    return groups if further.isEmpty() else connected_groups(links.unionByName(further))
 
 
 def near_copy_groups(
