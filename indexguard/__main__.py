@@ -5,7 +5,8 @@
     python -m indexguard export   --tables DIR --out DIR [--as-of YYYY-MM-DD] [--now HH:MM]
 
 ``--tables`` holds ``{table}.parquet`` for every input table; ``--out`` receives
-``status/``, ``report/`` and ``violations/``. The run date defaults to today.
+``status/``, ``report/`` and ``violations/`` (offending rows, the feed and the client's extract). The run date defaults to today.
+``--suite KEY`` runs one suite of the day only, for example the import runs'.
 ``--feed DIR`` reads the corporate-action feed from the landed CSV files in that folder
 instead of the ``ca_feed_lines`` table.
 """
@@ -17,8 +18,9 @@ import datetime as dt
 
 from indexguard.config import RunClock
 from indexguard.plans import report
+from indexguard.plans.suites import SUITES
 from indexguard.session import build_session
-from indexguard.sources.feed import read_feed_files
+from indexguard.sources.feed import landed_lines
 from indexguard.sources.tables import Tables
 
 
@@ -32,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--feed", help="folder of landed corporate-action feed files")
+    parser.add_argument("--suite", choices=[suite.key for suite in SUITES])
     parser.add_argument("--as-of", type=_date, default=dt.date.today())
     parser.add_argument("--now", default="16:30", help="run time on the run date, HH:MM")
     parser.add_argument("--start", type=_date)
@@ -41,12 +44,13 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     tables = Tables.parquet(spark, args.tables)
-    if args.feed:
-        tables = tables.with_frames({"ca_feed_lines": read_feed_files(spark, args.feed)})
+    if args.feed and args.command != "daily":
+        tables = tables.with_frames({"ca_feed_lines": landed_lines(spark, args.feed)})
     out = args.out.rstrip("/")
     clock = RunClock.at(args.as_of, args.now)
     if args.command == "daily":
-        result = report.daily_status_report(tables, clock, f"{out}/status", f"{out}/report")
+        chosen = [suite for suite in SUITES if args.suite in (None, suite.key)]
+        result = report.daily_run(tables, clock, out, args.feed, chosen)
     elif args.command == "export":
         result = report.violations_export(tables, clock, f"{out}/violations")
     else:

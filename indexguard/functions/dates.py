@@ -36,6 +36,12 @@ def previous_weekday(d: Column) -> Column:
     return F.date_sub(d, F.when(dow == 2, 3).when(dow == 1, 2).otherwise(1))
 
 
+def next_weekday(d: Column) -> Column:
+    """The weekday after ``d``: Friday, Saturday and Sunday all give Monday."""
+    wd = F.weekday(d)
+    return F.date_add(d, F.when(wd >= 4, 7 - wd).otherwise(1))
+
+
 def t_minus_1(d: Column) -> Column:
     """The SQL form of T-1: three days back on Monday, otherwise one (Sunday gives Saturday)."""
     return F.date_sub(d, F.when(F.dayofweek(d) == 2, 3).otherwise(1))

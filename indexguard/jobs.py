@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from indexguard.config import SAMPLE_CLOCK
 from indexguard import __version__, config
-from indexguard.operators import attributes
+from indexguard.operators import attributes, history
 from indexguard.operators.universe import index_members
 from indexguard.plans import corporate_actions as ca
 from indexguard.plans import import_runs as ir
 from indexguard.plans import refdata as rd
-from indexguard.plans import report, suites
+from indexguard.plans import ageing, report, suites
 from indexguard.plans import sectors as sec
 from indexguard.plans import timespans as ts
 from indexguard.sources import feed
@@ -72,6 +72,10 @@ def weekday_ca_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ir.weekday_ca_baseline(_tables(spark, data_dir).import_runs, SAMPLE_CLOCK)
 
 
+def ca_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ir.ca_volume_history(_tables(spark, data_dir).import_runs, SAMPLE_CLOCK)
+
+
 def daily_ca_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ir.daily_ca_totals(_tables(spark, data_dir).import_runs)
 
@@ -316,6 +320,15 @@ def upcoming_member_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.upcoming_member_actions(t.index_timespans, t.timespan_members, t.ca_actions, AS_OF)
 
 
+def notice_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ca.notice_ledger(t.ca_feed_lines, t.characteristics, AS_OF)
+
+
+def clean_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.clean_attribute_history(_tables(spark, data_dir).characteristics)
+
+
 # Sector reconciliation ------------------------------------------------------------
 
 
@@ -340,6 +353,16 @@ def sector_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_mismatch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ageing.sector_mismatch_periods(t.provider_sectors, t.index_timespans, t.timespan_members, t.characteristics, AS_OF)
+
+
+def qc_issue_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age of every reference-data issue over the weekdays of the sample backfill."""
+    return ageing.issue_ageing(_tables(spark, data_dir), report.weekdays(BACKFILL_START, BACKFILL_END))
+
+
 # Suites, report and history -------------------------------------------------------
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from indexguard import config
 from indexguard.config import RunClock
-from indexguard.functions.dates import date_lit, midnight, previous_weekday_of, three_weekday_horizon, ts_lit
+from indexguard.functions.dates import date_lit, midnight, next_weekday, previous_weekday_of, three_weekday_horizon, ts_lit
 from indexguard.functions.predicates import contains_any, valid_on
 from indexguard.operators.attributes import versions
 from indexguard.operators.business_days import calendar_holidays, shift_business_days
 from indexguard.operators.ordering import latest_per_key, null_last_key
 from indexguard.operators.universe import index_members
-from indexguard.sources.feed import feed_rows
+from indexguard.sources.feed import feed_date_of, feed_rows
 
 DIVIDEND_FIELDS = [
     ("gross_distribution_rate", "gross_amount"),
@@ -43,6 +43,48 @@ def business_day_shift(actions: DataFrame, chars: DataFrame, n: int = config.NOT
     return shift_business_days(dates, calendar_holidays(chars, calendar_id), n)
 
 
+def noticed_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows of confirmed mergers, takeovers, demergers and delistings."""
+    return feed.where(
+        (F.col("Status") == "confirmed")
+        & (
+            contains_any(F.col("CorpActionType"), config.NOTICE_TYPE_WORDS)
+            | contains_any(F.col("CorpActionCategory"), config.NOTICE_CATEGORY_WORDS)
+        )
+    )
+
+
+def with_notice_date(rows: DataFrame, chars: DataFrame, lead_days: int, calendar_id: int) -> DataFrame:
+    """Adds ``notice_date``, ``lead_days`` business days before ``EffectiveDate``."""
+    shifted = shift_business_days(
+        rows.select(F.col("EffectiveDate").alias("d")), calendar_holidays(chars, calendar_id), lead_days
+    ).select(F.col("d").alias("EffectiveDate"), F.col("d_minus").alias("notice_date"))
+    return rows.join(shifted, "EffectiveDate", "left")
+
+
+def notice_ledger(
+    lines: DataFrame, chars: DataFrame, as_of: dt.date, lead_days: int = config.NOTICE_LEAD_DAYS,
+    calendar_id: int = config.INDEX_CALENDAR_ID,
+) -> DataFrame:
+    """Whether each noticed action of the feed history was flagged on its notice date, missed, or is still to come.
+
+    The daily check reads a weekday's file on the next weekday, its run day. ``first_run``, ``last_run`` and ``n_runs`` tell
+    on which run days up to ``as_of`` an action was seen. A moved effective date makes another action.
+    """
+    feed_date = feed_date_of(F.col("path"))
+    read = lines.where((F.weekday(feed_date) < 5) & (next_weekday(feed_date) <= date_lit(as_of)))
+    seen = (
+        noticed_rows(feed_rows(read))
+        .groupBy("ISIN", "RIC", "CorpActionType", "EffectiveDate")
+        .agg(F.collect_set(next_weekday(F.col("feed_date"))).alias("runs"))
+    )
+    state = F.when(F.array_contains("runs", F.col("notice_date")), "flagged").when(F.col("notice_date") > date_lit(as_of), "upcoming")
+    return with_notice_date(seen, chars, lead_days, calendar_id).select(
+        "ISIN", "RIC", "CorpActionType", "EffectiveDate", "notice_date", F.array_min("runs").alias("first_run"),
+        F.array_max("runs").alias("last_run"), F.size("runs").cast("bigint").alias("n_runs"), state.otherwise("missed").alias("state"),
+    )
+
+
 def notice_schedule(
     lines: DataFrame, chars: DataFrame, as_of: dt.date, lead_days: int = config.NOTICE_LEAD_DAYS,
     calendar_id: int = config.INDEX_CALENDAR_ID,
@@ -50,17 +92,9 @@ def notice_schedule(
     """Confirmed mergers, takeovers, demergers and delistings from the previous weekday's
     feed, with the notice date ``lead_days`` business days before they take effect.
     ``Send_notice_today = 'Yes'`` rows are the notices due on the run date."""
-    feed = feed_rows(lines).where(F.col("feed_date") == date_lit(previous_weekday_of(as_of)))
-    wanted = (F.col("Status") == "confirmed") & (
-        contains_any(F.col("CorpActionType"), config.NOTICE_TYPE_WORDS)
-        | contains_any(F.col("CorpActionCategory"), config.NOTICE_CATEGORY_WORDS)
-    )
-    rows = feed.where(wanted)
-    shifted = shift_business_days(
-        rows.select(F.col("EffectiveDate").alias("d")), calendar_holidays(chars, calendar_id), lead_days
-    ).select(F.col("d").alias("EffectiveDate"), F.col("d_minus").alias("notice_date"))
+    read = feed_date_of(F.col("path")) == date_lit(previous_weekday_of(as_of))
     return (
-        rows.join(shifted, "EffectiveDate", "left")
+        with_notice_date(noticed_rows(feed_rows(lines.where(read))), chars, lead_days, calendar_id)
         .select(
             "ISIN",
             "RIC",
@@ -359,6 +393,18 @@ SELECT DISTINCT f.ISIN, f.RIC, f.ConstituentName, f.CorpActionType, f.EffectiveD
   CASE WHEN s.d_minus = DATE '2026-08-12' THEN 'Yes' ELSE 'No' END AS Send_notice_today
 FROM feed f LEFT JOIN shift s ON s.d = f.EffectiveDate"""
 
+NOTICE_LEDGER_SQL = f"""{_FEED_PARSED},
+feed AS (SELECT *, feed_date + CASE WHEN isodow(feed_date) = 5 THEN 3 ELSE 1 END AS run_day FROM t
+  WHERE fields_ok AND EffectiveDate IS NOT NULL AND isodow(feed_date) <= 5
+  AND Status = 'confirmed' AND (coalesce(contains(CorpActionType, 'merger'), false)
+    OR coalesce(contains(CorpActionType, 'takeover'), false) OR coalesce(contains(CorpActionType, 'demerger'), false)
+    OR coalesce(contains(CorpActionCategory, 'delist'), false))),
+dates AS (SELECT EffectiveDate AS d FROM feed), {_BUSINESS_DAYS}
+SELECT f.ISIN, f.RIC, f.CorpActionType, f.EffectiveDate, s.d_minus AS notice_date, min(run_day)::DATE AS first_run,
+  max(run_day)::DATE AS last_run, count(DISTINCT run_day) AS n_runs,
+  CASE WHEN coalesce(bool_or(run_day = s.d_minus), false) THEN 'flagged' WHEN s.d_minus > DATE '2026-08-12' THEN 'upcoming' ELSE 'missed' END AS state
+FROM feed f LEFT JOIN shift s ON s.d = f.EffectiveDate WHERE run_day <= DATE '2026-08-12' GROUP BY 1, 2, 3, 4, 5"""
+
 CA_FEED_REJECT_SUMMARY_SQL = f"""{_FEED_PARSED}
 SELECT path, feed_date, CASE WHEN NOT fields_ok THEN 'field_count' ELSE 'bad_effective_date' END AS reason,
   count(*) AS n_lines, min(line_no) AS first_line_no

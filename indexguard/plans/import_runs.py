@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexguard import config
@@ -167,6 +167,32 @@ def ca_volume_anomalies(
     return flagged.unionByName(fallback)
 
 
+def ca_volume_history(
+    runs: DataFrame, clock: RunClock, history_days: int = config.BASELINE_HISTORY_DAYS, z_max: float = config.VOLUME_Z_THRESHOLD
+) -> DataFrame:
+    """Every weekday's corporate-action volume against the weekdays of its own trailing ``history_days``, itself
+    included: the baseline figures, ``z`` and whether it is ``unusual``.
+
+    A day whose counts are all NULL is tested as 0 but is in no baseline. Only one row per day meets in the window.
+    """
+    days = (
+        distinct_runs(runs.where(F.col("end_time") <= ts_lit(clock.now)))
+        .withColumn("run_date", F.to_date("end_time"))
+        .where(is_weekday(F.col("run_date")))
+        .groupBy("run_date")
+        .agg(F.sum("no_of_cas").alias("known_cas"))
+    )
+    trailing = Window.orderBy(F.unix_date("run_date")).rangeBetween(-history_days, 0)
+    z = F.when(F.col("std_cas") != 0, (F.col("total_cas") - F.col("mean_cas")) / F.col("std_cas"))
+    return days.select(
+        "run_date",
+        F.coalesce("known_cas", F.lit(0)).cast("bigint").alias("total_cas"),
+        F.count("known_cas").over(trailing).alias("n_days"),
+        F.avg("known_cas").over(trailing).cast("double").alias("mean_cas"),
+        F.stddev_samp("known_cas").over(trailing).cast("double").alias("std_cas"),
+    ).withColumn("z", z).withColumn("unusual", F.coalesce(F.abs("z") > z_max, F.lit(False)))
+
+
 def daily_ca_totals(runs: DataFrame) -> DataFrame:
     """Per calendar date of ``end_time`` over the whole log: runs, summed ``no_of_cas``
     (NULL when all NULL) and whether it is a weekday."""
@@ -276,6 +302,14 @@ _BASELINE_DAYS = """days AS (
   WHERE isodow(end_time) <= 5
   GROUP BY 1 HAVING sum(no_of_cas) IS NOT NULL)"""
 
+CA_VOLUME_HISTORY_SQL = """WITH r AS (SELECT DISTINCT * FROM import_runs WHERE end_time <= TIMESTAMP '2026-08-12 16:30:00'),
+d AS (SELECT CAST(end_time AS DATE) AS run_date, sum(no_of_cas)::BIGINT AS known FROM r WHERE isodow(end_time) <= 5 GROUP BY 1),
+b AS (SELECT d.run_date, coalesce(any_value(d.known), 0)::BIGINT AS total_cas, count(p.known) AS n_days,
+    avg(p.known)::DOUBLE AS mean_cas, stddev_samp(p.known)::DOUBLE AS std_cas
+  FROM d JOIN d p ON p.run_date BETWEEN d.run_date - 365 AND d.run_date GROUP BY 1),
+z AS (SELECT *, CASE WHEN std_cas <> 0 THEN (total_cas - mean_cas) / std_cas END AS z FROM b)
+SELECT *, coalesce(abs(z) > 2.0, false) AS unusual FROM z"""
+
 WEEKDAY_CA_BASELINE_SQL = f"""WITH {_BASELINE_DAYS}
 SELECT count(*) AS n_days, avg(total_cas)::DOUBLE AS mean_cas, stddev_samp(total_cas)::DOUBLE AS std_cas FROM days"""
 

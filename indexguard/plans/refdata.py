@@ -242,8 +242,8 @@ def incomplete_fixing_identifiers(
     keep_null_exchange: bool = True,
 ) -> DataFrame:
     """Common stocks fixed in recent rebalances of the selected clients that miss any
-    required identifier, looked up as of the run date. A listing with no exchange is
-    reported unless ``keep_null_exchange`` is false."""
+    required identifier, looked up as of the run date. Each issuer on the security's listings
+    counts. A listing with no exchange is reported unless ``keep_null_exchange`` is false."""
     owners = (
         timespans.where(F.col("client_id").isin(list(clients)) & F.col("variation_id").isNotNull())
         .select("variation_id", "client_id")
@@ -252,7 +252,7 @@ def incomplete_fixing_identifiers(
     rows = (
         fixing.where((F.col("fixing_date") >= F.lit(since)) & ~F.col("variation_id").isin(list(excluded_variations)))
         .join(owners, "variation_id")
-        .join(common_stock_listings(instruments).select("listing_id", "issuer_id"), "listing_id")
+        .join(common_stock_listings(instruments).select("security_id", "issuer_id").distinct(), "security_id")
         .select("client_id", "variation_id", "fixing_date", "security_id", "listing_id", "issuer_id")
         .distinct()
     )
@@ -262,11 +262,10 @@ def incomplete_fixing_identifiers(
     excluded = F.col("stock_exchange_id").isin(list(excluded_exchanges))
     keep = ~F.coalesce(excluded, F.lit(False)) if keep_null_exchange else ~excluded
     values = [a.out for a in FIXING_ISSUER_ATTRS + FIXING_SECURITY_ATTRS + FIXING_LISTING_ATTRS]
-    # The input rows are distinct and the issuer follows from the listing, so the expanded
-    # rows are distinct without a final DISTINCT.
+    # Two issuers of a security can have the same values.
     return wide.where(keep & _any_null(values)).select(
         "client_id", "variation_id", "fixing_date", "security_id", "listing_id", *values
-    )
+    ).distinct()
 
 
 def _weighted_common_stock_members(timespans, members, instruments, as_of, types, client_id=None):
@@ -572,7 +571,7 @@ INCOMPLETE_FIXING_IDENTIFIERS_SQL = f"""WITH owners AS (SELECT DISTINCT variatio
   WHERE client_id IN (9, 12, 20, 31, 32) AND variation_id IS NOT NULL),
 base AS (SELECT o.client_id, f.variation_id, f.fixing_date, f.security_id, f.listing_id, i.issuer_id
   FROM fixing_members f JOIN owners o USING (variation_id)
-  JOIN instruments i ON i.listing_id = f.listing_id AND i.security_type = 'Common Stock'
+  JOIN (SELECT DISTINCT security_id, issuer_id FROM instruments WHERE security_type = 'Common Stock') i USING (security_id)
   WHERE f.fixing_date >= DATE '2026-07-01' AND f.variation_id NOT IN (1441, 2039, 2152)),
 c AS (SELECT * FROM characteristics WHERE {_VALID_T})
 SELECT DISTINCT * FROM (

@@ -71,9 +71,11 @@ def record_suite(tables: Tables, clock: RunClock, suite: su.Suite, status_dir: s
     return True
 
 
-def run_suites(tables: Tables, clock: RunClock, status_dir: str, suites=su.SUITES) -> list[str]:
-    """Run each suite and write its status document. Returns the keys of the suites that failed."""
-    return [suite.key for suite in suites if not record_suite(tables, clock, suite, status_dir)]
+def run_suites(tables: Tables, clock: RunClock, status_dir: str, suites=su.SUITES, parallel_jobs: int = 4) -> list[str]:
+    """Run the suites, several at once, and write their status documents. Returns the keys of those that failed."""
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        succeeded = list(pool.map(lambda suite: record_suite(tables, clock, suite, status_dir), suites))
+    return [suite.key for suite, good in zip(suites, succeeded, strict=True) if not good]
 
 
 def expected_suites(dates: DataFrame) -> DataFrame:
@@ -109,8 +111,34 @@ def grade(text) -> F.Column:
 def daily_status_report(tables: Tables, clock: RunClock, status_dir: str, report_dir: str | None = None) -> DataFrame:
     """The daily entry point: run all suites for ``clock``, write their status documents,
     then grade every entry into one report (written to ``report_dir`` when given)."""
-    spark = tables.spark
     run_suites(tables, clock, status_dir)
+    return graded_report(tables.spark, clock, status_dir, report_dir)
+
+
+def daily_run(
+    tables: Tables, clock: RunClock, out_dir: str, landing_dir: str | None = None, suites=su.SUITES, parallel_jobs: int = 4
+) -> DataFrame:
+    """The whole day: every suite with all that it leaves, and the graded report.
+
+    With ``landing_dir`` the corporate-action feed is read from its landed files alone, and all of
+    them are loaded first. Below ``out_dir`` the run writes ``violations/`` (the offending rows, the typed feed and its
+    quarantine, the client's extract), ``status/`` and ``report/``. Small files give a warning and rejected lines are set aside; neither stops the
+    run. Running again replaces the same rows.
+    """
+    out = out_dir.rstrip("/")
+    if landing_dir:
+        lines = feed.landed_lines(tables.spark, landing_dir)
+        feed.load_feed(lines, f"{out}/violations/feed", f"{out}/violations/feed_rejects", by_file=True)
+        for small in feed.landed_file_sizes(tables.spark, landing_dir).where("undersized").collect():
+            log.warning("feed file %s has only %.1f KB", small.path, small.size_kb)
+        tables = tables.with_frames({"ca_feed_lines": lines})
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(lambda suite: run_suite(tables, clock, suite, f"{out}/status", f"{out}/violations"), suites))
+    return graded_report(tables.spark, clock, f"{out}/status", f"{out}/report")
+
+
+def graded_report(spark: SparkSession, clock: RunClock, status_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Every entry of the date's status documents with its severity, written to ``report_dir`` when given."""
     statuses = readable_status(spark, status_dir).where(F.col("as_of") == date_lit(clock.as_of))
     dates = spark.range(1).select(date_lit(clock.as_of).alias("as_of"))
     report = fill_missing_suites(expected_suites(dates), statuses).select(
@@ -297,7 +325,7 @@ def write_further_files(
     if suite == su.CORPORATE_ACTIONS:
         last_day = date_lit(previous_weekday_of(clock.as_of))
         lines = tables.ca_feed_lines.where(feed.feed_date_of(F.col("path")) == last_day)
-        feed.load_feed(lines, f"{out_dir}/feed", f"{out_dir}/feed_rejects")
+        feed.load_feed(lines, f"{out_dir}/feed", f"{out_dir}/feed_rejects", by_file=True)
         for small in feed.feed_file_audit(lines).where("undersized").select("path", "size_kb").collect():
             log.warning("feed file %s has only %.1f KB", small.path, small.size_kb)
         extract = ca.client_extract(found["late_corporate_actions"])

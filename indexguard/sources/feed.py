@@ -9,6 +9,8 @@ verbatim (``NA``, leading zeros and empty strings included).
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -45,6 +47,23 @@ def read_feed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv
     )
 
 
+def relative_path(path: Column, landing_dir: str) -> Column:
+    """A file's path below the landing folder."""
+    root = urlsplit(landing_dir).path.rstrip("/") + "/"
+    return F.substr(path, F.instr(path, root) + F.lit(len(root)))
+
+
+def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The lines of all files at any depth below the landing folder as ``(path, line_no, line)``, with paths relative
+    to it. Only a newline ends a line."""
+    files = spark.read.option("recursiveFileLookup", True).text(landing_dir, wholetext=True)
+    path = relative_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), landing_dir)
+    body = F.regexp_replace("value", r"\n\z", "")
+    return files.select(path.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def feed_date_of(path: Column) -> Column:
     """The ``yyyy-MM-dd`` date in a feed file name."""
     return F.try_to_date(F.regexp_extract(path, FEED_DATE_PATTERN, 1), "yyyy-MM-dd")
@@ -108,31 +127,34 @@ def feed_reject_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
+def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str, by_file: bool = False) -> None:
     """Write the typed feed table and the quarantine table, partitioned by feed date.
 
-    With dynamic partition overwrite, reloading some days replaces only those days. Each
-    loaded day also gets a row without a path in both tables, so that a corrected file
-    clears its day's old rejects. Read the tables with ``loaded_feed`` and ``loaded_rejects``.
+    With dynamic partition overwrite, reloading some days replaces only those days. ``by_file`` also partitions by
+    file, so that a file delivered again replaces its own rows only. Either way, loading the same lines twice doubles
+    nothing. Each loaded day or file also gets a row without a line number in both tables, so that a corrected one
+    clears its old rejects. Read the tables with ``loaded_feed`` and ``loaded_rejects``.
     """
-    days = lines.select(feed_date_of(F.col("path")).alias("feed_date")).distinct()
-    parsed = parsed_lines(lines).unionByName(days, allowMissingColumns=True).cache()
-    loaded = F.col("path").isNull()
+    keys = ["feed_date", "file"] if by_file else ["feed_date"]
+    parsed = parsed_lines(lines).withColumn("file", F.col("path"))
+    loads = lines.select(feed_date_of(F.col("path")).alias("feed_date"), F.col("path").alias("file")).select(*keys).distinct()
+    parsed = parsed.unionByName(loads, allowMissingColumns=True).cache()
+    loaded = F.col("line_no").isNull()
     try:
         (
             parsed.where(loaded | F.col("reason").isNull())
-            .select(*FEED_COLUMNS)
+            .select(*dict.fromkeys([*FEED_COLUMNS, *keys]))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
+            .partitionBy(*keys)
             .parquet(feed_dir)
         )
         (
             parsed.where(loaded | F.col("reason").isNotNull())
-            .select("path", "line_no", "line", "reason", "feed_date")
+            .select("path", "line_no", "line", "reason", *keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
+            .partitionBy(*keys)
             .parquet(rejects_dir)
         )
     finally:
@@ -141,13 +163,13 @@ def load_feed(lines: DataFrame, feed_dir: str, rejects_dir: str) -> None:
 
 def loaded_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The typed feed table that ``load_feed`` wrote."""
-    rows = spark.read.parquet(feed_dir).where(F.col("path").isNotNull())
+    rows = spark.read.parquet(feed_dir).where(F.col("line_no").isNotNull())
     return rows.withColumn("feed_date", F.col("feed_date").cast("date")).select(*FEED_COLUMNS)
 
 
 def loaded_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
     """The quarantine table that ``load_feed`` wrote."""
-    return spark.read.parquet(rejects_dir).where(F.col("path").isNotNull()).select("path", "line_no", "line", "reason")
+    return spark.read.parquet(rejects_dir).where(F.col("line_no").isNotNull()).select("path", "line_no", "line", "reason")
 
 
 def feed_file_audit(lines: DataFrame, min_kb: float = config.FEED_MIN_KB) -> DataFrame:
@@ -167,14 +189,25 @@ def feed_file_audit(lines: DataFrame, min_kb: float = config.FEED_MIN_KB) -> Dat
     )
 
 
-def landed_file_sizes(spark: SparkSession, landing_dir: str, pattern: str = "*.csv", min_kb: float = config.FEED_MIN_KB) -> DataFrame:
-    """The same audit straight from the landing folder, from file lengths only."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(landing_dir)
-    size_kb = F.col("length") * F.lit(config.FEED_KB_PER_BYTE)
+def landed_file_sizes(spark: SparkSession, landing_dir: str, min_kb: float = config.FEED_MIN_KB) -> DataFrame:
+    """The same audit of the files at any depth below a landing folder, from their lengths only. ``path`` is relative
+    to the folder; empty files and names without a date count too.
+
+    The files are listed by the store's own interface, since Spark's readers pass over empty ones.
+    """
+    store = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = store.Path(landing_dir)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while listed.hasNext():
+        status = listed.next()
+        found.append((status.getPath().toUri().getPath(), status.getLen()))
+    size_kb = F.col("size_bytes") * F.lit(config.FEED_KB_PER_BYTE)
+    files = spark.createDataFrame(found, "path string, size_bytes bigint").withColumn("path", relative_path(F.col("path"), landing_dir))
     return files.select(
         "path",
-        feed_date_of(F.col("path")).alias("feed_date"),
-        F.col("length").alias("size_bytes"),
+        feed_date_of(F.substring_index("path", "/", -1)).alias("feed_date"),
+        "size_bytes",
         size_kb.alias("size_kb"),
         (size_kb < min_kb).alias("undersized"),
     )

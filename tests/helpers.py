@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 YEAR_SIGN = re.compile(r"^\+\d{5}-\d{2}-\d{2}$")
 
 SQL_MODULES = [
+    "indexguard.plans.ageing",
+    "indexguard.operators.history",
     "indexguard.plans.import_runs",
     "indexguard.plans.timespans",
     "indexguard.plans.refdata",

@@ -97,7 +97,12 @@ def test_landed_file_sizes_flag_small_files(spark, scratch):
     from indexguard.sources.feed import landed_file_sizes
 
     _land_files(f"{scratch}/landing")
-    sizes = {r.path.rsplit("/", 1)[1]: r for r in landed_file_sizes(spark, f"{scratch}/landing").collect()}
+    os.makedirs(f"{scratch}/landing/deep/er")
+    open(f"{scratch}/landing/deep/er/empty 2026-08-33.csv", "w").close()
+    sizes = {r.path: r for r in landed_file_sizes(spark, f"{scratch}/landing").collect()}
+    assert len(sizes) == 3
+    empty = sizes["deep/er/empty 2026-08-33.csv"]
+    assert (empty.feed_date, empty.size_bytes, empty.undersized) == (None, 0, True)
     small = sizes["corporateactions-2026-08-11.csv"]
     assert small.size_bytes == os.path.getsize(f"{scratch}/landing/corporateactions-2026-08-11.csv")
     assert small.undersized and small.feed_date == dt.date(2026, 8, 11)
@@ -123,6 +128,27 @@ def test_landed_file_stream_loads_new_files_once(spark, scratch):
     assert sorted(r.reason for r in rejects.collect()) == ["bad_effective_date", "bad_effective_date", "field_count"]
 
 
+def test_a_file_delivered_again_replaces_its_own_rows(spark, scratch):
+    import os
+
+    from indexguard.sources.feed import landed_lines, load_feed, loaded_feed, loaded_rejects
+
+    landing, folders = f"{scratch}/landing/a b+c", (f"{scratch}/feed", f"{scratch}/rejects")
+    _land_files(landing)
+    lines_read = landed_lines(spark, f"{scratch}/landing")
+    assert {r.path for r in lines_read.select("path").distinct().collect()} == {f"a b+c/{name}" for name in os.listdir(landing)}
+
+    def counts():
+        load_feed(landed_lines(spark, f"{scratch}/landing"), *folders, by_file=True)
+        return loaded_feed(spark, folders[0]).count(), loaded_rejects(spark, folders[1]).count()
+
+    first = counts()
+    assert counts() == first and first[0] > 1
+    with open(f"{landing}/corporateactions-2026-08-11.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(FEED[:2]) + "\n")
+    assert counts() == (2, 0)
+
+
 def test_a_corrected_file_clears_its_old_rejects(spark, scratch):
     from indexguard.sources.feed import load_feed, loaded_feed, loaded_rejects
 
