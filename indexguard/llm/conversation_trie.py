@@ -5,69 +5,110 @@ conversation only, and a count-min sketch of the beginnings proves that of nearl
 counts once occurs once, and so does all that follows. Such tails become rows where they are read.
 Only beginnings that may be shared are shuffled and grouped exactly.
 
-A beginning is known by 128 bits, the exclusive or of a hash of each turn with its position.
-Running values within a conversation are taken in blocks of turns and carried from block to
-block, so a conversation may have any number of turns.
+A beginning is known by 128 bits, a polynomial in the hashes of its turns. Two parts of a conversation
+can be hashed apart and joined, so one of any length is spread over tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 4096  # turns of a conversation, and conversation ids, that are handled at once
+BLOCK = 4096  # conversation ids that are written together
+BATCH = 10_000
 SKETCH_ROWS = 2
 CELLS_PER_TURN = 8
 MOST_CELLS = 2**24  # in each row of the sketch: one byte in a task, one bit in the finished sketch
 PART = 2**16  # cells of the sketch that are merged at once
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+MASK = 2**64 - 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 NODE = ["depth", "high", "low"]
 SCREENED = "conv_id long, depth long, high long, low long, above_high long, above_low long, bytes long, last boolean, tail_from long"
 
 
-def running(
-    rows: DataFrame, order: list[Column], values: dict[str, Column], fold: Callable[[Column], Column], combine: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Adds for each name the values folded over a conversation's rows up to each row and its ties, by ``block`` and then ``order``."""
-    inside = Window.partitionBy("conv_id", "block").orderBy(*order)
-    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy("conv_id", "block").agg(*[fold(value).alias(name) for name, value in values.items()])
-    earlier = totals.select(
-        F.col("conv_id").alias("own"), F.col("block").alias("own_block"), *[fold(F.col(name)).over(before).alias(f"{name}_before") for name in values]
-    ).where(" or ".join(f"{name}_before is not null" for name in values))
-    here = rows.select("*", *[fold(value).over(inside).alias(name) for name, value in values.items()])
-    joined = here.join(earlier, (F.col("conv_id") == F.col("own")) & (F.col("block") == F.col("own_block")), "left")
-    carried = {name: combine(F.col(name), F.coalesce(f"{name}_before", F.lit(0))) for name in values}
-    return joined.withColumns(carried).select(*rows.columns, *values)
+def follow(state: tuple, conv: int, first: int, second: int) -> tuple:
+    """The state (conversation, depth, high, low) after one more turn."""
+    before = state[1:] if state[0] == conv else (0, 0, 0)
+    return conv, before[0] + 1, (before[1] * FACTORS[0] + first) & MASK, (before[2] * FACTORS[1] + second) & MASK
+
+
+def joined_states(before: tuple, after: tuple) -> tuple:
+    """The state over two parts of a conversation, from that over each part alone."""
+    conv, turns, *own = after
+    lanes = [(b * pow(f, turns, MASK + 1) + o) & MASK for b, f, o in zip(before[2:], FACTORS, own, strict=True)]
+    return conv, before[1] + turns, *lanes
+
+
+def turns_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
 def beginnings(turns: DataFrame) -> DataFrame:
     """Each turn's ``depth``, the node of the beginning that it ends (``high``, ``low``), the node above, the
-    ``bytes`` of its text and whether it is the ``last`` of its conversation."""
+    ``bytes`` of its text and whether it is the ``last`` of its conversation.
+
+    All turns are range-sorted by conversation, so a long conversation lies in several tasks one after the other. One row per
+    task, on its first and last conversation, tells where the next task goes on.
+    """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    at = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
+    order = ["conv_id", "at", "first", "second"]
     known = turns.where("conv_id is not null").select(
-        F.col("conv_id").cast("long").alias("conv_id"), at.alias("at"), F.floor(at / BLOCK).alias("block"),
+        F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("at"),
         F.xxhash64(F.lit(1), role, text).alias("first"), F.xxhash64(F.lit(2), role, text).alias("second"),
         F.octet_length(text).cast("long").alias("bytes"),
     )
-    numbered = known.withColumn("tie", F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("at", "first", "second")))
-    order = [F.col("tie")]
-    placed = running(numbered, order, {"depth": F.lit(1).cast("long")}, F.sum, lambda a, b: a + b)
-    hashed = placed.withColumns({"first": F.xxhash64("depth", "first"), "second": F.xxhash64("depth", "second")})
-    lanes = {"high": F.col("first"), "low": F.col("second")}
-    found = running(hashed, order, lanes, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    sizes = placed.groupBy("conv_id").agg(F.max("depth").alias("turns"))
-    return found.join(sizes, "conv_id").select(
-        "conv_id", *NODE, F.col("high").bitwiseXOR(F.col("first")).alias("above_high"),
-        F.col("low").bitwiseXOR(F.col("second")).alias("above_low"), "bytes", (F.col("depth") == F.col("turns")).alias("last"),
-    )
+    placed = known.repartitionByRange(*order).sortWithinPartitions(*order).drop("at").checkpoint()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, opening = (None, 0, 0, 0), None
+        for conv, first, second, _ in turns_in(batches):
+            state = follow(state, conv, first, second)
+            opening = conv if opening is None else opening
+        if opening is not None:
+            found = (TaskContext.get().partitionId(), opening, state[0], state[1], str(state[2]), str(state[3]))
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in found], names=["task", "opening", "closing", "turns", "high", "low"])
+
+    schema = "task long, opening long, closing long, turns long, high string, low string"
+    parts = sorted(placed.mapInArrow(summarise, schema).collect())
+    starts, state = {}, (None, 0, 0, 0)
+    for part, following in zip(parts, [*parts[1:], None], strict=False):
+        starts[part.task] = (state, following.opening if following else None)
+        own = (part.closing, part.turns, int(part.high), int(part.low))
+        state = joined_states(state, own) if state[0] == part.opening == part.closing else own
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, following = starts.get(TaskContext.get().partitionId(), ((None, 0, 0, 0), None))
+        rows, waiting = [], None
+        for conv, first, second, size in turns_in(batches):
+            if waiting:
+                rows.append((*waiting, waiting[0] != conv))
+            if len(rows) >= BATCH:
+                yield numbered(rows)
+                rows = []
+            above = state[2:] if state[0] == conv else (0, 0)
+            state = follow(state, conv, first, second)
+            waiting = (*state, *above, size)
+        if waiting:
+            rows.append((*waiting, waiting[0] != following))
+        yield numbered(rows)
+
+    return placed.mapInArrow(number, SCREENED.replace(", tail_from long", ""))
+
+
+def numbered(rows: list[tuple]) -> pa.RecordBatch:
+    conv, depth, *lanes, size, last = zip(*rows, strict=True) if rows else [()] * 8
+    signed = [pa.array(np.array(lane, np.uint64).view(np.int64)) for lane in lanes]
+    columns = [pa.array(conv, pa.int64()), pa.array(depth, pa.int64()), *signed, pa.array(size, pa.int64()), pa.array(last, pa.bool_())]
+    return pa.RecordBatch.from_arrays(columns, names=["conv_id", *NODE, "above_high", "above_low", "bytes", "last"])
 
 
 def cells(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -202,9 +243,10 @@ def prefix_trie(turns: DataFrame, without_turns: DataFrame | None = None, most_c
     none = F.lit(None).cast("long")
     credited = shared.select("conv_id", *NODE, F.lit(0).cast("long").alias("saving"), F.lit(0).cast("long").alias("leaf")).unionByName(
         credits.select("conv_id", "depth", none.alias("high"), none.alias("low"), "saving", "leaf")
-    ).withColumn("block", -F.floor(F.col("depth") / BLOCK))
-    below = running(
-        credited, [F.col("depth").desc()], {"saved_tokens": F.col("saving"), "n_leaves": F.col("leaf")}, F.sum, lambda a, b: a + b
+    )
+    deeper = Window.partitionBy("conv_id").orderBy(F.col("depth").desc())
+    below = credited.select(
+        *NODE, F.sum("saving").over(deeper).alias("saved_tokens"), F.sum("leaf").over(deeper).alias("n_leaves")
     ).where("high is not null")
     sums = below.groupBy(*NODE).agg(F.sum("saved_tokens").alias("saved_tokens"), F.sum("n_leaves").alias("n_leaves"))
 
@@ -218,8 +260,8 @@ def prefix_trie(turns: DataFrame, without_turns: DataFrame | None = None, most_c
     single = {"n_convs": F.lit(1), "n_children": (~F.col("last")).cast("long"), "n_leaves": F.lit(1), "saved_tokens": F.lit(0)}
     alone = tails.select("*", *[value.cast("long").alias(name) for name, value in single.items()], own_end.alias("ends_sha256"))
     hung = alone.where("depth = tail_from").join(parents, is_parent, "left").withColumn("parent_conv_id", F.coalesce("parent_conv_id", "conv_id"))
-    deeper = alone.where("depth > tail_from").withColumn("parent_conv_id", F.col("conv_id"))
+    rest = alone.where("depth > tail_from").withColumn("parent_conv_id", F.col("conv_id"))
 
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
     ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
-    return exact.select(*columns, ends).unionByName(hung.select(*columns, "ends_sha256")).unionByName(deeper.select(*columns, "ends_sha256"))
+    return exact.select(*columns, ends).unionByName(hung.select(*columns, "ends_sha256")).unionByName(rest.select(*columns, "ends_sha256"))

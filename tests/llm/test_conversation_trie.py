@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from indexguard.llm import conversation_trie
 from indexguard.llm.conversation_trie import prefix_trie
@@ -69,11 +70,17 @@ def test_shared_beginnings(spark, cells):
     assert nodes(prefix_trie(turns, empty, most_cells=cells)) == plain_trie(rows, [900, 901])
 
 
-def test_long_conversations_are_carried_over_blocks(spark, monkeypatch):
-    """Two copies of a made-up conversation of many blocks, one of which goes on."""
-    monkeypatch.setattr(conversation_trie, "BLOCK", 4)
-    rows = [(conv, turn, "user", str(turn % 7)) for conv in (1, 2, 30) for turn in range(30 + conv)]
-    assert nodes(prefix_trie(spark.createDataFrame([(*r, "") for r in rows], SCHEMA))) == plain_trie(rows)
+def test_long_conversations_lie_in_several_tasks(spark):
+    """Copies of a made-up conversation, some of which go on, each over more than one of eight tasks."""
+    rows = [(conv, turn, "user", str(turn % 7)) for conv in (1, 2, 30) for turn in range(100 + conv)]
+    turns = spark.createDataFrame([(*r, "") for r in rows], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = conversation_trie.beginnings(turns)
+        assert found.select(F.spark_partition_id().alias("task"), "conv_id").distinct().count() > 5
+        assert nodes(prefix_trie(turns)) == plain_trie(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_without_conversations(spark):
