@@ -13,4 +13,4 @@ Layers:
 * ``jobs`` - one callable per named job, taking ``(spark, data_dir)``.
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

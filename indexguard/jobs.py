@@ -24,7 +24,7 @@ from indexguard.plans import sectors as sec
 from indexguard.plans import timespans as ts
 from indexguard.sources import feed
 from indexguard.session import work_dir
-from indexguard.sources.tables import Tables
+from indexguard.sources.tables import Tables, files_version
 from indexguard.streaming import event_state, feed_loader, late_actions, run_monitor
 from indexguard.streaming.common import table_stream
 
@@ -37,6 +37,11 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.parquet(spark, data_dir)
 
 
+def _work(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job over these tables keeps its results. Replaced files lead to a new folder."""
+    return work_dir(spark, job, data_dir, files_version(spark, data_dir), __version__)
+
+
 # Import-run health ---------------------------------------------------------------
 
 
@@ -251,7 +256,7 @@ def price_config_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ca_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed and quarantine tables from the raw lines; returns the feed table."""
-    work = work_dir(spark, "feed", data_dir, __version__)
+    work = _work(spark, "feed", data_dir)
     feed.load_feed(_tables(spark, data_dir).ca_feed_lines, f"{work}/feed", f"{work}/rejects")
     return feed.loaded_feed(spark, f"{work}/feed")
 
@@ -367,7 +372,7 @@ def qc_issue_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suite_job(spark: SparkSession, data_dir: str, suite) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir, __version__)
+    work = _work(spark, "daily", data_dir)
     rows = report.run_suite(_tables(spark, data_dir), SAMPLE_CLOCK, suite, f"{work}/status", f"{work}/violations")
     return rows.orderBy("entry").select("check_name", "label", "text")
 
@@ -397,12 +402,12 @@ def qc_fix_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir, __version__)
+    work = _work(spark, "daily", data_dir)
     return report.daily_status_report(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status", f"{work}/report")
 
 
 def violations_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir, __version__)
+    work = _work(spark, "daily", data_dir)
     return report.violations_export(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/violations")
 
 
@@ -412,26 +417,26 @@ BACKFILL_END = config.SAMPLE_AS_OF
 
 
 def checks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "backfill", data_dir, __version__)
+    work = _work(spark, "backfill", data_dir)
     return report.checks_backfill(_tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status")
 
 
 def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded report rows of every weekday of the sample backfill."""
-    work = work_dir(spark, "backfill", data_dir, __version__)
+    work = _work(spark, "backfill", data_dir)
     return report.backfill_report(
         _tables(spark, data_dir), BACKFILL_START, BACKFILL_END, f"{work}/status", f"{work}/report")
 
 
 def status_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved status history of the daily run over the sample tables (written first if absent)."""
-    work = work_dir(spark, "daily", data_dir, __version__)
+    work = _work(spark, "daily", data_dir)
     report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
     return report.status_history(spark, f"{work}/status")
 
 
 def missing_suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "daily", data_dir, __version__)
+    work = _work(spark, "daily", data_dir)
     report.run_suites(_tables(spark, data_dir), SAMPLE_CLOCK, f"{work}/status")
     dates = spark.range(1).select(F.lit(SAMPLE_CLOCK.as_of).alias("as_of"))
     return report.missing_suite_status(spark, f"{work}/status", dates)
@@ -443,12 +448,12 @@ def missing_suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the run log into a run table keyed by id; merging the same extract again
     leaves the table unchanged."""
-    table_dir = f"{work_dir(spark, 'run-table', data_dir, __version__)}/runs"
+    table_dir = f"{_work(spark, 'run-table', data_dir)}/runs"
     return ir.merge_into_run_table(spark, _tables(spark, data_dir).import_runs, table_dir)
 
 
 def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    return work_dir(spark, f"stream-{job}", data_dir, __version__)
+    return _work(spark, f"stream-{job}", data_dir)
 
 
 def import_run_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

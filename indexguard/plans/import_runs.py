@@ -9,7 +9,6 @@ kept once by id.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -238,33 +237,23 @@ def run_status_spellings(runs: DataFrame) -> DataFrame:
 
 
 def merge_into_run_table(spark: SparkSession, extract: DataFrame, table_dir: str) -> DataFrame:
-    """Add the runs of ``extract`` whose id the run table under ``table_dir`` lacks; returns the table.
+    """Add the runs of ``extract`` whose id the run table in ``table_dir`` lacks; returns the table.
 
-    Rows with one id are identical, so known runs are left alone. New ones go to a folder of
-    their own, which counts once ``merges`` names it: a merge that broke off is never read, and
-    one that brings nothing new writes nothing. Merge one extract at a time.
+    The table is plain Parquet, partitioned by month of ``end_time``. Rows with one id are identical, so
+    known runs lie in the extract's months and are left alone. A merge that broke off is completed
+    by the next one, and one that brings nothing new writes nothing. Merge one extract at a time.
     """
-    new = distinct_runs(extract.select(*RUN_COLUMNS))
-    table = run_table(spark, table_dir)
+    new = distinct_runs(extract.select(*RUN_COLUMNS)).withColumn("run_month", F.trunc("end_time", "month"))
+    table = read_if_written(spark, table_dir)
     if table is not None:
-        # Ids rise with time, so a recent extract's range skips most of the table.
-        low, high = new.agg(F.min("id"), F.max("id")).first()
-        known = table.where(F.col("id").between(low, high) | F.col("id").isNull()).select(F.col("id").alias("known"))
+        first, last = new.agg(F.min("run_month"), F.max("run_month")).first()
+        months = F.col("run_month").between(F.lit(first), F.lit(last)) | F.col("run_month").isNull()
+        known = table.where(months).select(F.col("id").alias("known"))
         new = new.join(known, F.col("id").eqNullSafe(F.col("known")), "left_anti")
-    if new.isEmpty():
-        return new if table is None else table
-    part = uuid.uuid4().hex
-    new.write.parquet(f"{table_dir}/parts/{part}")
-    spark.range(0, 1, 1, 1).select(F.lit(part).alias("part")).write.mode("append").parquet(f"{table_dir}/merges")
-    return run_table(spark, table_dir)
-
-
-def run_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The runs of every finished merge, or ``None`` before the first."""
-    merges = read_if_written(spark, f"{table_dir}/merges")
-    if merges is None:
-        return None
-    return spark.read.parquet(*[f"{table_dir}/parts/{r.part}" for r in merges.collect()])
+    if not new.isEmpty():
+        new.repartition(F.to_date("end_time")).write.mode("append").partitionBy("run_month").parquet(table_dir)
+        table = spark.read.parquet(table_dir)
+    return (new if table is None else table).select(*RUN_COLUMNS)
 
 
 _RECENT = """recent AS (

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "import_runs",
@@ -109,3 +110,10 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in NOT_WRITTEN:
             return None
         raise
+
+
+def files_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files below a folder. It differs once one is replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(files.agg(digest).first()[0])

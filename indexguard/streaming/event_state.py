@@ -1,12 +1,9 @@
 """The provider event table kept current from arriving provider records.
 
-A streaming aggregation holds, per ``(provider_id, provider_event_id)``, the best
-record so far (latest time, then status, then ISIN; NULLs rank last) in the state
-store, so a late record with an older time changes nothing. Each micro-batch's
-updated keys are appended as one batch folder; the table's current row for a key is
-the one from its newest batch folder. A compaction writes the current table as a
-snapshot ``upto=N``; readers then take that snapshot plus only the batches after
-``N``, so reads stay proportional to the table, not to its history.
+Each micro-batch is reduced to the best record per ``(provider_id, provider_event_id)``
+(latest time, then status, then ISIN; NULLs rank last) and written as plain Parquet. The
+current row of an event is the best of its rows, so a late record with an older time changes
+nothing, a repeated batch changes nothing, and no state has to be kept between batches.
 """
 
 from __future__ import annotations
@@ -16,10 +13,8 @@ from pyspark.sql import functions as F
 
 from indexguard.operators.ordering import null_last_key
 from indexguard.streaming.common import drain, write_batch
-from indexguard.sources.tables import read_if_written
 
 KEY = ["provider_id", "provider_event_id"]
-EVENT_COLUMNS = KEY + ["isin", "status_id", "last_updated_at"]
 
 
 def best_records(updates: DataFrame) -> DataFrame:
@@ -34,58 +29,26 @@ def upsert_events(spark: SparkSession, updates: DataFrame, table_dir: str, check
     """Start upserting a stream of provider records into the event table."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        write_batch(best_records(batch), table_dir, batch_id)
 
     return (
-        best_records(updates)
-        .writeStream.outputMode("update")
-        .foreachBatch(process)
+        updates.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
-    if snapshot_dir is None:
-        return None, -1
-    snapshots = read_if_written(spark, snapshot_dir)
-    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
-    if upto is None:
-        return None, -1
-    return spark.read.parquet(f"{snapshot_dir}/upto={upto}"), upto
-
-
-def event_table(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """The current row of every event: the one from its newest batch folder, starting from
-    the latest snapshot when there is one."""
-    snapshot, upto = _latest_snapshot(spark, snapshot_dir)
-    rows = spark.read.parquet(table_dir).where(F.col("batch_id") > upto).select(*EVENT_COLUMNS, "batch_id")
-    if snapshot is not None:
-        rows = rows.unionByName(snapshot.select(*EVENT_COLUMNS).withColumn("batch_id", F.lit(upto).cast("int")),
-                                allowMissingColumns=False)
-    newest = F.max(F.struct("batch_id", *EVENT_COLUMNS[2:])).alias("r")
-    return rows.groupBy(*KEY).agg(newest).select(*KEY, *[F.col(f"r.{c}").alias(c) for c in EVENT_COLUMNS[2:]])
-
-
-def compact_event_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> int:
-    """Write the current table as snapshot ``upto=N`` (``N`` the newest batch folder) and
-    return ``N``; earlier folders stay in place but are no longer read."""
-    newest = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
-    _, upto = _latest_snapshot(spark, snapshot_dir)
-    if newest is None or newest <= upto:
-        return upto
-    current = event_table(spark, table_dir, snapshot_dir)
-    current.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={newest}")
-    return newest
+def event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current row of every event."""
+    return best_records(spark.read.parquet(table_dir))
 
 
 def upsert_available(spark: SparkSession, updates: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every record available now and return the event table. Call
-    :func:`compact_event_table` from time to time to keep reads short."""
+    """Apply every record available now and return the event table."""
     table_dir = f"{state_dir}/events"
     drain(upsert_events(spark, updates, table_dir, f"{state_dir}/_checkpoint"))
-    return event_table(spark, table_dir, f"{state_dir}/snapshots")
+    return event_table(spark, table_dir)
 
 
 CA_EVENT_STATE_UPSERT_SQL = """SELECT provider_id, provider_event_id,

@@ -178,7 +178,7 @@ def test_passing_suite_texts(spark):
     assert texts["Start/End duration > 10min"] == "CLEAR: all runs completed within 10 min"
 
 
-def test_merging_again_writes_nothing_and_unfinished_merges_are_not_read(spark, day_runs, scratch):
+def test_merging_again_writes_nothing_and_broken_merges_are_completed(spark, day_runs, scratch):
     def written():
         return sorted(str(p) for p in Path(scratch).rglob("*"))
 
@@ -188,8 +188,11 @@ def test_merging_again_writes_nothing_and_unfinished_merges_are_not_read(spark,
     before = written()
     assert ids(ir.merge_into_run_table(spark, day_runs, scratch)) == [1, 2, 3, 4, 5]
     assert written() == before
-    runs(spark, [(9, None, at("11:00:00"), 1, 1, 1, "success")]).write.parquet(f"{scratch}/parts/broken-off")
-    assert ids(ir.run_table(spark, scratch)) == [1, 2, 3, 4, 5]
+    later = [(9, None, dt.datetime(2026, 9, 1, 11), 1, 1, 1, "success"), (10, None, None, 1, 1, 1, "running")]
+    # a merge that broke off has written one of its two months
+    assert ids(ir.merge_into_run_table(spark, runs(spark, later[:1]), scratch)) == [1, 2, 3, 4, 5, 9]
+    for _ in range(2):
+        assert ids(ir.merge_into_run_table(spark, runs(spark, later), scratch)) == [1, 2, 3, 4, 5, 9, 10]
 
 
 def test_previous_run_in_a_crowded_minute_and_after_long_pauses(spark):

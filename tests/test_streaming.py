@@ -59,8 +59,6 @@ def test_event_table_equals_latest_record_per_event(spark, scratch, staged, sf00
     schema = spark.read.parquet(f"{sf001}/ca_updates.parquet").schema
     land(landing, staged, ["ca_updates-00.parquet"])
     event_state.upsert_available(spark, table_stream(spark, landing, "ca_updates", schema, 1), state)
-    # compact after the first file, so the second read combines a snapshot and newer batches
-    event_state.compact_event_table(spark, f"{state}/events", f"{state}/snapshots")
     land(landing, staged, ["ca_updates-01.parquet", "ca_updates-02.parquet"])
     table = event_state.upsert_available(spark, table_stream(spark, landing, "ca_updates", schema, 1), state)
     expected = latest_ca_update_per_event(spark.read.parquet(f"{sf001}/ca_updates.parquet")).drop("n_records")
@@ -94,7 +92,6 @@ def test_late_action_alerts_once_per_key_across_restarts(spark, scratch, staged,
 
     land(landing, staged, ["ca_updates-00.parquet"])
     run()
-    late_actions.compact_late_action_table(spark, state)
     land(landing, staged, ["ca_updates-01.parquet", "ca_updates-02.parquet"])
     table = run()
     batch = late_corporate_actions(t["ca_updates"], t["characteristics"], t["ca_actions"], t["index_timespans"],
@@ -104,6 +101,17 @@ def test_late_action_alerts_once_per_key_across_restarts(spark, scratch, staged,
     assert alerts.count() == alerts.select("isin", "action_name", "effective_date").distinct().count() == table.count()
 
 
+def test_jobs_read_a_replaced_file_again(spark, scratch, sf001):
+    from indexguard import jobs
+
+    updates = spark.read.parquet(f"{sf001}/ca_updates.parquet")
+    for part in (updates.where("status_id = 2"), updates.where("provider_id = 7")):
+        part.write.mode("overwrite").parquet(f"{scratch}/data/ca_updates.parquet")
+        expected = latest_ca_update_per_event(part).drop("n_records")
+        for _ in range(2):
+            assert spark_rows(jobs.ca_event_state_upsert(spark, f"{scratch}/data")) == spark_rows(expected)
+
+
 def test_table_stored_as_a_folder_streams_like_a_file(spark, scratch):
     from indexguard.streaming.common import table_stream
 
