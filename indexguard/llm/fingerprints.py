@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
@@ -85,58 +85,40 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
     return pairs.where(apart <= radius).select("query", "fingerprint", apart.alias("distance")).distinct()
 
 
-def edges_below(edges: list[int], value: Column) -> Column:
-    """How many of the sorted numbers are below the value, by binary search."""
-    top = (1 << 63) - 1
-    steps = [1 << k for k in reversed(range(len(edges).bit_length()))]
-    table = F.lit([*edges, *[top] * (sum(steps) + 1 - len(edges))])
-    return F.aggregate(
-        F.lit(steps), F.lit(0),
-        lambda at, step: at + F.when(F.element_at(table, at + step) < value, step).otherwise(0),
-    ) if edges else F.lit(0)
+def counts_within_radius(queries: DataFrame, fingerprints: DataFrame, **options) -> DataFrame:
+    """For each distinct ``fingerprint`` of the queries (as ``query``), how many stored rows lie within the
+    radius (``near``), equal ones included. Copies are counted before the search."""
+    stored = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("rows"))
+    pairs = within_radius(queries, stored, **options)
+    return pairs.join(stored, "fingerprint").groupBy("query").agg(F.sum("rows").alias("near"))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Adds ``next_id`` and ``next_text`` of the document that follows by descending ``doc_id``
-    (after the last: of the first).
+def compared_versions(rows: DataFrame, searched: Column) -> DataFrame:
+    """Fingerprints of each row's ``text`` and of its ``edited`` version, and how alike they are.
 
-    Ids are dealt over ranges, and the first document of each range is also sent to the end of
-    the range before it. A text is shuffled once. Ids are unique; a null id comes last.
+    ``row`` numbers the rows; ``next_row`` names the one that each is also compared with, so repeated
+    ``doc_id`` do no harm. Where ``searched`` (a condition on ``doc_id``) holds, ``near_documents`` counts the rows whose
+    fingerprints differ in at most three bits, the row itself included; elsewhere it is null. Null texts count as empty. An
+    empty table gives no rows. A very long text is counted in one task, but only its counts are shuffled.
     """
-    parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    quantiles = F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 100 * parts)
-    edges = sorted(set(docs.select(quantiles.alias("edges")).first().edges or []))
-    # Ranges count from the largest id; null ids are in the last.
-    below = F.when(F.col("doc_id").isNull(), len(edges) + 1).otherwise(len(edges) - edges_below(edges, F.col("doc_id")))
-    placed = docs.select("doc_id", "text", below.alias("range"))
-    heads = placed.groupBy("range").agg(F.max("doc_id").alias("head"))
-    every = Window.orderBy("range")
-    # One row per range: the range before it that has rows; for the first, the last.
-    before = heads.select(
-        "range", "head",
-        F.coalesce(F.lag("range").over(every), F.max("range").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before"),
+    text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited"))
+    versions = rows.select(
+        "row", "next_row", "doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        F.inline(F.array(*[F.struct(F.lit(k).alias("is_edited"), t.alias("text")) for k, t in ((False, text), (True, edited))])),
     )
-    guests = F.when(F.col("doc_id").eqNullSafe(F.col("head")), F.array(
-        F.struct(F.col("range").alias("at"), F.lit(False).alias("guest")),
-        F.struct(F.col("before").alias("at"), F.lit(True).alias("guest")),
-    )).otherwise(F.array(F.struct(F.col("range").alias("at"), F.lit(False).alias("guest"))))
-    rows = placed.join(F.broadcast(before), "range").select(
-        "doc_id", "text", F.inline(guests)
+    keys = ["row", "next_row", "doc_id", "n_chars", "edited_sha256"]
+    pairs = simhash(versions, [*keys, "is_edited"]).groupBy(*keys).agg(
+        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"),
+    ).checkpoint()
+    following = pairs.select(F.col("row").alias("following"), F.col("fingerprint").alias("next_fingerprint"))
+    compared = pairs.join(following, F.col("next_row") == F.col("following"), "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
-    line = Window.partitionBy("at").orderBy("guest", F.col("doc_id").desc_nulls_last())
-    return (
-        rows.withColumn("next_id", F.lead("doc_id").over(line))
-        .withColumn("next_text", F.lead("text").over(line))
-        .where("not guest")
-        .select("doc_id", "text", "next_id", "next_text")
-    )
-
-
-def with_edited_text(docs: DataFrame) -> DataFrame:
-    """Adds ``edited``: the text with its last third replaced by as much of the next document's
-    beginning (or all of it). Null texts count as empty."""
-    rows = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    size = F.length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.left("text", size - third), F.left("next_text", third))
-    return rows.select("doc_id", "text", "next_id", size.cast("long").alias("n_chars"), edited.alias("edited"))
+    searched = F.coalesce(searched, F.lit(False))
+    near = counts_within_radius(pairs.where(searched), pairs)
+    asked = compared.where(searched).join(near, F.col("fingerprint") == F.col("query"))
+    others = compared.where(~searched).withColumn("near_documents", F.lit(None).cast("long"))
+    return others.unionByName(asked.withColumnRenamed("near", "near_documents").drop("query"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexguard.llm import (
-    centroids, exact_copies, fingerprint_trie, fingerprints, languages, licences, mixing, near_copies, packing, secrets, toxicity, url_templates,
+    centroids, exact_copies, fingerprint_trie, languages, licences, mixing, near_copies, packing, secrets, toxicity, url_templates,
 )
 
 
@@ -77,27 +77,6 @@ def licences_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.licence_finds(table(spark, data_dir, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SimHash of each document and of its edited text, and how alike they and the next document are."""
-    edited = fingerprints.with_edited_text(table(spark, data_dir, "documents"))
-    versions = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(
-        F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
-        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")),
-    )))
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
-    found = fingerprints.simhash(versions, [*keys, "is_edited"])
-    pairs = found.groupBy(*keys).agg(
-        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"),
-    ).checkpoint()
-    following = pairs.select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("next_fingerprint"))
-    return pairs.join(following, F.col("next_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a third of the ids is held out of learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

@@ -92,34 +92,26 @@ def test_random_keys_of_every_encoding(spark, alphabet, size, least):
     assert found >= least if least else found <= 0.02
 
 
-def next_texts(texts):
-    order = sorted(texts, reverse=True)
-    return {a: b for a, b in zip(order, [*order[1:], order[0]], strict=True)}
-
-
-def test_fingerprints_of_edited_texts(spark, sf001, texts):
-    rows = {r.doc_id: r for r in jobs.document_fingerprints(spark, sf001).collect()}
-    assert set(rows) == set(texts)
-    same = {}
-    for i, following in next_texts(texts).items():
-        r, text = rows[i], texts[i]
-        third = len(text) // 3
-        edited = text[: len(text) - third] + texts[following][:third]
-        assert r.n_chars == len(text) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        for content, value in ((text, r.fingerprint), (edited, r.edited_fingerprint)):
-            assert same.setdefault(content, value) == value
-        assert r.near_next == 1 - ((r.fingerprint ^ rows[following].fingerprint) & (1 << 64) - 1).bit_count() / 64
-    apart = [(rows[i].near_edited, rows[i].near_next) for i, t in texts.items() if len(t) > 300 and t != texts[next_texts(texts)[i]]]
-    assert sum(a > b for a, b in apart) >= 0.95 * len(apart)
-
-
-def test_next_text_of_odd_rows(spark):
-    docs = spark.createDataFrame([(5, "five"), (None, "none"), (1, None), (9, ""), (-3, "minus")], "doc_id long, text string")
-    found = {r.doc_id: (r.next_id, r.n_chars, r.edited) for r in fingerprints.with_edited_text(docs).collect()}
-    assert found == {9: (5, 0, ""), 5: (1, 4, "fiv"), 1: (-3, 0, ""), -3: (None, 5, "minun"), None: (9, 4, "non")}
-    alone = docs.where("doc_id = 5")
-    assert [r.edited for r in fingerprints.with_edited_text(alone).collect()] == ["fivf"]
-    assert fingerprints.with_edited_text(docs.limit(0)).count() == 0
+def test_fingerprints_of_versions_and_how_many_are_near(spark, texts):
+    """Rows that repeat an id or a text, null and empty ones and copies with one more word, against brute force."""
+    own = [(i, t) for i, t in sorted(texts.items())[:60]]
+    own += [(own[0][0], own[0][1]), (own[1][0], "another text"), (50, None), (100, ""), (None, "no id")]
+    own += [(1000 + 50 * k, f"{own[2][1]} more{k}") for k in range(5)]
+    rows = [(k, (k + 1) % len(own), i, t, f"{t or ''} edited") for k, (i, t) in enumerate(own)]
+    docs = spark.createDataFrame(rows, "row long, next_row long, doc_id long, text string, edited string")
+    found = fingerprints.compared_versions(docs, F.col("doc_id") % 50 == 0).collect()
+    prints = {r.row: r.fingerprint for r in fingerprints.simhash(docs, ["row"]).collect()}
+    differ = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    expected = []
+    for row, following, i, t, edited in rows:
+        near = sum(differ(prints[row], other) <= 3 for other in prints.values()) if i is not None and i % 50 == 0 else None
+        expected.append((i, len(t or ""), hashlib.sha256(edited.encode()).hexdigest(), prints[row],
+                         1 - differ(prints[row], prints[following]) / 64, near))
+    key = lambda r: tuple((x is not None, x or 0) for x in r)
+    got = [(r.doc_id, r.n_chars, r.edited_sha256, r.fingerprint, r.near_next, r.near_documents) for r in found]
+    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert max(r.near_documents or 0 for r in found) > 1
+    assert fingerprints.compared_versions(docs.limit(0), F.col("doc_id") % 50 == 0).count() == 0
 
 
 def test_block_tables_find_all_within_the_radius(spark):
