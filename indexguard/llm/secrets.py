@@ -17,6 +17,8 @@ Everything is an expression on the row: nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,25 +48,63 @@ LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
 FALSE_DISCOVERY_RATE = 0.01
 STILL_RANDOM = 3.3  # standard deviations that the runs and the correlation may be off
 
+PLACED_TOGETHER = 64  # matches in a block
+
 SPAN = "struct<start:int,kind:int,end:int,text:string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression on a value that is computed once, not for each element of a list it is used on."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def spans(text: Column, pattern: str, kind: int) -> Column:
     """Matches of a pattern, leftmost and not overlapping, as (start, kind, end, text) in code
-    points. A match begins where the text before it and all earlier matches and gaps end."""
+    points. A match begins where the text before it and all earlier matches and gaps end.
+
+    Matches are placed in blocks, each from where the one before it ends, as an array is copied whenever it grows.
+    """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     nothing = F.array().cast(f"array<{SPAN}>")
 
-    def follow(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1)).getField("end"), F.lit(0)) + F.length(pair.getField("gap"))
-        this = F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"),
-            (start + F.length(pair.getField("found"))).alias("end"), pair.getField("found").alias("text"),
-        )
-        return F.concat(done, F.array(this))
+    def length(pair: Column) -> Column:
+        return F.length(pair.getField("gap")) + F.length(pair.getField("found"))
+
+    def placed(block: Column) -> Column:
+        """The spans of a struct (first, pairs), where ``first`` is the end of all earlier blocks."""
+
+        def follow(done: Column, pair: Column) -> Column:
+            last = F.get(done, F.size(done) - 1).getField("end")
+            start = F.coalesce(last, block.getField("first")) + F.length(pair.getField("gap"))
+            end = start + F.length(pair.getField("found"))
+            return F.concat(done, F.array(F.struct(
+                start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair.getField("found").alias("text"))))
+
+        return F.aggregate(block.getField("pairs"), nothing, follow)
+
+    def next_end(ends: Column, block: Column) -> Column:
+        total = F.aggregate(block, F.lit(0), lambda s, pair: s + length(pair))
+        return F.concat(ends, F.array(F.element_at(ends, -1) + total))
 
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, nothing, follow)).otherwise(nothing)
+    size = F.lit(PLACED_TOGETHER)
+    blocks = bound(pairs, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), size), lambda k: F.slice(all_, k, size)))
+
+    def all_placed(blocks: Column) -> Column:
+        ends = F.slice(F.aggregate(blocks, F.array(F.lit(0)), next_end), F.lit(1), F.size(blocks))
+        started = F.zip_with(blocks, ends, lambda b, e: F.struct(e.alias("first"), b.alias("pairs")))
+        return F.flatten(F.transform(started, placed))
+
+    return F.when(text.rlike(pattern), bound(blocks, all_placed)).otherwise(nothing)
+
+
+def touches(span: Column, others: str) -> Column:
+    """Whether a span overlaps one of others that are sorted and don't overlap each other. A binary search
+    finds the last that starts before the span ends; all earlier ones end before that."""
+    before = F.aggregate(F.lit([1 << k for k in reversed(range(27))]), F.lit(0), lambda at, step: at + F.when(
+        F.get(others, at + step - 1).getField("start") < span.getField("end"), step).otherwise(0))
+    overlaps = F.get(others, before - 1).getField("end") > span.getField("start")
+    return (F.size(others) > 0) & F.coalesce(overlaps, F.lit(False))
 
 
 def tail(z: Column) -> Column:
@@ -79,6 +119,14 @@ def unevenness(alphabet: str) -> float:
     return sum(x * x for x in shares) / sum(shares) ** 2 if shares else 1 / len(alphabet)
 
 
+def correlation(values: Column) -> Column:
+    """Of neighbours in a list of deviations from the mean. Equal values count as fully correlated."""
+    following = F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(1)))
+    products = F.zip_with(F.slice(values, F.lit(1), F.size(following)), following, lambda a, b: a * b)
+    spread = F.aggregate(values, F.lit(0.0), lambda s, v: s + v * v)
+    return F.when(spread > 0, F.aggregate(products, F.lit(0.0), lambda s, v: s + v) / spread).otherwise(F.lit(1.0))
+
+
 def randomness(span: Column) -> Column:
     """A span with ``p`` (that writing looks as even) and ``fails`` (its order isn't random)."""
     text = span.getField("text")
@@ -100,13 +148,7 @@ def randomness(span: Column) -> Column:
         runs = (changes - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
         values = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
         mean = F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / n
-        spread = F.aggregate(values, F.lit(0.0), lambda s, v: s + (v - mean) * (v - mean))
-        following = F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(1)))
-        together = F.aggregate(
-            F.zip_with(F.slice(values, F.lit(1), F.size(following)), following, lambda a, b: (a - mean) * (b - mean)),
-            F.lit(0.0), lambda s, v: s + v,
-        )
-        serial = F.when(spread > 0, together / spread * F.sqrt(n)).otherwise(F.lit(99.0))
+        serial = bound(mean, lambda m: bound(F.transform(values, lambda v: v - m), correlation)) * F.sqrt(n)
         return F.struct(
             span.getField("start").alias("start"), span.getField("end").alias("end"), text.alias("text"),
             tail(even).alias("p"), ((F.abs(runs) > STILL_RANDOM) | (F.abs(serial) > STILL_RANDOM)).alias("fails"),
@@ -123,8 +165,8 @@ def discoveries(tested: Column) -> Column:
     weight, all up to the last that lies below its step of the rate."""
     total = F.aggregate(tested, F.lit(0.0), lambda s, t: s + F.length(t.getField("text")))
     count = F.size(tested)
-    weighted = F.array_sort(F.transform(tested, lambda t: F.struct(
-        (t.getField("p") * total / (count * F.length(t.getField("text")))).alias("q"), t.alias("t"))))
+    weighted = bound(total, lambda all_: F.array_sort(F.transform(tested, lambda t: F.struct(
+        (t.getField("p") * all_ / (count * F.length(t.getField("text")))).alias("q"), t.alias("t")))))
     steps = F.transform(weighted, lambda w, k: F.when(w.getField("q") <= (k + 1) * FALSE_DISCOVERY_RATE / count, k + 1).otherwise(0))
     last = F.coalesce(F.array_max(steps), F.lit(0))
     kept = F.filter(F.slice(weighted, F.lit(1), last), lambda w: ~w.getField("t").getField("fails"))
@@ -138,19 +180,19 @@ def secret_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     ``base`` holds the known forms, ``added`` the random strings that touch none of them; each
     is in the order of start, then kind. Kinds are numbers of ``KINDS``. A null text counts as
-    empty, which has no spans.
+    empty, which has no spans. A very long text is read whole, in a time that grows about as its number of matches.
     """
     text = F.coalesce(text_column, F.lit(""))
     assigned = F.filter(spans(F.col("text"), ASSIGN, 0),
                         lambda s: F.length(F.regexp_extract(s.getField("text"), ASSIGN, 1)) >= ASSIGN_LEAST)
     known = docs.select(F.struct("*").alias("row"), text.alias("text")).select(
         "row", "text",
-        F.array_sort(F.concat(assigned, spans(F.col("text"), ACCESS, 1), spans(F.col("text"), HEX, 2))).alias("base"),
+        assigned.alias("assign"), spans(F.col("text"), ACCESS, 1).alias("access"), spans(F.col("text"), HEX, 2).alias("hex"),
         spans(F.col("text"), CANDIDATE, 3).alias("long"),
     )
-    free = F.filter("long", lambda c: ~F.exists(
-        "base", lambda b: (b.getField("start") < c.getField("end")) & (c.getField("start") < b.getField("end"))))
-    tested = known.select("row", "base", F.transform(free, randomness).alias("tested"))
+    free = F.filter("long", lambda c: ~(touches(c, "assign") | touches(c, "access") | touches(c, "hex")))
+    base = F.array_sort(F.concat("assign", "access", "hex"))
+    tested = known.select("row", base.alias("base"), F.transform(free, randomness).alias("tested"))
     return tested.select("row", "base", F.when(F.size("tested") > 0, F.array_sort(discoveries(F.col("tested"))))
                          .otherwise(F.array().cast(f"array<{SPAN}>")).alias("added"))
 

@@ -80,6 +80,18 @@ def test_random_strings_are_added(spark):
     assert secrets.secret_spans(docs.limit(0)).count() == 0
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    """Keys made up for the test, alone, after a name, and two that one assignment covers."""
+    key = lambda k: random_key(string.ascii_letters + string.digits, 40, k)
+    parts = [(f"ü {key(k)} ", f"secret={key(k)} ", f"token: {key(k)}.{key(-k)} ", f"{k:030x} ")[k % 4] for k in range(6000)]
+    text = "".join(parts)
+    [found] = secrets.secret_spans(spark.createDataFrame([(text,)], "text string")).collect()
+    assert [f"{secrets.KINDS[s.kind]}:{s.start}:{s.end}" for s in found.base] == base_spans(text)
+    assert all(text[s.start : s.end] == s.text for s in [*found.base, *found.added])
+    alone = {key(k) for k in range(0, 6000, 4)}
+    assert {s.text for s in found.added} <= alone and len(found.added) >= 0.9 * len(alone)
+
+
 @pytest.mark.parametrize(("alphabet", "size", "least"), [
     ("0123456789ABCDEF", 20, 0.9), ("0123456789ABCDEF", 32, 0.9), ("0123456789ABCDEF", 64, 0.9), ("0123456789abcdef", 22, 0.9),
     (string.ascii_uppercase + "234567", 40, 0.7), (string.ascii_lowercase, 64, 0.7), (string.digits + string.ascii_lowercase, 32, 0.7),
