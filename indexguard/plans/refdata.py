@@ -174,20 +174,27 @@ def missing_currency_override(chars: DataFrame, price_configs: DataFrame, as_of:
     )
 
 
-def member_identifier_rows(
-    timespans: DataFrame, members: DataFrame, instruments: DataFrame, chars: DataFrame, as_of: dt.date,
+def _common_stock_member_listings(
+    timespans: DataFrame, members: DataFrame, instruments: DataFrame, as_of: dt.date,
     client_id: int = config.MAIN_CLIENT_ID,
 ) -> DataFrame:
-    """Common-stock members of a client's snapshots on the run date with every identifier
-    looked up as of that date, one row per combination of versions."""
     universe = index_members(
         timespans, members, as_of, config.SNAPSHOT_TYPES, client_id, nonzero=False, same_config=True
     ).select("listing_id")
-    base = (
+    return (
         universe.join(common_stock_listings(instruments).select("listing_id", "security_id"), "listing_id")
         .select("security_id", "listing_id")
         .distinct()
     )
+
+
+def member_identifier_rows(
+    timespans: DataFrame, members: DataFrame, instruments: DataFrame, chars: DataFrame, as_of: dt.date,
+    client_id: int = config.MAIN_CLIENT_ID,
+) -> DataFrame:
+    """Common-stock members of a client's snapshots on the run date with every identifier
+    looked up as of that date, one row per combination of versions."""
+    base = _common_stock_member_listings(timespans, members, instruments, as_of, client_id)
     wide = lookup_wide(base, chars, "security", as_of, MEMBER_SECURITY_ATTRS, keys=base)
     wide = lookup_wide(wide, chars, "listing", as_of, MEMBER_LISTING_ATTRS, keys=base)
     wide = lookup_wide(wide, chars, "exchange", as_of, EXCHANGE_ATTRS)
@@ -210,15 +217,27 @@ def identifier_coverage(
     timespans: DataFrame, members: DataFrame, instruments: DataFrame, chars: DataFrame, as_of: dt.date,
     client_id: int = config.MAIN_CLIENT_ID,
 ) -> DataFrame:
-    """Per identifier, the share of the member listings that carry a value on the run date."""
-    rows = member_identifier_rows(timespans, members, instruments, chars, as_of, client_id)
-    attrs = rows.columns[2:]
+    """Per identifier, the share of the member listings that carry a value on the run date.
+
+    Overlapping versions stay sets, which are only asked for a value; only a listing's exchanges are
+    spread over rows, to look up their codes."""
+    base = _common_stock_member_listings(timespans, members, instruments, as_of, client_id)
+    sets = base
+    for kind, looked_up in (("security", MEMBER_SECURITY_ATTRS), ("listing", MEMBER_LISTING_ATTRS)):
+        sets = sets.join(attribute_sets(chars, kind, as_of, looked_up, keys=base), f"{kind}_id", "left")
+    codes = attribute_sets(chars, "exchange", as_of, EXCHANGE_ATTRS)
+    rows = explode_sets(sets, ["stock_exchange_id"]).join(codes, "stock_exchange_id", "left")
+    attrs = [a.out for a in MEMBER_SECURITY_ATTRS + MEMBER_LISTING_ATTRS + EXCHANGE_ATTRS]
+
+    def filled(found: F.Column) -> F.Column:
+        return found.getField("v").isNotNull() & (found.getField("v") != "")
 
     def present(c: str) -> F.Column:
-        ok = F.col(c).isNotNull()
-        if c == "sedol":
-            ok = ok & (F.col(c) != "")
-        return F.max(ok.cast("int"))
+        if c == "stock_exchange_id":
+            ok = F.col(c).isNotNull()
+        else:
+            ok = F.exists(c, filled if c == "sedol" else lambda found: found.getField("v").isNotNull())
+        return F.max(F.coalesce(ok, F.lit(False)).cast("int"))
 
     per_listing = rows.groupBy("listing_id").agg(*[present(c).alias(c) for c in attrs])
     totals = per_listing.agg(
