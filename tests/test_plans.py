@@ -1,8 +1,11 @@
 """Plan shape: built-in expressions only, no cartesian products, pruned and pushed scans."""
 
+import datetime as dt
+
 import pytest
 
 from indexguard import jobs
+from indexguard.plans import corporate_actions as ca
 
 BATCH_JOBS = [
     "failed_runs", "run_gap_history", "run_daily_health", "ca_volume_anomalies", "member_turnover",
@@ -93,3 +96,19 @@ def test_open_ended_versions_overlap_in_any_year(spark):
     """).selectExpr("*", "0L AS security_id", "0L AS issuer_id", "0 AS stock_exchange_id", "0L AS index_variation_id", "0 AS calendar_id")
     found = {r.name: (r.n_versions, r.n_overlap_pairs) for r in attribute_version_overlaps(rows).collect()}
     assert found == {"RIC": (2, 1), "Sedol": (4, 3)}
+
+
+def test_daily_volume_counts_after_the_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ca, "RECORDS_PER_PARTITION", 2)
+    day, late = dt.datetime(2026, 8, 11, 9), dt.datetime(2026, 8, 12, 23, 59)
+    rows = [
+        ("A", "e1", 1, 2, day), ("A", "e1", 1, 2, day), ("a", "e2", 1, None, day), (None, "e3", 1, 1, day),
+        (None, "A", 2, 2, day), ("A", "e1", 1, 1, late), ("A", "e9", 1, 2, None),
+    ]
+    updates = spark.createDataFrame(rows, "isin string, provider_event_id string, provider_id int, status_id int, last_updated_at timestamp_ntz")
+    volume = ca.ca_update_daily_volume(updates)
+    assert sorted((r.update_date.day, *r[1:]) for r in volume.collect()) == [(11, 1, 4, 3, 2, 2), (11, 2, 1, 1, 0, 1), (12, 1, 1, 1, 1, 0)]
+    capsys.readouterr()
+    volume.explain()
+    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "Scan" in before_shuffle and "Aggregate" not in before_shuffle
