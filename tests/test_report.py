@@ -151,3 +151,15 @@ def test_suites_write_their_further_files(spark, sf001, scratch):
     assert extract.count() == spark.read.parquet(f"{scratch}/out/C19/{day}").count() and "last_updated_at" not in extract.columns
     assert spark.read.parquet(f"{scratch}/out/sector_mismatch_counts/{day}").count() > 0
     assert {str(r.feed_date) for r in spark.read.parquet(f"{scratch}/out/feed").select("feed_date").collect()} == {"2026-08-11"}
+
+
+def test_backfill_sends_no_table_through_the_driver(spark, sf001, scratch, monkeypatch, capsys):
+    given = []
+    monkeypatch.setattr(report, "record_suite", lambda tables, clock, suite, folder: given.append(tables))
+    monkeypatch.setattr(report, "read_status", lambda spark, folder: status_rows(spark, "s1", [("a", "clear")]).withColumn("problem", F.lit(None)))
+    report.checks_backfill(Tables.parquet(spark, sf001), T, T, scratch)
+    assert len(given) == len(su.SUITES)
+    capsys.readouterr()
+    report.suite_status(given[0], CLOCK, su.CORPORATE_ACTIONS).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
