@@ -1,8 +1,6 @@
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -39,14 +37,6 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-def duck_views(data_dir: str):
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,11 +2,14 @@
 
 import datetime
 import decimal
+import glob
 import importlib
 import math
+import os
 import re
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 YEAR_SIGN = re.compile(r"^\+\d{5}-\d{2}-\d{2}$")
@@ -56,6 +59,14 @@ def spark_rows(df):
     return Counter(tuple(norm(v) for v in row) for row in df.select(*cols).collect())
 
 
+def duck_views(data_dir: str):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
 def duck_rows(con, sql):
     res = con.execute(sql)
     cols = [c[0] for c in res.description]

@@ -3,8 +3,7 @@ sample tables and on the small tables full of NULLs, repeats and repeated keys."
 
 import pytest
 
-from helpers import duck_rows, reference_sql, spark_rows, without_year_sign
-from conftest import duck_views
+from helpers import duck_rows, duck_views, reference_sql, spark_rows, without_year_sign
 from indexguard import jobs
 
 SQL = reference_sql()

@@ -163,3 +163,19 @@ def test_backfill_sends_no_table_through_the_driver(spark, sf001, scratch, monke
     report.suite_status(given[0], CLOCK, su.CORPORATE_ACTIONS).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_backfill_report_grades_dates_run_with_shuffled_joins(spark, sf001, scratch, monkeypatch, capsys):
+    plans = []
+
+    def record(tables, clock, suite, folder):
+        capsys.readouterr()
+        su.late_actions(tables, clock).explain()
+        plans.append(capsys.readouterr().out)
+        report.write_status(report.error_status(spark, clock, suite), folder)
+
+    monkeypatch.setattr(su, "SUITES", (su.CORPORATE_ACTIONS,))
+    monkeypatch.setattr(report, "record_suite", record)
+    graded = report.backfill_report(Tables.parquet(spark, sf001), T, T, f"{scratch}/status", f"{scratch}/report")
+    assert [(r.ordinal, r.severity) for r in graded.collect()] == [(1, "orange")]
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
