@@ -179,3 +179,21 @@ def test_backfill_report_grades_dates_run_with_shuffled_joins(spark, sf001, scra
     graded = report.backfill_report(Tables.parquet(spark, sf001), T, T, f"{scratch}/status", f"{scratch}/report")
     assert [(r.ordinal, r.severity) for r in graded.collect()] == [(1, "orange")]
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_backfill_also_shuffles_joins_on_joined_tables(spark, sf001, scratch, monkeypatch, capsys):
+    plans = []
+
+    def record(tables, clock, suite, folder):
+        capsys.readouterr()
+        for _, failing in su.reference_data_checks(tables, clock):
+            failing.explain()
+        plans.append(capsys.readouterr().out)
+        report.write_status(report.error_status(spark, clock, suite), folder)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(su, "SUITES", (su.REFERENCE_DATA,))
+    monkeypatch.setattr(report, "record_suite", record)
+    report.checks_backfill(Tables.parquet(spark, sf001), T, T, f"{scratch}/status")
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
