@@ -14,13 +14,21 @@ from __future__ import annotations
 
 import array
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from typing import TYPE_CHECKING
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_LENGTH = 4096
 OPEN_WINDOWS = 16
 END_OF_DOCUMENT = 2
@@ -32,7 +40,7 @@ SCHEMA = pa.schema([
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
 ])
 
-# Words whose ids a worker remembers, in some 40 MB; beyond it, it forgets them all and starts anew.
+# Words whose ids a worker remembers, in some 40 MB. Beyond it, it forgets those that it has not met for longest.
 REMEMBERED_WORDS = 250_000
 # Bytes of ids that a worker gathers before it hands rows to Spark.
 BATCH_BYTES = 8_000_000
@@ -41,48 +49,75 @@ BATCH_BYTES = 8_000_000
 class WordTokenizer:
     """Token ids of a text, for tokenizers that never join characters across white space.
 
-    The ids of each word are remembered, since most words of a corpus recur. Words of letters
-    alone are encoded many at a time, separated by spaces. A mark at a word's end has its own
-    ids, for those marks that the tokenizer is seen to split off.
+    The ids of each word are remembered, since most words of a corpus recur. To have fewer of them,
+    the marks after a word's last letter are a word of their own, for those marks that the tokenizer is seen to split
+    off, and A-Z are lower-cased if they are all the same to it. Words of letters alone are encoded many at a
+    time, separated by spaces.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.marks = {m: self._one(m) for m in ".,;:!?" if self._one("word" + m) == self._one("word") + self._one(m)}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.ignores_case = self._one(string.ascii_uppercase) == self._one(string.ascii_lowercase)
+        # The model alone serves for words of a-z, if nothing else is done to these letters.
+        letters = string.ascii_lowercase if self.ignores_case else string.ascii_letters
+        self.plain_tokenizer = Tokenizer(self.tokenizer.model)
+        self.plain_tokenizer.pre_tokenizer = WhitespaceSplit()
+        if self.plain_tokenizer.encode(letters, add_special_tokens=False).ids != self.tokenizer.encode(letters, add_special_tokens=False).ids:
+            self.plain_tokenizer = self.tokenizer
+        # Added tokens are found in the text as it stands, in their own case.
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = "".join(re.escape(m) for m in string.punctuation if self._splits_off(m) and self._splits_off(m + ".," + m))
+        self.last_marks = re.compile(rb"[%b](?<=[A-Za-z].)[%b]*(?!\S)" % (marks.encode(), marks.encode())) if marks else None
 
     def _one(self, text: str) -> bytes:
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        marked = {w: w[:-1] for w in words if w[-1] in self.marks and w[:-1].isalpha()}
-        plain = list({w for w in words if w.isalpha()}.union(w for w in marked.values() if w not in self.known))
-        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False) if plain else None
-        owners = found.word_ids if found else []
-        if found and owners and owners[-1] + 1 == len(plain):
-            ids: list[list[int]] = [[] for _ in plain]
-            for owner, token in zip(owners, found.ids, strict=True):
-                ids[owner].append(token)
-            self.known.update((w, array.array("I", x).tobytes()) for w, x in zip(plain, ids, strict=True))
-        self.known.update((w, self.known[stem] + self.marks[w[-1]]) for w, stem in marked.items() if stem in self.known)
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._one(word)
+    def _splits_off(self, marks: str) -> bool:
+        return self._one("word" + marks) == self._one("word") + self._one(marks)
+
+    def _learn_together(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
+        """Encode words of letters in one go. They stay unknown if the tokenizer takes any of them apart."""
+        found = tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False)
+        owners = np.array(found.word_ids)
+        cuts = [0, *((np.flatnonzero(owners[1:] != owners[:-1]) + 1) * ID_BYTES).tolist(), len(owners) * ID_BYTES]
+        if len(cuts) == len(words) + 1:
+            ids = array.array("I", found.ids).tobytes()
+            self.known.update(zip(words, [ids[a:b] for a, b in pairwise(cuts)], strict=True))
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain = [w for w in words if w.isalpha()]
+        if plain:
+            self._learn_together(self.plain_tokenizer, plain)
+        accented = [w for w in words if not w.isascii() and w.decode().isalpha()]
+        if accented:
+            self._learn_together(self.tokenizer, accented)
+        for word in words.difference(self.known):
+            self.known[word] = self._one(word.decode())
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to tokenizers
-            return self._one(text)
-        words = text.split()
+        data = text.encode()
+        if self.ignores_case:
+            data = data.lower()
+            if any(token in data for token in self.added):
+                return self._one(text)
+        if self.last_marks:
+            data = self.last_marks.sub(rb" \g<0>", data)
+        words = data.split()
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
+            if len(self.known) > REMEMBERED_WORDS // 2:
+                self.known, self.older = {}, self.known
                 new = set(words)
-            self._learn(new)
+            met = self.older.keys() & new
+            self.known.update(zip(met, map(self.older.__getitem__, met), strict=True))
+            self._learn(new - met)
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -117,6 +117,20 @@ def test_word_tokenizer_equals_the_whole_text():
         assert quick.ids(text) == array.array("I", plain.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
+def test_word_tokenizer_shares_words_between_cases_and_marks(monkeypatch):
+    from tokenizers import Tokenizer
+
+    plain, quick = Tokenizer.from_file(jobs.word_tokenizer()), packing.WordTokenizer(jobs.word_tokenizer())
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 6)
+    texts = ("River", "river, RIVER... (river) river***", "don't, dogs' it's. 3a, ²! é, é.", "<|ENDOFTEXT|> a <|endoftext|>.", "one two three four River?")
+    for text in texts * 2:
+        assert quick.ids(text) == array.array("I", plain.encode(text, add_special_tokens=False).ids).tobytes(), text
+    monkeypatch.undo()
+    quick.known, quick.older = {}, {}
+    quick.ids("River river, RIVER... river***")
+    assert set(quick.known) == {b"river", b",", b"...", b"***"}
+
+
 def test_packing_of_odd_rows(spark):
     docs = odd_docs(spark)
     pieces = packing.packed_pieces(docs, jobs.word_tokenizer(), windows=2, length=64).collect()
